@@ -20,6 +20,11 @@ def as_column(operand: Operand) -> Column:
     return F.col(operand) if isinstance(operand, str) else F.lit(operand)
 
 
+def double_sql(number: float) -> str:
+    """SQL for exactly this double."""
+    return f"double('{float(number)!r}')"
+
+
 def finite_sql(expression: str) -> str:
     """SQL for ``expression`` with NaN and both infinities turned into null. Spark orders NaN above infinity."""
     return f"CASE WHEN abs({expression}) < double('inf') THEN {expression} END"

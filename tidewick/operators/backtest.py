@@ -68,7 +68,7 @@ def metrics_record(rows: DataFrame, by: Sequence[str], periods: Operand = agg.CA
     ranked = with_auc_terms(rows.withColumn("is_up", F.col("bench_ret_next") > 0), by, "p_up")
     risk = performance(periods)
     returns = {name: risk.pop(name) for name in ("cum_return_strat", "cum_return_bench")}
-    size = {"n_total": F.max("n_total"), "test_days": F.count("*")}
+    size = {"n_total": F.max("n_total")} | ({} if "test_days" in by else {"test_days": F.count("*")})
     quality = {
         "acc_cls": agg.accuracy("is_up", "p_up"),
         "auc_cls": auc_from_terms(),

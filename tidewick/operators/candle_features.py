@@ -55,6 +55,18 @@ def with_candle_features(bars: DataFrame, series: Series = MARKET_DAYS) -> DataF
     return series.smoothed(framed.drop(*prices), SMOOTHED).drop("volume")
 
 
+def latest_candle_features(bars: DataFrame, series: Series = MARKET_DAYS) -> DataFrame:
+    """Each market's newest bar with its features and ``n_bars``.
+
+    Only the exponential means need the whole history; the frames are computed over the last bars alone.
+    """
+    reach = max(ROLLING_SIZES)
+    returns = series.framed(bars, lambda rows, window: rows.withColumn("ret", pct_change("close", window)), before=1)
+    smoothed = series.smoothed(series.numbered(returns, length="n_bars"), SMOOTHED)
+    recent = series.framed(smoothed.where(f"position >= n_bars - 1 - {reach}"), _add_framed_features, before=reach)
+    return recent.where("position = n_bars - 1").drop("position")
+
+
 def _add_returns(bars: DataFrame, window: str) -> DataFrame:
     returns = bars.withColumns({"ret": pct_change("close", window), "next_date": lead("date_kst", window)})
     return returns.withColumn("next_ret", lead("ret", window)).withColumn("label", direction_label("next_ret"))

@@ -119,13 +119,13 @@ def with_scoring_features(
 
 def per_base(wide: DataFrame, features: FeatureSet) -> DataFrame:
     """Reshape wide features to one row per day and ``base``, named ``x_lag_1``, ``x_div_z`` and so on."""
-    features = features.available(wide.columns)
-    partners = dict(features.pairs)
+    columns, partners = set(wide.columns), dict(features.pairs)
     rows, consumed = [], set()
-    for base in features.bases:
+    for base in (base for base in features.bases if f"{base}_{HISTORY_SUFFIXES[0]}" in columns):
         sources = {f"x_{suffix}": f"{base}_{suffix}" for suffix in HISTORY_SUFFIXES}
         for term in ("div", "minus") if partners else ():
-            sources[f"x_{term}_z"] = f"{base}_{term}_{partners[base]}" if base in partners else "double(NULL)"
+            paired = f"{base}_{term}_{partners.get(base)}"
+            sources[f"x_{term}_z"] = paired if paired in columns else "double(NULL)"
         consumed.update(sources.values())
         rows.append(f"struct('{base}' AS base, {', '.join(f'{sql} AS {name}' for name, sql in sources.items())})")
     shared = [name for name in wide.columns if name not in consumed and name not in DAY_KEY]

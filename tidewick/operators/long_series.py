@@ -59,12 +59,19 @@ class LongSeries(Series):
     blocks: int | None = None
 
     def framed(self, df: DataFrame, step: FrameStep, before: int, after: int = 0) -> DataFrame:
-        """Cut each series into tiles, and lend the rows near an edge to the tiles whose frames reach them."""
+        numbered = self.numbered(df, "_place", "_rows")
+        return self.tiled(numbered, step, before, after, position="_place").drop("_place", "_rows")
+
+    def tiled(self, numbered: DataFrame, step: FrameStep, before: int, after: int, position: str) -> DataFrame:
+        """``framed`` for rows that already have their ``position``.
+
+        Each series is cut into tiles, and the rows near an edge are lent to the tiles whose frames reach them.
+        """
         size = self.tile_rows
-        reached = f"sequence(greatest(_place - {after}, 0) div {size}, least(_place + {before}, _rows - 1) div {size})"
-        tiled = self.numbered(df, "_place", "_rows").withColumn(TILE, F.explode(F.expr(reached)))
-        computed = step(tiled, Series((*self.by, TILE), ("_place",)).window)
-        return computed.where(f"_place div {size} = {TILE}").drop(TILE, "_place", "_rows")
+        reached = f"sequence(greatest({position} - {after}, 0) div {size}, ({position} + {before}) div {size})"
+        lent = numbered.withColumn(TILE, F.explode(F.expr(reached)))
+        computed = step(lent, Series((*self.by, TILE), (position,)).window)
+        return computed.where(f"{position} div {size} = {TILE}").drop(TILE)
 
     def numbered(self, df: DataFrame, position: str = "position", length: str = "length") -> DataFrame:
         rows = pin(self._with_row_ids(self._ranged(df).sortWithinPartitions(*self.keys)))

@@ -1,12 +1,18 @@
 """Writers for the files that people and other systems read. None of them overwrites an existing folder."""
 
-from collections.abc import Sequence
+import json
+import logging
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tidewick.sources.files import create_text
 from tidewick.workspace import spread
 
+log = logging.getLogger(__name__)
+
 # Spaces and line ends in a market code survive the round trip.
 CSV_OPTIONS = {
     "header": True,
@@ -23,6 +29,12 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_report(spark: SparkSession, path: str, figures: Mapping[str, Any]) -> None:
+    """Log a few figures about a whole run, and save them as one JSON file."""
+    log.info("%s: %s", path, figures)
+    create_text(spark, path, json.dumps(figures, indent=1))
+
+
 def write_csv_per_group(df: DataFrame, path: str, by: Sequence[str], order: str) -> None:
     """Write one headed CSV file per group, in ``order``. Each file keeps the group's own columns."""
     _per_group(df, by, order, df.columns).options(**CSV_OPTIONS).csv(path)

@@ -4,7 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,6 +61,15 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for the length of a block. Its lineage is kept, so lost partitions are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of partitions.
 
@@ -63,3 +77,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     opening a file for each.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions at once, so that one's idle executors serve another, and wait for all."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
