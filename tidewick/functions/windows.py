@@ -4,8 +4,6 @@ Each takes a column name and ``window``, the SQL text of a window specification
 Expressions that share a window cost one shuffle and one sort between them.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ def lag(column: str, rows: int, window: str) -> Column:
 
 
 def lead(column: str, window: str) -> Column:
-    """The next row's value; applied to a return, it is the forward return that labels a row."""
+    """The next row's value."""
     return F.expr(f"lead({quoted(column)}) OVER ({window})")
 
 
@@ -33,34 +31,13 @@ def pct_change(column: str, window: str) -> Column:
     return F.expr(f"try_divide({value}, lag({value}) OVER ({window})) - 1")
 
 
+def forward_return(column: str, window: str) -> Column:
+    """The next row's ``pct_change``: what holding from this row earns, and so the label of this row."""
+    value = quoted(column)
+    return F.expr(f"try_divide(lead({value}) OVER ({window}), {value}) - 1")
+
+
 def log_return(column: str, window: str) -> Column:
     """The change of the natural logarithm from the previous row; null unless both values are positive."""
     value = quoted(column)
     return F.expr(f"ln({value}) - ln(lag({value}) OVER ({window}))")
-
-
-def rolling_mean(column: str, size: int, window: str, full: bool = True) -> Column:
-    """The mean of the last ``size`` rows; when ``full``, null unless all of them have a value."""
-    return _rolling("avg", column, size, window, full)
-
-
-def rolling_std(column: str, size: int, window: str, full: bool = True) -> Column:
-    """The sample standard deviation of the last ``size`` rows; when ``full``, null unless all have a value."""
-    return _rolling("stddev_samp", column, size, window, full)
-
-
-def rolling_vol(returns: str, size: int, periods: int, window: str) -> Column:
-    """The annualized volatility of the last ``size`` returns."""
-    return rolling_std(returns, size, window) * math.sqrt(periods)
-
-
-def rolling_sharpe(returns: str, size: int, periods: int, window: str) -> Column:
-    """The annualized Sharpe ratio of the last ``size`` returns; null if they are all equal."""
-    return F.try_divide(rolling_mean(returns, size, window), rolling_std(returns, size, window)) * math.sqrt(periods)
-
-
-def _rolling(aggregate: str, column: str, size: int, window: str, full: bool) -> Column:
-    over_frame = f"({quoted(column)}) OVER ({window} ROWS {size - 1} PRECEDING)"
-    if full:
-        return F.expr(f"CASE WHEN count{over_frame} = {size} THEN {aggregate}{over_frame} END")
-    return F.expr(aggregate + over_frame)

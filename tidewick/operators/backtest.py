@@ -1,5 +1,6 @@
 """What a sequence of allocations would have earned. No orders or costs are modelled: it is arithmetic on returns."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,9 @@ from tidewick.functions import aggregates as agg
 from tidewick.functions.allocation import alloc_from_probability, shrink_to_neutral
 from tidewick.functions.dates import index_to_date
 from tidewick.functions.numeric import Operand, drawdown, strategy_return
-from tidewick.functions.windows import rolling_sharpe, rolling_vol
 from tidewick.operators.model_quality import auc_from_terms, with_auc_terms
 from tidewick.operators.risk_control import with_vol_constraint
+from tidewick.operators.rolling import Rolling, with_rolling
 from tidewick.operators.selection import drop_unlabelled
 from tidewick.operators.series import Series
 
@@ -116,10 +117,11 @@ def leg_measures(leg: str, periods: int = agg.TRADING_DAYS) -> dict[str, Column]
 def with_rolling_risk(
     df: DataFrame, series: Series, returns: str, size: int = ROLLING_DAYS, periods: int = agg.TRADING_DAYS
 ) -> DataFrame:
-    """Add ``rolling_vol`` and ``rolling_sharpe`` over the last ``size`` returns; null until there are that many."""
+    """Add the annualized ``rolling_vol`` and ``rolling_sharpe`` of the last ``size`` returns.
 
-    def add_risk(rows: DataFrame, window: str) -> DataFrame:
-        measures = {"rolling_vol": rolling_vol, "rolling_sharpe": rolling_sharpe}
-        return rows.withColumns({name: measure(returns, size, periods, window) for name, measure in measures.items()})
-
-    return series.framed(df, add_risk, before=size - 1)
+    Both are null until there are that many, and the ratio is also null while they are all equal.
+    """
+    moments = [Rolling("_mean", returns, "mean", size), Rolling("_sd", returns, "std", size)]
+    rolled = series.framed(df, lambda rows, window: with_rolling(rows, window, moments), before=size - 1)
+    daily = {"rolling_vol": F.col("_sd"), "rolling_sharpe": F.try_divide("_mean", "_sd")}
+    return rolled.withColumns({name: value * math.sqrt(periods) for name, value in daily.items()}).drop("_mean", "_sd")

@@ -1,11 +1,11 @@
 """Returns, labels and the 41 model features of daily bars."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from tidewick.columns import BAR_VALUES
 from tidewick.functions.numeric import direction_label, high_low_range, open_close_return
-from tidewick.functions.windows import lag, lead, pct_change, rolling_mean, rolling_std
+from tidewick.functions.windows import forward_return, lag, lead, pct_change
 from tidewick.kernels.ewm import Ewm
+from tidewick.operators.rolling import Rolling, with_rolling
 from tidewick.operators.selection import drop_unlabelled
 from tidewick.operators.series import MARKET_DAYS, Series
 
@@ -16,28 +16,28 @@ EWM_SPANS = (10, 30, 60)
 
 SAME_DAY = ("hl_range", "oc_return", "vol_chg", "val_chg")
 LAGGED = {f"{column}_lag_{rows}": (column, rows) for column in ("ret", "vol_chg", "hl_range") for rows in LAGS}
-ROLLED = {
-    f"{prefix}_{size}": (statistic, column, size)
-    for prefix, statistic, column in (
-        ("ret_roll_mean", rolling_mean, "ret"),
-        ("ret_roll_std", rolling_std, "ret"),
-        ("vol_roll_mean", rolling_mean, "volume"),
-        ("hl_roll_mean", rolling_mean, "hl_range"),
+ROLLED = tuple(
+    Rolling(f"{prefix}_roll_{statistic}_{size}", column, statistic, size)
+    for prefix, column, statistic in (
+        ("ret", "ret", "mean"),
+        ("ret", "ret", "std"),
+        ("vol", "volume", "mean"),
+        ("hl", "hl_range", "mean"),
     )
     for size in ROLLING_SIZES
-}
+)
 SMOOTHED = tuple(
     Ewm(f"{prefix}_ewm_{span}", column, span)
     for prefix, column in (("ret", "ret"), ("vol", "volume"))
     for span in EWM_SPANS
 )
-CANDLE_FEATURES = (*SAME_DAY, *LAGGED, *ROLLED, *(mean.name for mean in SMOOTHED))
+CANDLE_FEATURES = (*SAME_DAY, *LAGGED, *(feature.name for feature in (*ROLLED, *SMOOTHED)))
 LABELS = ("next_ret", "label")
 
 
 def with_returns(bars: DataFrame, series: Series = MARKET_DAYS) -> DataFrame:
     """Add ``ret``, the next bar's return and date as ``next_ret`` and ``next_date``, and the direction ``label``."""
-    return series.framed(bars, _add_returns, before=1, after=1)
+    return series.framed(bars, lambda rows, window: rows.withColumns(_returns(window)), before=1, after=1)
 
 
 def labelled_bars(bars: DataFrame, series: Series = MARKET_DAYS) -> DataFrame:
@@ -45,43 +45,32 @@ def labelled_bars(bars: DataFrame, series: Series = MARKET_DAYS) -> DataFrame:
     return drop_unlabelled(with_returns(bars, series), "next_ret")
 
 
-def with_candle_features(bars: DataFrame, series: Series = MARKET_DAYS) -> DataFrame:
+def with_candle_features(bars: DataFrame, series: Series = MARKET_DAYS, only: str | None = None) -> DataFrame:
     """Replace the bar's prices and volumes by ``CANDLE_FEATURES`` and the columns of ``with_returns``.
 
-    A feature uses only the bar itself and earlier ones.
+    A feature uses only the bar itself and earlier ones. ``only`` is an SQL condition for the bars that are wanted,
+    and may use the columns of ``with_returns``.
     """
-    framed = series.framed(bars, _add_framed_features, before=max(ROLLING_SIZES), after=1)
-    prices = [name for name in BAR_VALUES if name != "volume"]
-    return series.smoothed(framed.drop(*prices), SMOOTHED).drop("volume")
-
+    changes = series.framed(bars, _add_changes, before=1, after=1).drop("open", "high", "low", "close", "value")
+    return series.with_history(changes, _add_history, max(ROLLING_SIZES), SMOOTHED, only).drop("volume")
 
-def latest_candle_features(bars: DataFrame, series: Series = MARKET_DAYS) -> DataFrame:
-    """Each market's newest bar with its features and ``n_bars``.
-
-    Only the exponential means need the whole history; the frames are computed over the last bars alone.
-    """
-    reach = max(ROLLING_SIZES)
-    returns = series.framed(bars, lambda rows, window: rows.withColumn("ret", pct_change("close", window)), before=1)
-    smoothed = series.smoothed(series.numbered(returns, length="n_bars"), SMOOTHED)
-    recent = series.framed(smoothed.where(f"position >= n_bars - 1 - {reach}"), _add_framed_features, before=reach)
-    return recent.where("position = n_bars - 1").drop("position")
 
+def _returns(window: str) -> dict[str, Column]:
+    next_return = forward_return("close", window)
+    ahead = {"next_ret": next_return, "next_date": lead("date_kst", window), "label": direction_label(next_return)}
+    return {"ret": pct_change("close", window), **ahead}
 
-def _add_returns(bars: DataFrame, window: str) -> DataFrame:
-    returns = bars.withColumns({"ret": pct_change("close", window), "next_date": lead("date_kst", window)})
-    return returns.withColumn("next_ret", lead("ret", window)).withColumn("label", direction_label("next_ret"))
 
-
-def _add_framed_features(bars: DataFrame, window: str) -> DataFrame:
-    """Two passes over the sorted rows: the day's own changes, then everything that is built on them."""
+def _add_changes(bars: DataFrame, window: str) -> DataFrame:
     changes = {
-        "ret": pct_change("close", window),
         "hl_range": high_low_range("high", "low", "close"),
         "oc_return": open_close_return("open", "close"),
         "vol_chg": pct_change("volume", window),
         "val_chg": pct_change("value", window),
     }
-    history = {name: lag(column, rows, window) for name, (column, rows) in LAGGED.items()}
-    history |= {name: statistic(column, size, window) for name, (statistic, column, size) in ROLLED.items()}
-    ahead = {"next_date": lead("date_kst", window), "next_ret": lead("ret", window)}
-    return bars.withColumns(changes).withColumns(history | ahead).withColumn("label", direction_label("next_ret"))
+    return bars.withColumns(_returns(window) | changes)
+
+
+def _add_history(bars: DataFrame, window: str) -> DataFrame:
+    lags = {name: lag(column, rows, window) for name, (column, rows) in LAGGED.items()}
+    return with_rolling(bars.withColumns(lags), window, ROLLED)

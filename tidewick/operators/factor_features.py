@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewick.columns import DAY_KEY, LAGGED_OUTCOMES, OUTCOMES, factors_in
+from tidewick.columns import DAY_KEY, LAGGED_OUTCOMES, OUTCOMES, factors_in, quoted
 from tidewick.functions.dates import day_of_cycle
 from tidewick.functions.numeric import pair_difference, ratio_epsilon, ratio_filled
-from tidewick.functions.windows import lag, rolling_mean, rolling_std
+from tidewick.functions.windows import lag
 from tidewick.kernels.ewm import Ewm
+from tidewick.operators.rolling import Rolling, with_rolling
 from tidewick.operators.series import Series
 
 # Look-backs of the factor features, in days.
@@ -71,32 +73,36 @@ SCREENING_FEATURES = FeatureSet.of_families("deimpsv", lagged_outcomes=False, fu
 
 
 def with_factor_features(
-    days: DataFrame, series: Series, features: FeatureSet = MODEL_FEATURES, keep: Sequence[str] = ()
+    days: DataFrame,
+    series: Series,
+    features: FeatureSet = MODEL_FEATURES,
+    keep: Sequence[str] = (),
+    only: str | None = None,
 ) -> DataFrame:
     """One row per day with its key, the ``keep`` columns and ``features.names(days.columns)``.
 
-    Lagged outcomes are taken from the previous row unless the table brings its own. Later days never change a row.
+    ``only`` names a boolean column that marks the wanted days; the others just serve as their past. Lagged outcomes
+    are taken from the previous row unless the table brings its own. Later days never change a row.
     """
     features = features.available(days.columns)
     names = features.names(days.columns)
-    to_lag = {name: source for name, source in zip(LAGGED_OUTCOMES, OUTCOMES) if name in names}
-    to_lag = {name: source for name, source in to_lag.items() if name not in days.columns}
-
-    def add_framed(rows: DataFrame, window: str) -> DataFrame:
-        added = {name: lag(source, 1, window) for name, source in to_lag.items()}
-        for base in features.bases:
-            added |= {f"{base}_lag_{back}": lag(base, back, window) for back in LAGS}
-            for size in ROLLING_SIZES:
-                added[f"{base}_roll_mean_{size}"] = rolling_mean(base, size, window, features.full_windows)
-                added[f"{base}_roll_std_{size}"] = rolling_std(base, size, window, features.full_windows)
-        return rows.withColumns(added)
-
-    wanted = [*series.keys, *keep, *names]
-    inputs = days.select(*(name for name in days.columns if name in wanted or name in to_lag.values()))
-    framed = series.framed(inputs, add_framed, before=max(*LAGS, *ROLLING_SIZES))
-    means = [Ewm(f"{base}_ema_{span}", base, span) for base in features.bases for span in EMA_SPANS]
-    smoothed = series.smoothed(framed.drop(*(set(to_lag.values()) - set(keep))), means)
-    return smoothed.withColumns(_same_day_features(features)).selectExpr(*wanted)
+    to_lag = {name: source for name, source in zip(LAGGED_OUTCOMES, OUTCOMES) if name in set(names) - set(days.columns)}
+    lagged = {name: (source, 1) for name, source in to_lag.items()}
+    lagged |= {f"{base}_lag_{rows}": (base, rows) for base in features.bases for rows in LAGS}
+    rolled = [
+        Rolling(f"{base}_roll_{statistic}_{size}", base, statistic, size)
+        for base, statistic, size in product(features.bases, ("mean", "std"), ROLLING_SIZES)
+    ]
+    means = [Ewm(f"{base}_ema_{span}", base, span) for base, span in product(features.bases, EMA_SPANS)]
+
+    def add_frames(rows: DataFrame, window: str) -> DataFrame:
+        lags = {name: lag(column, back, window) for name, (column, back) in lagged.items()}
+        return with_rolling(rows.withColumns(lags), window, rolled, features.full_windows)
+
+    result = [*series.keys, *keep, *names]
+    inputs = days.selectExpr(*(quoted(name) for name in days.columns if name in {*result, *to_lag.values(), only}))
+    history = series.with_history(inputs, add_frames, max(*LAGS, *ROLLING_SIZES), means, only)
+    return history.withColumns(_same_day_features(features)).selectExpr(*map(quoted, result))
 
 
 def with_scoring_features(
@@ -105,16 +111,18 @@ def with_scoring_features(
     series: Series,
     features: FeatureSet = MODEL_FEATURES,
     keep: Sequence[str] = (),
+    only: str | None = None,
 ) -> DataFrame:
-    """The features of scoring days, warmed up by the history so that they mean the same as in training.
+    """``with_factor_features`` for scoring days, warmed up by the history so that they mean the same as in training.
 
     Where both tables have a day, the scoring row stands. Of the history only the base factors are read, so none of
     its outcomes can leak in.
     """
-    bases = features.available(history.columns).bases
-    warm_up = history.select(*DAY_KEY, *bases).join(scoring, list(DAY_KEY), "left_anti")
-    timeline = scoring.withColumn("_scoring", F.lit(True)).unionByName(warm_up, allowMissingColumns=True)
-    return with_factor_features(timeline, series, features, (*keep, "_scoring")).where("_scoring").drop("_scoring")
+    bases = features.available([name for name in history.columns if name in scoring.columns]).bases
+    past = history.selectExpr(*DAY_KEY, *(f"{base} AS _past_{base}" for base in bases))
+    merged = scoring.withColumn("_wanted", F.expr(only or "true")).join(past, list(DAY_KEY), "full")
+    timeline = merged.withColumns({base: F.expr(f"if(_wanted IS NULL, _past_{base}, {base})") for base in bases})
+    return with_factor_features(timeline, series, features, keep, only="_wanted")
 
 
 def per_base(wide: DataFrame, features: FeatureSet) -> DataFrame:

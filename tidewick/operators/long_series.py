@@ -177,6 +177,10 @@ class LongSeries(Series):
         traces = (mean.name + suffix for mean in means for suffix in ("_age", "_weight"))
         return self._inherit(rows, carried, whole).drop(ROW, *traces)
 
+    def _with_whole_history(self, df: DataFrame, step: FrameStep, before: int, means: Sequence[Ewm]) -> DataFrame:
+        """The frames come last, so that the sampling of range boundaries does not compute them a second time."""
+        return self.framed(self.smoothed(df, means), step, before)
+
     @property
     def _segment(self) -> list[str]:
         return [*self.by, BLOCK]

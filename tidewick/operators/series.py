@@ -91,6 +91,27 @@ class Series:
             return df
         return self._append_means(df.repartition(*self.by or [1]), means, traced=False)
 
+    def with_history(
+        self, df: DataFrame, step: FrameStep, before: int, means: Sequence[Ewm], only: str | None = None
+    ) -> DataFrame:
+        """Add both trailing frames and exponential means, to all rows or to those that meet the condition ``only``.
+
+        The means always need the whole past. The frames, which cost more, are computed only near wanted rows.
+        """
+        if only is None:
+            return self._with_whole_history(df, step, before, means)
+
+        def mark(rows: DataFrame, window: str) -> DataFrame:
+            reach = f"{window} ROWS BETWEEN CURRENT ROW AND {before} FOLLOWING"
+            return rows.withColumn("_needed", F.expr(f"bool_or({only}) OVER ({reach})"))
+
+        needed = self.smoothed(self.framed(df, mark, before=0, after=before), means).where("_needed").drop("_needed")
+        return self.framed(needed, step, before).where(only)
+
+    def _with_whole_history(self, df: DataFrame, step: FrameStep, before: int, means: Sequence[Ewm]) -> DataFrame:
+        """The means come last, where they reuse the shuffle and sort of the frames."""
+        return self.smoothed(self.framed(df, step, before), means)
+
     def _append_means(self, partitioned: DataFrame, means: Sequence[Ewm], traced: bool) -> DataFrame:
         suffixes = ("", "_age", "_weight") if traced else ("",)
         added = [StructField(mean.name + suffix, DoubleType()) for suffix in suffixes for mean in means]

@@ -3,31 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewick.functions.numeric import drawdown
-from tidewick.functions.windows import lag, lead, pct_change, rolling_mean, rolling_std
+from tidewick.functions.windows import lag, lead, pct_change
 from tidewick.kernels.ewm import Ewm
 from tidewick.operators.bars import dated_candles
 from tidewick.operators.candle_features import EWM_SPANS
 from tidewick.operators.long_series import LongSeries
+from tidewick.operators.rolling import Rolling, with_rolling
 from tidewick.sources.tables import read_table
 
 MARKET_POLLS = LongSeries(("market",), ("date_kst", "arrival_id"))
 
 LAG_POLLS = 10
 ROLLING_POLLS = 60
+ROLLED_RETURNS = [Rolling(f"ret_roll_{kind}_{ROLLING_POLLS}", "ret", kind, ROLLING_POLLS) for kind in ("mean", "std")]
 
 
 def long_series_rolling(spark: SparkSession, data_dir: str, series: LongSeries = MARKET_POLLS) -> DataFrame:
     """Number every poll, and give it its return with that return's lag, lead, rolling mean and deviation."""
 
     def add_frames(polls: DataFrame, window: str) -> DataFrame:
-        return _with_return(polls, window).withColumns(
-            {
-                f"ret_lag_{LAG_POLLS}": lag("ret", LAG_POLLS, window),
-                "next_ret": lead("ret", window),
-                f"ret_roll_mean_{ROLLING_POLLS}": rolling_mean("ret", ROLLING_POLLS, window),
-                f"ret_roll_std_{ROLLING_POLLS}": rolling_std("ret", ROLLING_POLLS, window),
-            }
-        )
+        neighbours = {f"ret_lag_{LAG_POLLS}": lag("ret", LAG_POLLS, window), "next_ret": lead("ret", window)}
+        return with_rolling(_with_return(polls, window).withColumns(neighbours), window, ROLLED_RETURNS)
 
     numbered = series.numbered(_load_polls(spark, data_dir), position="poll_no")
     framed = series.tiled(numbered, add_frames, before=ROLLING_POLLS, after=1, position="poll_no")

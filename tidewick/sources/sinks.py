@@ -60,5 +60,5 @@ def write_text_per_group(df: DataFrame, path: str, by: Sequence[str], text: str)
 def _per_group(df: DataFrame, by: Sequence[str], order: str, columns: Sequence[str]) -> DataFrameWriter:
     """A writer with one folder per group, such as ``for_market=ABC``. Keys are URL-encoded to suit any file system."""
     folders = {f"for_{name}": F.url_encode(F.col(name).cast("string")) for name in by}
-    arranged = spread(df, *by).withColumns(folders).sortWithinPartitions(*folders, order)
+    arranged = spread(df.withColumns(folders), *folders).sortWithinPartitions(*folders, order)
     return arranged.select(*columns, *folders).write.partitionBy(*folders)

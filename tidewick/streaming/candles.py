@@ -1,10 +1,12 @@
 """Bar and feature tables that follow arriving candles. Run a job again with the same ``state_dir`` to resume it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewick.columns import BAR_KEY, BAR_VALUES
 from tidewick.operators.bars import daily_bars, dated_candles
-from tidewick.operators.candle_features import CANDLE_FEATURES, latest_candle_features
+from tidewick.operators.candle_features import CANDLE_FEATURES, with_candle_features
+from tidewick.operators.series import MARKET_DAYS
 from tidewick.sources.pages import PAGE_VERSION, page_bars, page_contents, page_rejects
 from tidewick.sources.stored import StoredTable
 from tidewick.streaming.runner import CATCH_UP, Pace, consume
@@ -41,7 +43,8 @@ def stream_candle_features(
 
     def refresh(records: DataFrame) -> None:
         arrived = bars.merge(daily_bars(dated_candles(records), "arrival_id"))
-        newest = latest_candle_features(bars.read(arrived.select("market").distinct()))
+        touched = MARKET_DAYS.annotated(bars.read(arrived.select("market").distinct()), {"n_bars": F.count("*")})
+        newest = with_candle_features(touched, only="next_date IS NULL")
         latest.merge(newest.selectExpr(*BAR_KEY, "arrival_id", "n_bars", *CANDLE_FEATURES))
 
     consume(spark, data_dir, "candles", state_dir, refresh, pace)
