@@ -24,6 +24,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df
 
 
+def lower_case_names(df: DataFrame) -> DataFrame:
+    """``df`` with lower-case column names, which is how the library spells factors."""
+    names = [name.lower() for name in df.columns]
+    return df if names == df.columns else df.toDF(*names)
+
+
 def columns_excluding(df: DataFrame, excluded: Iterable[str] = NON_FEATURES) -> list[str]:
     """The columns of ``df`` in their order, without the excluded ones."""
     excluded = set(excluded)

@@ -12,13 +12,20 @@ from tidewick.operators.selection import align_schema
 from tidewick.plans.factor_files import delivered_days
 from tidewick.sources.commits import publish
 from tidewick.sources.sinks import write_parquet
-from tidewick.sources.tables import factor_series, load_history, load_scoring_days
+from tidewick.sources.tables import factor_days, factor_series, load_history, load_scoring_days, read_table
 from tidewick.workspace import new_folder
 
+MOMENTUM_SOURCES = ("lagged_market_forward_excess_returns", "lagged_forward_returns", "risk_free_rate")
+MOMENTUM_SCHEMA = (
+    "row_id BIGINT, series_id BIGINT, date_id BIGINT, "
+    "lagged_market_forward_excess_returns DOUBLE, lagged_forward_returns DOUBLE, risk_free_rate DOUBLE"
+)
+
 
 def momentum_allocation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Allocate every scoring day by yesterday's excess return, and return the saved ``allocations``."""
-    allocations = momentum_allocations(load_scoring_days(spark, data_dir), DAY_KEY)
+    rows = read_table(spark, data_dir, "scoring_rows", MOMENTUM_SCHEMA, optional=MOMENTUM_SOURCES)
+    allocations = momentum_allocations(factor_days(rows), DAY_KEY)
     with publish(spark, output_dir, "momentum") as folder:
         return write_parquet(allocations, f"{folder}/allocations")
 

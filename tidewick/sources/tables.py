@@ -4,19 +4,21 @@ A table is the Parquet file or folder ``<data_dir>/<name>.parquet``. Its first c
 greater id is a later version, and rows with equal ids are copies.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewick.columns import BAR_KEY, CANDLE_FIELDS, DAY_KEY, FACTORS, LAGGED_OUTCOMES, OUTCOMES, factors_in
 from tidewick.operators.bars import daily_bars, dated_candles
 from tidewick.operators.long_series import max_series_rows, series_for
-from tidewick.operators.selection import cast_numeric, require_columns
+from tidewick.operators.selection import cast_numeric, lower_case_names, require_columns
 from tidewick.operators.series import Series
 from tidewick.operators.versions import keep_latest
 from tidewick.sources.files import holds_at_most
 
 
-def _doubles(names) -> str:
+def _doubles(names: Iterable[str]) -> str:
     return ", ".join(f"{name} DOUBLE" for name in names)
 
 
@@ -55,17 +57,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. An absent column is an error, not a column of nulls."""
-    path, schema = table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
-    stored = require_columns(spark.read.parquet(path), schema.names)
-    return stored.to(schema)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None, optional: Sequence[str] = ()
+) -> DataFrame:
+    """Read a table with a declared schema, by default its own.
+
+    An absent column is an error rather than a column of nulls; if it is ``optional`` it is left out instead.
+    """
+    path, declared = table_path(data_dir, name), StructType.fromDDL(schema or SCHEMAS[name])
+    required = [column for column in declared.names if column not in optional]
+    stored = require_columns(lower_case_names(spark.read.parquet(path)), required)
+    return spark.read.schema(StructType([field for field in declared if field.name in stored.columns])).parquet(path)
 
 
 def read_factor_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a factor table with whatever factors it has, under lower-case names."""
-    stored = spark.read.parquet(table_path(data_dir, name))
-    return require_columns(stored.toDF(*(column.lower() for column in stored.columns)), ("row_id", *DAY_KEY))
+    return require_columns(lower_case_names(spark.read.parquet(table_path(data_dir, name))), ("row_id", *DAY_KEY))
 
 
 def typed_factor_rows(rows: DataFrame, strict: bool = False) -> DataFrame:
@@ -126,3 +133,8 @@ def load_candle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest logged forecast for each market's day; a model that failed has null."""
     logged = cast_numeric(read_table(spark, data_dir, "candle_forecasts"), ("p_up", "r_hat"))
     return keep_latest(logged, BAR_KEY, "forecast_id")
+
+
+def load_bars_with_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar beside its day's logged forecast, if any. Both sides are already partitioned by the join key."""
+    return load_bars(spark, data_dir).join(load_candle_forecasts(spark, data_dir), list(BAR_KEY), "left")
