@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -37,3 +38,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=tolerance, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), f"values differ in {name}"
+
+
+def frame(df: DataFrame, *order: str) -> pd.DataFrame:
+    """A small result as a pandas table, sorted by ``order``."""
+    return df.toArrow().to_pandas().sort_values(list(order)).reset_index(drop=True)
+
+
+def current_days(data_dir: str, table: str) -> pd.DataFrame:
+    """The latest version of each day of a factor table, in order and with infinity as NaN, without using Spark."""
+    rows = pd.read_parquet(f"{data_dir}/{table}.parquet").replace([np.inf, -np.inf], np.nan)
+    latest = rows.sort_values("row_id").drop_duplicates(["series_id", "date_id"], keep="last")
+    return latest.sort_values(["series_id", "date_id"]).reset_index(drop=True)
+
+
+def pairwise_auc(is_up: np.ndarray, score: np.ndarray) -> float:
+    """The AUC by its definition, over all pairs of an up row and another."""
+    is_up, score = np.asarray(is_up, dtype=bool), np.asarray(score)
+    return float((np.sign(score[is_up][:, None] - score[~is_up]).mean() + 1) / 2)
