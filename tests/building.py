@@ -184,14 +184,16 @@ def _factor_forecasts(rng: random.Random, history: list[dict]) -> list[dict]:
         return {"p_up": chance, "boosted_pred": expected(), "deep_pred": expected()}
 
     keys = [(row["series_id"], row["date_id"]) for row in history if row["series_id"] == 2 or rng.random() < 0.9]
-    return [{"series_id": series, "date_id": day} | forecasts(series) for series, day in [*keys, (99, 1)] if series != 8]
+    keys.append((99, 1))
+    return [{"series_id": series, "date_id": day} | forecasts(series) for series, day in keys if series != 8]
 
 
 def _factor_files() -> list[dict]:
     label = "market_forward_excess_returns"
     texts = (
         f"date_id,M1,regime,{label}\n0,1.5,calm ,0.01\n2, -2e-1 ,\"a,b\",\n\n0,+.5,,1.\n5000,1e999,x,NaN\n",
-        f'"{label.upper()}",m1,M1,Date_Id,T1,id\r\n0.1,1,2,"2",n/a,7\r\n0.2,"1,000",3, +9 ,1,8\r\n1,2\r\n1,2,3,4,5,6,7\r\n',
+        f'"{label.upper()}",m1,M1,Date_Id,T1,id\r\n0.1,1,2,"2",n/a,7\r\n'
+        '0.2,"1,000",3, +9 ,1,8\r\n1,2\r\n1,2,3,4,5,6,7\r\n',
         f"date_id,{label},V1\n1.0,1,1\n,1,1\n9223372036854775808,1,1\n-4,inf,0x10\n7,1d,１",
         f'date_id,{label},regime\n8,1,"say ""hi"""',
         f"date_id,{label},E3\n" + "".join(f"{day},0.1,\n" for day in range(120)) + "120,0.1,4\n",

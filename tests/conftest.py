@@ -14,7 +14,7 @@ def spark() -> SparkSession:
     """A local session. Its time zone is not UTC and its Arrow batches are short, to expose reliance on either."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",

@@ -73,9 +73,10 @@ def test_the_earliest_fold_wins_a_tie_and_an_unscored_one_never():
 
 
 def test_a_saved_model_scores_files_without_the_history(spark, awkward_rows, awkward_dir, tmp_path):
-    simple_strategies.saved_model_scoring(spark, awkward_dir, str(tmp_path / "model"))
+    model_dir = str(tmp_path / "model")
+    simple_strategies.saved_model_scoring(spark, awkward_dir, model_dir)
     only_files = land(tmp_path, "factor_files", awkward_rows["factor_files"])
-    scored = frame(simple_strategies.saved_model_scoring(spark, only_files, str(tmp_path / "model")), "file_id", "date_id")
+    scored = frame(simple_strategies.saved_model_scoring(spark, only_files, model_dir), "file_id", "date_id")
 
     days = run_sql(factor_files_sql.DELIVERED_DAYS, only_files).to_pandas().sort_values(["file_id", "date_id"])
     assert_close(scored["predicted_return"], least_squares(current_days(awkward_dir, "factor_history"))[1](days))

@@ -46,8 +46,8 @@ def test_a_body_is_usable_exactly_if_it_is_one_json_array_of_objects(spark):
     bodies += ['[{"trade_price":NaN}]', "[{'a':1}]", '[{"a":01}]', '[{"a":1,"a":2}]', '[]],"seal":0}', sound]
     rng = random.Random(1)
     for _ in range(1500):
-        at = rng.randrange(len(sound))
-        bodies.append(sound[:at] + rng.choice(['"', "[", "]", "{", "}", ",", ":", "1", " ", ""]) + sound[at + rng.randrange(3) :])
+        at, damage = rng.randrange(len(sound)), rng.choice([*'"[]{},:1 ', ""])
+        bodies.append(sound[:at] + damage + sound[at + rng.randrange(3) :])
 
     expected = [is_array_of_objects(body) for body in bodies]
     audited = frame(audit_pages(pages(spark, bodies)), "page_id")
@@ -57,8 +57,9 @@ def test_a_body_is_usable_exactly_if_it_is_one_json_array_of_objects(spark):
 
 
 def test_only_a_finite_json_number_is_a_value(spark):
-    fields = '"opening_price":"1.5","high_price":1e999,"low_price":{"a":[1]},"trade_price":3,"candle_acc_trade_price":true'
-    bar = page_bars(page_contents(pages(spark, [f'[{{{fields},"candle_acc_trade_volume":2.5E-1,{TIME}}}]']))).first()
+    fields = '"opening_price":"1.5","high_price":1e999,"low_price":{"a":[1]},"trade_price":3,'
+    fields += '"candle_acc_trade_price":true,"candle_acc_trade_volume":2.5E-1'
+    bar = page_bars(page_contents(pages(spark, [f"[{{{fields},{TIME}}}]"]))).first()
     assert (bar.open, bar.high, bar.low, bar.close, bar.volume, bar.value) == (None, None, None, 3.0, 0.25, None)
     assert bar.date_kst == date(2024, 1, 2)
 

@@ -51,7 +51,7 @@ def per_series(table, series):
 
 
 def assert_close(actual, expected):
-    np.testing.assert_allclose(np.asarray(actual, dtype=float), np.asarray(expected, dtype=float), rtol=1e-9, atol=1e-12)
+    np.testing.assert_allclose(np.asarray(actual, float), np.asarray(expected, float), rtol=1e-9, atol=1e-12)
 
 
 def test_positions_and_tail(rows, series, per_series, table):

@@ -94,7 +94,8 @@ def test_a_grid_too_large_to_inline_gives_the_same_trials(spark):
 
 
 def test_column_choices(spark):
-    df = spark.createDataFrame([(1, 1.0, None, "a", 1), (2, None, None, "b", 0)], "date_id int, m1 double, e1 float, tag string, d1 int")
+    rows = [(1, 1.0, None, "a", 1), (2, None, None, "b", 0)]
+    df = spark.createDataFrame(rows, "date_id int, m1 double, e1 float, tag string, d1 int")
     assert selection.columns_excluding(df, ["date_id", "absent"]) == ["m1", "e1", "tag", "d1"]
     assert selection.numeric_columns(df) == ["m1", "e1", "d1"]
     assert selection.columns_with_prefix(["m1", "M2", "d1"]) == ["m1"]

@@ -62,8 +62,21 @@ def test_the_winner_of_a_key_survives_compaction(spark, tmp_path, monkeypatch, v
     for number in (1, 9, 3, 3, 2):
         table.merge(spark.createDataFrame([("shared", number), (f"own {number}", number)], "key string, version int"))
     assert dict(table.read().collect()) == {"shared": winner, "own 1": 1, "own 2": 2, "own 3": 3, "own 9": 9}
-    assert table.read(spark.createDataFrame([("shared",)], "key string")).collect() == [("shared", winner)]
     assert len(Output(spark, str(tmp_path)).folders()) <= 3
+    for listed_keys in (0, 1):
+        monkeypatch.setattr(stored, "MAX_LISTED_KEYS", listed_keys)
+        assert table.read(spark.createDataFrame([("shared",)], "key string")).collect() == [("shared", winner)]
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_BATCH_FOLDERS", 3)
+    table, output = StoredTable(spark, str(tmp_path), ["id"]), Output(spark, str(tmp_path))
+    table.replace(spark.range(50_000).withColumn("batch", F.lit(0)))
+    large = output.current()
+    for batch in range(1, 5):
+        table.merge(spark.range(5 - batch).withColumn("batch", F.lit(batch)))
+    assert output.folders()[0] == large
+    assert sorted(table.read().where("batch > 0").collect()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
 
 
 def test_a_failed_merge_leaves_the_old_table(spark, tmp_path):

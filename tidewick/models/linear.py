@@ -88,7 +88,7 @@ def fit_linear_per_series(days: DataFrame, by: Sequence[str] = ("series_id",), i
 
 
 def walk_forward_linear(days: DataFrame, series: Series, folds: int = FOLDS) -> list[FoldResult]:
-    """Fit and judge the pooled model on every walk-forward fold.
+    """Fit and score the pooled model on every walk-forward fold.
 
     One pass reduces each block of days to a factor. A fold's fit merges the factors of its training blocks, and its
     scores follow from the factor of its validation block, so no fold reads the rows again.

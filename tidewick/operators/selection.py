@@ -1,9 +1,10 @@
 """Choosing, checking and typing columns, and simple row filters."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
 
@@ -115,3 +116,21 @@ def describe_columns(
         for column, aggregates in measures.items()
     )
     return df.groupBy(*by).agg(F.array(*described).alias("_described")).select(*by, F.inline("_described"))
+
+
+def measure_cells(
+    df: DataFrame, by: Sequence[str], names: Sequence[str], label: str, measures: Sequence[Column]
+) -> DataFrame:
+    """One row per group and named column, with ``measures`` of its cells, which they see as the column ``cell``.
+
+    Cells are unpivoted inside the stage that pre-aggregates them, so only partial results are shuffled, different
+    columns are merged by different tasks, and the plan stays small however many columns there are.
+    """
+    cells = f"posexplode(cast(array({', '.join(map(quoted, names))}) AS ARRAY<DOUBLE>)) AS (_index, cell)"
+    measured = df.selectExpr("*", cells).groupBy(*by, "_index").agg(*measures)
+    labels = F.from_json(F.lit(json.dumps(list(names))), "ARRAY<STRING>")
+    if not by:
+        # Like any aggregate of a whole table, this gives its rows for an empty table too.
+        every_index = df.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS _index")
+        measured = every_index.join(measured, "_index", "left")
+    return measured.select(*by, labels[F.col("_index")].alias(label), *measured.columns[len(by) + 1 :])

@@ -80,5 +80,6 @@ def with_fold_blocks(df: DataFrame, series: Series, folds: int = FOLDS) -> DataF
 
 def with_fold_roles(df: DataFrame, series: Series, folds: int = FOLDS) -> DataFrame:
     """One row per input row and ``fold`` that uses it, with its ``role`` there: train or validation."""
-    used = with_fold_blocks(df, series, folds).withColumn("fold", F.expr(f"explode(sequence(greatest(block, 1), {folds}))"))
+    blocks = with_fold_blocks(df, series, folds)
+    used = blocks.withColumn("fold", F.expr(f"explode(sequence(greatest(block, 1), {folds}))"))
     return used.withColumn("role", F.expr("if(fold = block, 'validation', 'train')")).drop("block")

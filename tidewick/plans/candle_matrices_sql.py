@@ -58,7 +58,8 @@ SPLIT_LAST_DAYS = f"""WITH {RETURNS}
 SELECT market, date_kst, if(is_test, 'test', 'train') AS split, next_ret FROM labelled WHERE n_total >= 240"""
 
 CANDLE_TRAINING_MATRIX = f"""WITH {BAR_FEATURES},
-accepted AS (SELECT bar_features.*, is_test FROM bar_features JOIN labelled USING (market, date_kst) WHERE n_total >= 240),
+accepted AS (
+    SELECT bar_features.*, is_test FROM bar_features JOIN labelled USING (market, date_kst) WHERE n_total >= 240),
 fills AS (SELECT market, {each("median({0}) AS {0}", FEATURE_NAMES)} FROM accepted WHERE NOT is_test GROUP BY market)
 SELECT market, date_kst, if(is_test, 'test', 'train') AS split,
        {each("coalesce(accepted.{0}, fills.{0}) AS {0}", FEATURE_NAMES)}, next_ret, label

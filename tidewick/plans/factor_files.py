@@ -15,7 +15,7 @@ from tidewick.sources.factor_csv import (
 )
 from tidewick.sources.sinks import write_parquet
 from tidewick.sources.stored import StoredTable
-from tidewick.sources.tables import load_history, read_table
+from tidewick.sources.tables import load_delivered_days, load_history, read_table
 from tidewick.workspace import new_folder, pin, side_by_side
 
 
@@ -47,15 +47,10 @@ def factor_history_upsert(spark: SparkSession, data_dir: str, store_dir: str | N
     if not table.exists():
         kept = ("'kept' AS action", "bigint(NULL) AS file_id")
         table.replace(load_history(spark, data_dir).selectExpr(*DAY_KEY, *kept, *TRAINING_COLUMNS))
-    merge_delivered_days(table, delivered_days(spark, data_dir))
+    merge_delivered_days(table, load_delivered_days(spark, data_dir))
     return table.read()
 
 
-def delivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per delivered file and day."""
-    return usable_days(typed_records(read_table(spark, data_dir, "factor_files")))
-
-
 def merge_delivered_days(table: StoredTable, days: DataFrame) -> None:
     """Replace or add whole days in one step. The latest file wins, in whatever order the files are merged.
 

@@ -6,7 +6,8 @@ _COLUMNS = ", ".join([*FACTORS, "regime", *OUTCOMES])
 _NUMBER_OF = "max(number) FILTER (name = '{0}') AS {0}"
 
 _CELLS = r"""deliveries AS (
-    SELECT DISTINCT file_id, series_id, regexp_extract_all(coalesce(csv_text, ''), '[^\r\n]+') AS lines FROM factor_files),
+    SELECT DISTINCT file_id, series_id, regexp_extract_all(coalesce(csv_text, ''), '[^\r\n]+') AS lines
+    FROM factor_files),
 records AS (
     SELECT file_id, line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS texts,
            len(texts) <> first_value(len(texts)) OVER (PARTITION BY file_id ORDER BY line_no) AS is_ragged
@@ -42,7 +43,8 @@ shapes AS (SELECT file_id, count(*) - 1 AS n_all, count(*) FILTER (is_ragged) AS
 layouts AS (SELECT file_id, list(name) AS header FROM headers GROUP BY file_id),
 refusals AS (
     SELECT file_id, count(content) - count(number) AS n_refused FROM cells
-    WHERE name IN ('date_id', {each("'{0}'", OUTCOMES)}) OR regexp_full_match(name, '[mevspdit][0-9]+') GROUP BY file_id)
+    WHERE name IN ('date_id', {each("'{0}'", OUTCOMES)}) OR regexp_full_match(name, '[mevspdit][0-9]+')
+    GROUP BY file_id)
 SELECT file_id, series_id,
        CASE WHEN header IS NULL THEN 'empty' WHEN NOT list_contains(header, 'date_id') THEN 'no_date_id'
             WHEN NOT list_contains(header, 'market_forward_excess_returns') THEN 'no_target'

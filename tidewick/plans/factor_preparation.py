@@ -7,7 +7,13 @@ from tidewick.columns import BENCHMARK, DAY_KEY, TARGET, factors_in
 from tidewick.functions import aggregates as agg
 from tidewick.functions.numeric import scale_target
 from tidewick.operators import imputation
-from tidewick.operators.selection import MAX_NULL_FRACTION, columns_with_prefix, describe_columns, null_fraction_sql
+from tidewick.operators.selection import (
+    MAX_NULL_FRACTION,
+    columns_with_prefix,
+    describe_columns,
+    measure_cells,
+    null_fraction_sql,
+)
 from tidewick.operators.splits import RECENT_DAYS, TEST_DAYS, split_by_share
 from tidewick.sources.commits import publish
 from tidewick.sources.sinks import write_parquet
@@ -16,7 +22,7 @@ from tidewick.sources.tables import factor_series, load_history, load_scoring_da
 BY_SERIES = ["series_id"]
 
 # The sketch's rank error is at most the number of values divided by this.
-MEDIAN_ACCURACY = 10_000
+MEDIAN_ACCURACY = 2_500
 
 
 def factor_column_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +94,12 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_median_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each factor's median over all series in one pass, beside exact counts of its values and nulls."""
     history = load_history(spark, data_dir)
-    measures = {
-        name: {
-            "n_values": f"count({name})",
-            "n_null": f"count(*) - count({name})",
-            "approx_median": f"percentile_approx({name}, 0.5, {MEDIAN_ACCURACY})",
-        }
-        for name in factors_in(history.columns)
-    }
-    return describe_columns(history, [], "factor", measures)
+    measures = [
+        F.count("cell").alias("n_values"),
+        F.count_if(F.isnull("cell")).alias("n_null"),
+        F.percentile_approx("cell", 0.5, MEDIAN_ACCURACY).alias("approx_median"),
+    ]
+    return measure_cells(history, [], factors_in(history.columns), "factor", measures).fillna(0, ["n_values", "n_null"])
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,16 @@ from tidewick.models.folds import fold_report
 from tidewick.models.linear import LinearModel, fit_linear, fit_linear_per_series, walk_forward_linear
 from tidewick.models.store import is_kept, kept_or_fitted
 from tidewick.operators.selection import align_schema
-from tidewick.plans.factor_files import delivered_days
 from tidewick.sources.commits import publish
 from tidewick.sources.sinks import write_parquet
-from tidewick.sources.tables import factor_days, factor_series, load_history, load_scoring_days, read_table
+from tidewick.sources.tables import (
+    factor_days,
+    factor_series,
+    load_delivered_days,
+    load_history,
+    load_scoring_days,
+    read_table,
+)
 from tidewick.workspace import new_folder
 
 MOMENTUM_SOURCES = ("lagged_market_forward_excess_returns", "lagged_forward_returns", "risk_free_rate")
@@ -55,7 +61,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, model_dir: str | Non
     model = LinearModel.load(spark, model_dir)
 
     keys = ("file_id", "date_id", "series_id")
-    days = align_schema(delivered_days(spark, data_dir), model.features, keep=keys)
+    days = align_schema(load_delivered_days(spark, data_dir), model.features, keep=keys)
     defaulted = F.expr(" + ".join(f"int({name} IS NULL)" for name in model.features))
     return linear_allocations(days.withColumn("n_defaulted", defaulted), model, (*keys, "n_defaulted"))
 

@@ -42,12 +42,15 @@ class Output:
         return [f"{self.path}/{name}" for name in runs if name not in live and int(name.split("-")[1]) <= number]
 
     @contextmanager
-    def commit(self, replace: bool = True) -> Iterator[str]:
-        """Yield a new folder, and publish it in place of the current ones, or after them, if the block completes."""
+    def commit(self, keep: int | None = 0) -> Iterator[str]:
+        """Yield a new folder and publish it if the block completes.
+
+        It follows the first ``keep`` current folders, or all of them for ``None``, and replaces the others.
+        """
         number, live = self._latest()
         name = f"run-{number + 1:08d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        create_text(self.spark, self._record(number + 1), json.dumps({"folders": [name] if replace else [*live, name]}))
+        create_text(self.spark, self._record(number + 1), json.dumps({"folders": [*live[:keep], name]}))
 
     def _latest(self) -> tuple[int, list[str]]:
         number = count_matches(self.spark, f"{self.path}/_commits", "*.json")

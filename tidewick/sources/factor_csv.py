@@ -39,7 +39,7 @@ def split_files(files: DataFrame) -> DataFrame:
     )
     defect = f"""CASE WHEN header IS NULL THEN 'empty' WHEN NOT array_contains(names, 'date_id') THEN 'no_date_id'
                       WHEN NOT array_contains(names, '{TARGET}') THEN 'no_target' END"""
-    return headed.withColumn("names", F.expr("transform(header, name -> lower(name))")).withColumn("defect", F.expr(defect))
+    return headed.withColumn("names", F.transform("header", F.lower)).withColumn("defect", F.expr(defect))
 
 
 def typed_records(files: DataFrame) -> DataFrame:
@@ -50,17 +50,18 @@ def typed_records(files: DataFrame) -> DataFrame:
     """
     wanted = ("date_id", *TRAINING_COLUMNS)
     places = f"""array({", ".join(f"int(array_position(names, '{name}')) - 1" for name in wanted)}) AS places"""
-    located = split_files(files).selectExpr(
-        "file_id", "series_id", "defect", "size(header) AS width", places, "if(defect IS NULL, records, NULL) AS records"
+    located = split_files(files).selectExpr("* EXCEPT (header, names)", "size(header) AS width", places)
+    records = located.selectExpr(
+        "* EXCEPT (records)", "posexplode_outer(if(defect IS NULL, records, NULL)) AS (record_no, record)"
     )
-    records = located.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
     picks = {name: f"get(cells, places[{i}])" for i, name in enumerate(wanted)}
     texts = records.withColumn("cells", _cells(F.col("record"))).selectExpr(
         "file_id",
         "series_id",
         "record_no + 1 AS record_no",
         "record",
-        "coalesce(defect, CASE WHEN record IS NULL THEN 'no_rows' WHEN size(cells) <> width THEN 'ragged' END) AS defect",
+        """CASE WHEN defect IS NOT NULL THEN defect WHEN record IS NULL THEN 'no_rows'
+                WHEN size(cells) <> width THEN 'ragged' END AS defect""",
         *(f"{cell if name == 'regime' else f'trim({cell})'} AS {name}" for name, cell in picks.items()),
     )
     typed = {name: _decimal(name) for name in wanted} | {"date_id": _integer("date_id"), "regime": "nullif(regime, '')"}
@@ -87,17 +88,15 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and column: its type by all of its cells, their number, and whether it is a numeric feature."""
     # The header goes through the same aggregate as record 0, so that a file without records keeps its columns.
-    rows = split_files(files).select(
-        "file_id",
-        F.size("header").alias("width"),
-        F.posexplode_outer(F.concat(F.array("header"), F.transform("records", _cells))).alias("record_no", "cells"),
+    lines = F.concat(F.array("header"), F.transform("records", _cells))
+    rows = split_files(files).select("file_id", "header", F.posexplode_outer(lines).alias("record_no", "cells"))
+    cells = rows.where("size(cells) = size(header)").selectExpr(
+        "file_id", "record_no", "posexplode(arrays_zip(header, cells)) AS (place, cell)"
     )
-    cells = rows.where("size(cells) = width").selectExpr("file_id", "record_no", "posexplode(cells) AS (place, cell)")
-    values = cells.withColumn("value", F.expr("if(record_no > 0, nullif(trim(cell), ''), NULL)"))
+    values = cells.withColumn("value", F.expr("if(record_no > 0, nullif(trim(cell.cells), ''), NULL)"))
     generality = f"""CASE WHEN value IS NULL THEN 1 WHEN {_integer("value")} IS NOT NULL THEN 2
                           WHEN {_decimal("value")} IS NOT NULL THEN 3 ELSE 4 END"""
-    columns = values.groupBy("file_id", "place").agg(
-        F.expr("max(if(record_no = 0, cell, NULL)) AS column_name"),
+    columns = values.groupBy("file_id", "place", F.col("cell.header").alias("column_name")).agg(
         F.expr(f"elt(max({generality}), 'empty', 'long', 'double', 'string') AS inferred_type"),
         F.count("value").alias("n_values"),
     )

@@ -25,6 +25,12 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def holds_at_most(spark: SparkSession, path: str, size: int) -> bool:
     """Whether the files at or below ``path`` hold at most ``size`` bytes. Listing stops once they hold more."""
     system, location = _locate(spark, path)

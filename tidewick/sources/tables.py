@@ -15,6 +15,7 @@ from tidewick.operators.long_series import max_series_rows, series_for
 from tidewick.operators.selection import cast_numeric, lower_case_names, require_columns
 from tidewick.operators.series import Series
 from tidewick.operators.versions import keep_latest
+from tidewick.sources.factor_csv import typed_records, usable_days
 from tidewick.sources.files import holds_at_most
 
 
@@ -96,6 +97,11 @@ def load_scoring_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_days(read_factor_rows(spark, data_dir, "scoring_rows"))
 
 
+def load_delivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per delivered CSV file and day."""
+    return usable_days(typed_records(read_table(spark, data_dir, "factor_files")))
+
+
 def load_factor_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest logged forecast for each series' day; a model that failed has null."""
     logged = cast_numeric(read_table(spark, data_dir, "factor_forecasts"), ("p_up", "boosted_pred", "deep_pred"))

@@ -43,7 +43,7 @@ def stream_candle_features(
 
     def refresh(records: DataFrame) -> None:
         arrived = bars.merge(daily_bars(dated_candles(records), "arrival_id"))
-        touched = MARKET_DAYS.annotated(bars.read(arrived.select("market").distinct()), {"n_bars": F.count("*")})
+        touched = MARKET_DAYS.annotated(bars.read(touched_by=arrived), {"n_bars": F.count("*")})
         newest = with_candle_features(touched, only="next_date IS NULL")
         latest.merge(newest.selectExpr(*BAR_KEY, "arrival_id", "n_bars", *CANDLE_FEATURES))
 
