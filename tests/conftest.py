@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.building import awkward_tables, land
-from tidewick.operators.long_series import MAX_SERIES_ROWS_SETTING
+from tidewick.operators.mixed_series import MAX_SERIES_ROWS_SETTING
 from tidewick.workspace import build_session
 
 

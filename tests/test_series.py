@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from tests.comparing import frame
 from tidewick.functions.windows import lag, lead
 from tidewick.kernels.ewm import Ewm, append_means
-from tidewick.operators.long_series import MAX_SERIES_ROWS_SETTING, LongSeries, series_for
+from tidewick.operators import mixed_series
+from tidewick.operators.long_series import LongSeries
+from tidewick.operators.mixed_series import MAX_SERIES_ROWS_SETTING, MixedSeries, series_for
 from tidewick.operators.rolling import Rolling, with_rolling
 from tidewick.operators.series import Series
 
 LAYOUTS = {
     "one task per series": Series(("key",), ("t",)),
     "many tasks per series": LongSeries(("key",), ("t",), tile_rows=16, blocks=12),
+    "many tasks for one series": MixedSeries(("key",), ("t",), LongSeries(("key",), ("t",), blocks=7), ("b",)),
     "whole table in one task": Series((), ("t",)),
     "whole table in many tasks": LongSeries((), ("t",), tile_rows=64, blocks=5),
 }
@@ -113,11 +116,25 @@ def test_an_outlier_leaves_no_trace_once_it_is_out_of_the_window(spark):
     assert set(rolled["sd"][20:]) == {0.0}
 
 
-def test_many_versions_of_few_days_do_not_make_a_series_long(spark, configure):
+@pytest.mark.parametrize("only", [None, "t % 89 = 0"])
+def test_history_of_some_rows_equals_that_of_all(rows, series, per_series, table, only):
+    def step(df, window):
+        return df.withColumn("back", lag("x", 20, window))
+
+    result = frame(series.with_history(rows, step, 20, [Ewm("mean", "x", 30)], only), "t")
+    wanted = table["t"] % 89 == 0 if only else slice(None)
+    assert sorted(result.columns) == sorted([*rows.columns, "back", "mean"])
+    assert_close(result["back"], per_series(lambda x: x.shift(20))[wanted])
+    assert_close(result["mean"], per_series(lambda x: x.ewm(span=30, adjust=False).mean())[wanted])
+
+
+def test_only_series_with_many_distinct_days_go_the_long_way(spark, configure, monkeypatch):
     configure(MAX_SERIES_ROWS_SETTING, 50)
-    rows = spark.range(1000).selectExpr("id % 2 AS key", "id % 40 AS restated_day", "id AS own_day")
-    assert type(series_for(rows, ("key",), "restated_day")) is Series
-    assert type(series_for(rows, ("key",), "own_day")) is LongSeries
+    rows = spark.range(1000).selectExpr("least(id div 50, 3) AS key", "id % 50 AS restated_day", "id AS own_day")
+    assert type(series_for(rows, "key", "restated_day")) is Series
+    assert series_for(rows, "key", "own_day").long_keys == (3,)
+    monkeypatch.setattr(mixed_series, "MAX_LISTED_SERIES", 0)
+    assert type(series_for(rows, "key", "own_day")) is LongSeries
 
 
 @settings(deadline=None, database=None)

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+TELLING = "_telling"
+
 
 @dataclass(frozen=True)
 class Ewm:
@@ -36,6 +38,7 @@ def append_means(
 
     When ``traced``, each mean also gets ``<name>_age``, the rows since the last value, and ``<name>_weight``, the
     share that the series' first value still has in it. They let a run that started cold be corrected afterwards.
+    ``TELLING`` marks the few rows that this needs: those that may begin or end a series or bring a first value.
     """
     alphas = np.array([[mean.alpha] for mean in means])
     last_key = None
@@ -51,16 +54,16 @@ def append_means(
         smoothed = latest + _scan(keep, np.nan_to_num(keep * (np.roll(latest, 1, axis=1) - latest)))
         results = {"": smoothed}
         if traced:
-            seeds = (np.isnan(np.roll(latest, 1, axis=1)) | starts).astype(float)
-            seeds[:, :1] = last_weight
-            results |= {"_age": age, "_weight": _scan(keep, seeds)}
+            cold = np.isnan(np.roll(latest, 1, axis=1)) | starts
+            results |= {"_age": age, "_weight": _scan(keep, np.hstack([last_weight, cold[:, 1:]]))}
+            telling = starts | np.roll(starts, -1) | (cold & ~np.isnan(latest)).any(axis=0)
             last_weight = results["_weight"][:, -1:]
         last_key, last_mean, last_age = [batch[name][-1] for name in by], smoothed[:, -1:], age[:, -1:]
 
         for suffix, result in results.items():
             for mean, column in zip(means, result):
                 batch = batch.append_column(mean.name + suffix, pa.array(column[1:], from_pandas=True))
-        yield batch
+        yield batch.append_column(TELLING, pa.array(telling[1:])) if traced else batch
 
 
 def link_segments(segments: pa.Table, keys: Sequence[str], means: Sequence[Ewm]) -> pa.Table:

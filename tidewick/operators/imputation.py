@@ -1,7 +1,7 @@
 """Filling and scaling each series with statistics of its own training rows.
 
 The ``fit_`` functions return one row per series, which can be stored and applied to other rows later. That table
-grows with the number of series, so it is joined on the series key and never forced into a broadcast.
+grows with the number of series, so it is joined and not broadcast.
 """
 
 from collections.abc import Sequence
@@ -32,9 +32,9 @@ def fit_mode(train: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return counts.groupBy(*by).agg(F.min_by(name, F.struct(-F.col("count"), name)).alias(f"{name}_fill"))
 
 
-def impute(df: DataFrame, fills: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+def impute(df: DataFrame, fills: DataFrame, series: Series, names: Sequence[str]) -> DataFrame:
     """Fill nulls from a table of ``<name>_fill`` values, and count the row's filled cells in ``n_filled``."""
-    return _apply_fills(df.join(fills, list(by), "left"), names)
+    return _apply_fills(series.joined(df, fills), names)
 
 
 def impute_medians(df: DataFrame, series: Series, names: Sequence[str], fit_on: str = "is_train") -> DataFrame:
@@ -55,13 +55,13 @@ def fit_scaling(train: DataFrame, by: Sequence[str], names: Sequence[str]) -> Da
     return train.groupBy(*by).agg(*map(F.expr, (*means, *scales)))
 
 
-def standardize(df: DataFrame, scaling: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+def standardize(df: DataFrame, scaling: DataFrame, series: Series, names: Sequence[str]) -> DataFrame:
     """Centre and scale columns with a table from ``fit_scaling``. Nulls stay null."""
     scaled = {
         name: F.expr(f"try_divide({quoted(name)} - {quoted(name + '_mean')}, {quoted(name + '_scale')})")
         for name in names
     }
-    return df.join(scaling, list(by), "left").withColumns(scaled).selectExpr(*map(quoted, df.columns))
+    return series.joined(df, scaling).withColumns(scaled).selectExpr(*map(quoted, df.columns))
 
 
 def _apply_fills(df: DataFrame, names: Sequence[str]) -> DataFrame:

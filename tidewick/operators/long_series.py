@@ -9,44 +9,24 @@ Block boundaries come from sampling, so the blocks are checkpointed before they
 bounds everything that is broadcast here at two rows per block.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidewick.columns import quoted
-from tidewick.kernels.ewm import Ewm, link_segments
-from tidewick.operators.series import FrameStep, Series
+from tidewick.kernels.ewm import TELLING, Ewm, link_segments
+from tidewick.operators.series import NEEDED, FrameStep, Series, mark_needed
+from tidewick.operators.skew import salted_join
 from tidewick.workspace import pin
 
-MAX_SERIES_ROWS_SETTING = "spark.tidewick.maxSeriesRows"
-DEFAULT_MAX_SERIES_ROWS = 100_000
+TILE_ROWS = 10_000
 
 BLOCK, ROW, TILE = "_block", "_row", "_tile"
 
 
-def max_series_rows(spark: SparkSession) -> int:
-    """The most rows of one series that a single task should take."""
-    return int(spark.conf.get(MAX_SERIES_ROWS_SETTING, str(DEFAULT_MAX_SERIES_ROWS)))
-
-
-def series_for(df: DataFrame, by: tuple[str, ...], index: str) -> Series:
-    """Measure the series of ``df`` and return a ``LongSeries`` if one of them is too long for a task.
-
-    ``index`` is the integer that orders a series. ``df`` may still hold several versions of a row: a series is no
-    longer than its row count or the range of its index. Only those columns are read.
-    """
-    limit = max_series_rows(df.sparkSession)
-    index_range = F.max(index).cast("double") - F.min(index).cast("double") + 1
-    lengths = df.groupBy(*by).agg(F.least(F.count("*"), index_range).alias("length"))
-    if lengths.where(F.col("length") > limit).isEmpty():
-        return Series(by, (index,))
-    return LongSeries(by, (index,), tile_rows=limit)
-
-
 @dataclass(frozen=True)
 class LongSeries(Series):
     """A ``Series`` whose rows may span any number of tasks.
@@ -55,7 +35,7 @@ class LongSeries(Series):
     range partitions, which Spark otherwise fits to the data.
     """
 
-    tile_rows: int = DEFAULT_MAX_SERIES_ROWS
+    tile_rows: int = TILE_ROWS
     blocks: int | None = None
 
     def framed(self, df: DataFrame, step: FrameStep, before: int, after: int = 0) -> DataFrame:
@@ -75,27 +55,21 @@ class LongSeries(Series):
 
     def numbered(self, df: DataFrame, position: str = "position", length: str = "length") -> DataFrame:
         rows = pin(self._with_row_ids(self._ranged(df).sortWithinPartitions(*self.keys)))
-        segments = rows.groupBy(*self._segment).agg(F.min(ROW).alias("_first"), F.count("*").alias("_size"))
-        offsets = segments.select(
-            *self._segment,
-            (F.coalesce(F.sum("_size").over(self._earlier_segments), F.lit(0)) - F.col("_first")).alias("_offset"),
-            F.sum("_size").over(Window.partitionBy(*self.by)).alias("_total"),
-        )
-        placed = {position: F.col(ROW) + F.col("_offset"), length: F.col("_total")}
-        return rows.join(offsets, self._segment).withColumns(placed).drop(BLOCK, ROW, "_offset", "_total")
+        return self._placed(rows, rows, position, length)
 
     def tail(self, df: DataFrame, rows: int) -> DataFrame:
         candidates = self._within_segment.tail(self._blocked(df), rows)
         return super().tail(candidates.drop(BLOCK), rows)
 
+    def joined(self, df: DataFrame, per_series: DataFrame) -> DataFrame:
+        return self._with_totals(df, lambda rows, by: per_series)
+
     def annotated(self, df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        rows, by = self._keyed(df)
-        totals = rows.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return rows.join(totals, by, "left").drop("_all")
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self._with_totals(df, lambda rows, by: rows.groupBy(*by).agg(*named))
 
     def with_medians(self, df: DataFrame, values: Mapping[str, str]) -> DataFrame:
-        rows, by = self._keyed(df)
-        return rows.join(replace(self, by=tuple(by)).medians(rows, values), by, "left").drop("_all")
+        return self._with_totals(df, lambda rows, by: replace(self, by=by).medians(rows, values))
 
     def medians(self, df: DataFrame, values: Mapping[str, str]) -> DataFrame:
         """One row per series with the exact median of each named SQL expression.
@@ -120,7 +94,7 @@ class LongSeries(Series):
             F.sum("_sum").over(Window.partitionBy(*self.by)).alias("_total"),
         )
         whole = {running: F.col(running) + F.coalesce("_earlier", F.lit(0)), total: F.coalesce("_total", total)}
-        return self._inherit(rows, carried, whole)
+        return self._inherit(rows, carried, whole).drop(BLOCK)
 
     def compounded(self, df: DataFrame, **curves: str) -> DataFrame:
         """Scale each segment's own curve by the equity it inherits.
@@ -143,30 +117,47 @@ class LongSeries(Series):
             whole |= {name: start * F.col(name), peak: F.greatest(f"{name}_record", highest)}
         carried = self._spanning(rows, *summaries).withColumns(inherited).withColumns(records)
         result = self._inherit(rows, carried.select(*self._segment, *inherited, *records), whole)
-        return result.drop(*(f"{name}_trough" for name in curves))
+        return result.drop(BLOCK, *(f"{name}_trough" for name in curves))
 
     def smoothed(self, df: DataFrame, means: Sequence[Ewm]) -> DataFrame:
-        """Start every segment cold, then add what it inherits, which fades at the same rate as its first value."""
+        return self._smoothed_blocks(df, means)[0].drop(BLOCK, ROW) if means else df
+
+    def with_history(
+        self, df: DataFrame, step: FrameStep, before: int, means: Sequence[Ewm], only: str | None = None
+    ) -> DataFrame:
+        """The blocks that were sorted for the means also give the positions that the frames need."""
         if not means:
-            return df
-        rows = pin(self._with_row_ids(self._append_means(self._ranged(df), means, traced=True)))
+            return self.framed(df, step, before).where(only or "true")
+        numbered = self._placed(*self._smoothed_blocks(df, means), "_place", "_rows")
+
+        def near_wanted(rows: DataFrame, window: str) -> DataFrame:
+            return step(mark_needed(rows, window, only, before).where(NEEDED).drop(NEEDED), window).where(only)
+
+        return self.tiled(numbered, near_wanted if only else step, before, 0, "_place").drop("_place", "_rows")
+
+    def _smoothed_blocks(self, df: DataFrame, means: Sequence[Ewm]) -> tuple[DataFrame, DataFrame]:
+        """The rows with their means, and the checkpointed blocks behind them.
+
+        Every segment starts cold and is then given what it inherits, which fades at the same rate as its first value.
+        """
+        blocks = pin(self._with_row_ids(self._append_means(self._ranged(df), means, traced=True)))
 
         def per_mean(aggregate: str, suffix: str = "") -> Column:
             return F.expr(f"array({', '.join(aggregate.format(quoted(mean.name + suffix)) for mean in means)})")
 
-        at_end = f"max_by({{0}}, {ROW})"
-        segments = self._spanning(
-            rows,
-            per_mean("count_if({0} IS NULL)").alias("lead"),
-            per_mean(f"min_by({{0}}, {ROW}) FILTER (WHERE {{0}} IS NOT NULL)").alias("first"),
+        valued, at_end = "FILTER (WHERE {0} IS NOT NULL)", f"max_by({{0}}, {ROW})"
+        summaries = self._spanning(
+            blocks.where(TELLING),
+            per_mean(f"coalesce(min({ROW}) {valued}, max({ROW}) + 1) - min({ROW})").alias("lead"),
+            per_mean(f"min_by({{0}}, {ROW}) {valued}").alias("first"),
             per_mean(at_end).alias("mean"),
             per_mean(at_end, "_age").alias("age"),
             per_mean(at_end, "_weight").alias("weight"),
         )
-        link = partial(link_segments, keys=self._segment, means=tuple(means))
-        link_fields = [StructField(name, ArrayType(DoubleType())) for name in ("incoming", "shift")]
-        carried = segments.groupBy(*self.by).applyInArrow(
-            lambda summaries: link(summaries), StructType([rows.schema[name] for name in self._segment] + link_fields)
+        keys, links = self._segment, [StructField(name, ArrayType(DoubleType())) for name in ("incoming", "shift")]
+        carried = summaries.groupBy(*self.by).applyInArrow(
+            lambda segments: link_segments(segments, keys, means),
+            StructType([blocks.schema[name] for name in keys] + links),
         )
         whole = {
             mean.name: F.expr(
@@ -175,11 +166,23 @@ class LongSeries(Series):
             for i, mean in enumerate(means)
         }
         traces = (mean.name + suffix for mean in means for suffix in ("_age", "_weight"))
-        return self._inherit(rows, carried, whole).drop(ROW, *traces)
+        return self._inherit(blocks, carried, whole).drop(TELLING, *traces), blocks
+
+    def _placed(self, rows: DataFrame, blocks: DataFrame, position: str, length: str) -> DataFrame:
+        """Turn the row ids of sorted ``blocks`` into positions in the series, for ``rows`` that come from them."""
+        segments = blocks.groupBy(*self._segment).agg(F.min(ROW).alias("_first"), F.count("*").alias("_size"))
+        offsets = segments.select(
+            *self._segment,
+            (F.coalesce(F.sum("_size").over(self._earlier_segments), F.lit(0)) - F.col("_first")).alias("_offset"),
+            F.sum("_size").over(Window.partitionBy(*self.by)).alias("_total"),
+        )
+        placed = {position: F.col(ROW) + F.col("_offset"), length: F.col("_total")}
+        return rows.join(offsets, self._segment).withColumns(placed).drop(BLOCK, ROW, "_offset", "_total")
 
-    def _with_whole_history(self, df: DataFrame, step: FrameStep, before: int, means: Sequence[Ewm]) -> DataFrame:
-        """The frames come last, so that the sampling of range boundaries does not compute them a second time."""
-        return self.framed(self.smoothed(df, means), step, before)
+    def _with_totals(self, df: DataFrame, totals: Callable[[DataFrame, tuple[str, ...]], DataFrame]) -> DataFrame:
+        """Join one row per series to its segments. A table that is one series gets a constant key for that."""
+        rows, by = pin(self._blocked(df).withColumn("_all", F.lit(True))), self.by or ("_all",)
+        return salted_join(rows, totals(rows, by), by, F.col(BLOCK), "left").drop(BLOCK, "_all")
 
     @property
     def _segment(self) -> list[str]:
@@ -193,10 +196,6 @@ class LongSeries(Series):
     def _earlier_segments(self) -> WindowSpec:
         return Window.partitionBy(*self.by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
-    def _keyed(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows and their join key; a table that is one series gets a constant key."""
-        return (df, list(self.by)) if self.by else (pin(df.withColumn("_all", F.lit(0))), ["_all"])
-
     def _ranged(self, df: DataFrame) -> DataFrame:
         return df.repartitionByRange(*([self.blocks] if self.blocks else []), *self.keys)
 
@@ -217,4 +216,4 @@ class LongSeries(Series):
     def _inherit(self, rows: DataFrame, carried: DataFrame, corrected: Mapping[str, Column]) -> DataFrame:
         """Correct the rows with what their segment inherits. The summaries are computed before they are broadcast."""
         joined = rows.join(F.broadcast(pin(carried)), self._segment, "left").withColumns(corrected)
-        return joined.drop(*(name for name in carried.columns if name not in self.by))
+        return joined.drop(*(name for name in carried.columns if name not in self._segment))

@@ -6,14 +6,22 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from tidewick.columns import quoted
 from tidewick.functions.numeric import or_zero
-from tidewick.kernels.ewm import Ewm, append_means
+from tidewick.kernels.ewm import TELLING, Ewm, append_means
 
 FrameStep = Callable[[DataFrame, str], DataFrame]
 
+NEEDED = "_needed"
+
+
+def mark_needed(df: DataFrame, window: str, wanted: str, before: int) -> DataFrame:
+    """Add ``NEEDED`` for the rows that meet the condition ``wanted``, and for the ``before`` rows that precede each."""
+    reach = f"{window} ROWS BETWEEN CURRENT ROW AND {before} FOLLOWING"
+    return df.withColumn(NEEDED, F.expr(f"bool_or({wanted}) OVER ({reach})"))
+
 
 @dataclass(frozen=True)
 class Series:
@@ -62,6 +70,10 @@ class Series:
         newest_first = Window.partitionBy(*self.by).orderBy(*map(F.desc, self.order))
         return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= rows).drop("_rank")
 
+    def joined(self, df: DataFrame, per_series: DataFrame) -> DataFrame:
+        """Add the columns of a table with at most one row per series; null for a series that it lacks."""
+        return df.join(per_series, list(self.by), "left")
+
     def annotated(self, df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add plain aggregates of the whole series to each of its rows."""
         whole = Window.partitionBy(*self.by)
@@ -99,22 +111,14 @@ class Series:
         The means always need the whole past. The frames, which cost more, are computed only near wanted rows.
         """
         if only is None:
-            return self._with_whole_history(df, step, before, means)
-
-        def mark(rows: DataFrame, window: str) -> DataFrame:
-            reach = f"{window} ROWS BETWEEN CURRENT ROW AND {before} FOLLOWING"
-            return rows.withColumn("_needed", F.expr(f"bool_or({only}) OVER ({reach})"))
-
-        needed = self.smoothed(self.framed(df, mark, before=0, after=before), means).where("_needed").drop("_needed")
-        return self.framed(needed, step, before).where(only)
-
-    def _with_whole_history(self, df: DataFrame, step: FrameStep, before: int, means: Sequence[Ewm]) -> DataFrame:
-        """The means come last, where they reuse the shuffle and sort of the frames."""
-        return self.smoothed(self.framed(df, step, before), means)
+            return self.smoothed(step(df, self.window), means)
+        needed = self.smoothed(mark_needed(df, self.window, only, before), means).where(NEEDED).drop(NEEDED)
+        return step(needed, self.window).where(only)
 
     def _append_means(self, partitioned: DataFrame, means: Sequence[Ewm], traced: bool) -> DataFrame:
         suffixes = ("", "_age", "_weight") if traced else ("",)
         added = [StructField(mean.name + suffix, DoubleType()) for suffix in suffixes for mean in means]
+        added += [StructField(TELLING, BooleanType())] if traced else []
         return partitioned.sortWithinPartitions(*self.keys).mapInArrow(
             partial(append_means, by=self.by, means=tuple(means), traced=traced),
             StructType(partitioned.schema.fields + added),
@@ -123,3 +127,6 @@ class Series:
 
 # A market has at most one bar per calendar day, however many candle records it has.
 MARKET_DAYS = Series(("market",), ("date_kst",))
+
+# For factor series that are known to be short, such as their most recent days.
+FACTOR_DAYS = Series(("series_id",), ("date_id",))

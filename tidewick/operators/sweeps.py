@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tidewick.operators.skew import hash_salt
+from tidewick.workspace import shuffle_partitions
+
 MAX_INLINE_SETTINGS = 1_000
 
 
@@ -20,7 +23,6 @@ def with_each_setting(rows: DataFrame, settings: DataFrame, max_inline: int = MA
     if len(grid) <= max_inline:
         constant = F.from_json(F.lit(json.dumps([setting.asDict() for setting in grid])), ArrayType(settings.schema))
         return rows.select("*", F.inline(constant))
-    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), F.lit(shards)).cast("int"))
-    copies = settings.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    sharded = rows.withColumn("_shard", hash_salt(rows, *rows.columns))
+    copies = settings.withColumn("_shard", F.expr(f"explode(sequence(0, {shuffle_partitions(rows.sparkSession) - 1}))"))
     return sharded.join(copies.hint("merge"), "_shard").drop("_shard")

@@ -14,6 +14,7 @@ from tidewick.operators.selection import (
     measure_cells,
     null_fraction_sql,
 )
+from tidewick.operators.series import FACTOR_DAYS
 from tidewick.operators.splits import RECENT_DAYS, TEST_DAYS, split_by_share
 from tidewick.sources.commits import publish
 from tidewick.sources.sinks import write_parquet
@@ -79,7 +80,8 @@ def impute_mean(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     with publish(spark, output_dir, "factor-means") as folder:
         trained = write_parquet(imputation.fit_means(history, BY_SERIES, factors), f"{folder}/means")
     untrained = imputation.fit_means(scoring, BY_SERIES, factors).join(trained, BY_SERIES, "left_anti")
-    filled = imputation.impute(scoring, trained.unionByName(untrained), BY_SERIES, factors)
+    series = factor_series(spark, data_dir, with_scoring=True)
+    filled = imputation.impute(scoring, trained.unionByName(untrained), series, factors)
     return filled.selectExpr(*DAY_KEY, *factors, "n_filled")
 
 
@@ -105,25 +107,27 @@ def approx_median_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing regime tags with each series' commonest tag."""
     tags = load_history(spark, data_dir).select(*DAY_KEY, "regime")
-    filled = imputation.impute(tags, imputation.fit_mode(tags, BY_SERIES, "regime"), BY_SERIES, ["regime"])
+    modes = imputation.fit_mode(tags, BY_SERIES, "regime")
+    filled = imputation.impute(tags, modes, factor_series(spark, data_dir), ["regime"])
     return filled.selectExpr(*DAY_KEY, "regime", "n_filled > 0 AS was_filled")
 
 
 def standardize_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Centre and scale each series' factors by its training period. The means and scales are kept in ``scaling``."""
-    history = load_history(spark, data_dir)
+    series, history = factor_series(spark, data_dir), load_history(spark, data_dir)
     factors = factors_in(history.columns)
-    split = split_by_share(history.selectExpr(*DAY_KEY, *factors), factor_series(spark, data_dir))
+    split = split_by_share(history.selectExpr(*DAY_KEY, *factors), series)
     fitted = imputation.fit_scaling(split.where("is_train"), BY_SERIES, factors)
     with publish(spark, output_dir, "factor-scaling") as folder:
         scaling = write_parquet(fitted, f"{folder}/scaling")
-    return imputation.standardize(split.selectExpr(*DAY_KEY, "is_train", *factors), scaling, BY_SERIES, factors)
+    return imputation.standardize(split.selectExpr(*DAY_KEY, "is_train", *factors), scaling, series, factors)
 
 
 def recent_training_window(spark: SparkSession, data_dir: str, days: int = RECENT_DAYS) -> DataFrame:
     """Cut each series' latest days into a zero-filled training set with the scaled target."""
     series, history = factor_series(spark, data_dir), load_history(spark, data_dir)
     factors = factors_in(history.columns)
-    window = series.numbered(series.tail(history.selectExpr(*DAY_KEY, *factors, TARGET), days), position="window_pos")
+    recent = series.tail(history.selectExpr(*DAY_KEY, *factors, TARGET), days)
+    window = FACTOR_DAYS.numbered(recent, position="window_pos")
     filled = imputation.fill_constant(window, factors).withColumn("scaled_target", scale_target(TARGET))
     return filled.selectExpr(*DAY_KEY, "window_pos", *factors, "scaled_target")

@@ -23,6 +23,7 @@ from tidewick.operators.backtest import classifier_returns
 from tidewick.operators.risk_control import with_vol_constraint, with_vol_scale
 from tidewick.operators.screening import TIE_DECIMALS
 from tidewick.operators.selection import cast_numeric, drop_unlabelled
+from tidewick.operators.series import FACTOR_DAYS
 from tidewick.operators.splits import RECENT_DAYS, split_by_share
 from tidewick.operators.sweeps import with_each_setting
 from tidewick.sources.tables import factor_series, load_factor_forecasts, load_history_with_forecasts, read_table
@@ -62,7 +63,7 @@ def vol_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     days = load_history_with_forecasts(spark, data_dir)
     allocated = days.select(*DAY_KEY, BENCHMARK, alloc_scaled("boosted_pred").alias("allocation_raw"))
     recent = drop_unlabelled(series.tail(allocated, RECENT_DAYS), BENCHMARK)
-    scaled = with_vol_scale(recent, series, "allocation_raw", BENCHMARK)
+    scaled = with_vol_scale(recent, FACTOR_DAYS, "allocation_raw", BENCHMARK)
     return scaled.selectExpr(*DAY_KEY, "allocation_raw", "vol_scale", "vol_scale * allocation_raw AS allocation")
 
 

@@ -8,6 +8,7 @@ from tidewick.functions.aggregates import correlation, rmse
 from tidewick.functions.numeric import or_zero
 from tidewick.operators.long_series import LongSeries
 from tidewick.operators.model_quality import classifier_scores, mark_best_fold
+from tidewick.operators.series import FACTOR_DAYS
 from tidewick.operators.splits import RECENT_DAYS, split_by_share, with_fold_blocks
 from tidewick.sources.tables import factor_series, load_history_with_forecasts
 
@@ -23,7 +24,7 @@ def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the boosted forecasts on each walk-forward fold of a series' recent days, and mark its best fold."""
     series = factor_series(spark, data_dir)
     days = load_history_with_forecasts(spark, data_dir).select(*DAY_KEY, TARGET, "boosted_pred")
-    validated = with_fold_blocks(series.tail(days, RECENT_DAYS), series).where("block > 0")
+    validated = with_fold_blocks(series.tail(days, RECENT_DAYS), FACTOR_DAYS).where("block > 0")
     scores = validated.groupBy("series_id", F.col("block").alias("fold")).agg(
         F.count("boosted_pred").alias("n_pairs"), correlation("boosted_pred", or_zero(TARGET)).alias("score")
     )

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from tidewick.columns import BAR_KEY, CANDLE_FIELDS, DAY_KEY, FACTORS, LAGGED_OUTCOMES, OUTCOMES, factors_in
 from tidewick.operators.bars import daily_bars, dated_candles
-from tidewick.operators.long_series import max_series_rows, series_for
+from tidewick.operators.mixed_series import max_series_rows, series_for
 from tidewick.operators.selection import cast_numeric, lower_case_names, require_columns
-from tidewick.operators.series import Series
+from tidewick.operators.series import FACTOR_DAYS, Series
 from tidewick.operators.versions import keep_latest
 from tidewick.sources.factor_csv import typed_records, usable_days
 from tidewick.sources.files import holds_at_most
@@ -122,12 +122,12 @@ def factor_series(spark: SparkSession, data_dir: str, with_scoring: bool = False
     names = ("factor_history", "scoring_rows") if with_scoring else ("factor_history",)
     small = BYTES_PER_DAY * max_series_rows(spark)
     if all(holds_at_most(spark, table_path(data_dir, name), small) for name in names):
-        return Series(("series_id",), ("date_id",))
+        return FACTOR_DAYS
     keys = spark.read.schema("series_id BIGINT, date_id BIGINT")
     rows = keys.parquet(table_path(data_dir, names[0]))
     for name in names[1:]:
         rows = rows.unionByName(keys.parquet(table_path(data_dir, name)), allowMissingColumns=True)
-    return series_for(rows, ("series_id",), "date_id")
+    return series_for(rows, *DAY_KEY)
 
 
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
