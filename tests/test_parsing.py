@@ -8,11 +8,12 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import frame
 from tidewick.sources.factor_csv import infer_column_types, rejected_records, typed_records, usable_days
 from tidewick.sources.imports import import_factor_csv, import_page_files
-from tidewick.sources.pages import audit_pages, page_bars, page_contents, page_rejects
+from tidewick.sources.pages import audit_pages, page_bars, page_contents, page_rejects, read_page_files
 from tidewick.sources.tables import load_bars, load_history
 
 TIME = '"candle_date_time_kst":"2024-01-02T09:00:00"'
@@ -123,3 +124,7 @@ def test_saved_responses_become_candles(spark, tmp_path):
     import_page_files(spark, str(saved), str(tmp_path))
     bars = load_bars(spark, str(tmp_path)).select("market", "date_kst", "close")
     assert bars.collect() == [("AAA", date(2024, 1, 2), 2.0)]
+
+    (saved / "cut.json").write_text('[{"market":')
+    with pytest.raises(SparkRuntimeException, match="cut.json"):
+        read_page_files(spark, str(saved)).collect()

@@ -43,6 +43,11 @@ def impute_medians(df: DataFrame, series: Series, names: Sequence[str], fit_on:
     return _apply_fills(series.with_medians(df, training_values), names)
 
 
+def centre_sql(value: str) -> str:
+    """SQL for the centre of a feature: its mean, which for a constant is exactly that constant."""
+    return f"CASE WHEN min({value}) = max({value}) THEN min({value}) ELSE avg({value}) END"
+
+
 def scale_sql(value: str) -> str:
     """SQL for the scale of a feature: its population standard deviation, or 1 if it is constant."""
     return f"CASE WHEN min({value}) = max({value}) THEN 1 ELSE stddev_pop({value}) END"
@@ -50,7 +55,7 @@ def scale_sql(value: str) -> str:
 
 def fit_scaling(train: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Each series' ``<name>_mean`` and ``<name>_scale`` of each column."""
-    means = (f"avg({quoted(name)}) AS {quoted(name + '_mean')}" for name in names)
+    means = (f"{centre_sql(quoted(name))} AS {quoted(name + '_mean')}" for name in names)
     scales = (f"{scale_sql(quoted(name))} AS {quoted(name + '_scale')}" for name in names)
     return train.groupBy(*by).agg(*map(F.expr, (*means, *scales)))
 

@@ -217,3 +217,7 @@ class LongSeries(Series):
         """Correct the rows with what their segment inherits. The summaries are computed before they are broadcast."""
         joined = rows.join(F.broadcast(pin(carried)), self._segment, "left").withColumns(corrected)
         return joined.drop(*(name for name in carried.columns if name not in self._segment))
+
+
+# All rows as one series without an order, for pooled medians.
+WHOLE_TABLE = LongSeries(by=(), order=())

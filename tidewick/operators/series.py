@@ -71,7 +71,7 @@ class Series:
         return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= rows).drop("_rank")
 
     def joined(self, df: DataFrame, per_series: DataFrame) -> DataFrame:
-        """Add the columns of a table with at most one row per series; null for a series that it lacks."""
+        """Add the columns of a table with at most one row per value of ``by``; null for a series that it lacks."""
         return df.join(per_series, list(self.by), "left")
 
     def annotated(self, df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -19,7 +19,8 @@ responses AS (
     SELECT *, json_extract(doc, '$[*]') AS items,
            json_type(doc) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(doc, '$[*]')) AS usable FROM bodies),
 listed AS (
-    SELECT page_id, market, place, {day_of("(candle ->> '$.candle_date_time_kst')")} AS date_kst, {_NUMBERS}
+    SELECT page_id, market, place, candle ->> '$.market' AS named_market,
+           candle ->> '$.candle_date_time_kst' AS written, {day_of("written")} AS date_kst, {_NUMBERS}
     FROM (SELECT page_id, market, unnest(items) AS candle, generate_subscripts(items, 1) AS place
           FROM responses WHERE usable)),
 page_bars AS (
@@ -34,6 +35,13 @@ SELECT page_id, market,
        min(date_kst) AS earliest_date, max(date_kst) AS latest_date
 FROM responses LEFT JOIN listed USING (page_id, market) GROUP BY page_id, market, status_code, usable"""
 
+REJECTED_CANDLE_PAGES = f"""WITH {PAGE_BARS}
+SELECT page_id, NULL::INT AS place, market, if(status_code = 200, 'malformed', 'http_error') AS reason,
+       NULL::VARCHAR AS candle_date_time_kst
+FROM responses WHERE NOT usable
+UNION ALL
+SELECT page_id, (place - 1)::INT, market, 'undated', written FROM listed WHERE date_kst IS NULL"""
+
 BACKFILL_RESUME_POINTS = f"""WITH {PAGE_BARS},
 held AS (
     SELECT market, min(date_kst) AS earliest_date, count(DISTINCT date_kst) FILTER ({_IN_RANGE}) AS n_held

@@ -29,6 +29,11 @@ def factor_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame
     return infer_column_types(read_table(spark, data_dir, "factor_files"))
 
 
+def rejected_factor_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files and records that ingestion sets aside, with their text, so that the sender can mend them."""
+    return rejected_records(typed_records(read_table(spark, data_dir, "factor_files")))
+
+
 def factor_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read files with differing headers into the typed table ``days``, and list what was unusable in ``rejected``."""
     records = pin(typed_records(read_table(spark, data_dir, "factor_files")))

@@ -9,7 +9,7 @@ _CELLS = r"""deliveries AS (
     SELECT DISTINCT file_id, series_id, regexp_extract_all(coalesce(csv_text, ''), '[^\r\n]+') AS lines
     FROM factor_files),
 records AS (
-    SELECT file_id, line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS texts,
+    SELECT file_id, line_no, line, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS texts,
            len(texts) <> first_value(len(texts)) OVER (PARTITION BY file_id ORDER BY line_no) AS is_ragged
     FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM deliveries)),
 texts AS (
@@ -63,6 +63,17 @@ SELECT file_id, column_no, column_name,
 FROM headers LEFT JOIN cells USING (file_id, column_no, column_name, name)
 GROUP BY file_id, column_no, column_name, name"""
 
+REJECTED_FACTOR_RECORDS = f"""WITH {_CELLS},
+files AS (
+    SELECT *, status IN ('empty', 'no_date_id', 'no_target', 'no_rows') AS is_unusable FROM ({FACTOR_CSV_VALIDATION})),
+dated AS (SELECT file_id, line_no FROM cells WHERE name = 'date_id' AND is_first AND whole IS NOT NULL)
+SELECT file_id, series_id, NULL::INT AS record_no, status AS reason, NULL::VARCHAR AS record
+FROM files WHERE is_unusable
+UNION ALL
+SELECT file_id, series_id, (line_no - 1)::INT, if(is_ragged, 'ragged', 'bad_date_id'), line
+FROM files JOIN records USING (file_id) ANTI JOIN dated USING (file_id, line_no)
+WHERE NOT is_unusable AND line_no > 1"""
+
 DELIVERED_DAYS = f"WITH {_DELIVERED} SELECT * FROM delivered"
 
 MERGED_HISTORY = f"""WITH {_DELIVERED}, {HISTORY},

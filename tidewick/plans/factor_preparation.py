@@ -7,6 +7,7 @@ from tidewick.columns import BENCHMARK, DAY_KEY, TARGET, factors_in
 from tidewick.functions import aggregates as agg
 from tidewick.functions.numeric import scale_target
 from tidewick.operators import imputation
+from tidewick.operators.long_series import WHOLE_TABLE
 from tidewick.operators.selection import (
     MAX_NULL_FRACTION,
     columns_with_prefix,
@@ -104,6 +105,13 @@ def approx_median_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_cells(history, [], factors_in(history.columns), "factor", measures).fillna(0, ["n_values", "n_null"])
 
 
+def exact_median_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each factor's exact median over all series, by ranking its values across many tasks."""
+    history = load_history(spark, data_dir)
+    medians = WHOLE_TABLE.medians(history, {name: name for name in factors_in(history.columns)})
+    return medians.unpivot([], None, "factor", "median")
+
+
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing regime tags with each series' commonest tag."""
     tags = load_history(spark, data_dir).select(*DAY_KEY, "regime")

@@ -39,6 +39,9 @@ IMPUTE_MEDIAN = f"""WITH {HISTORY},
 fills AS (SELECT series_id, {each("median({0}) AS {0}", FACTORS)} FROM history WHERE is_train GROUP BY series_id)
 SELECT series_id, date_id, {_FILLED} FROM history own LEFT JOIN fills USING (series_id)"""
 
+EXACT_MEDIAN_FILLS = f"""WITH {HISTORY}
+SELECT unnest([{each("'{0}'", FACTORS)}]) AS factor, unnest([{each("median({0})", FACTORS)}]) AS median FROM history"""
+
 IMPUTE_MODE = f"""WITH {HISTORY},
 modes AS (
     SELECT series_id, regime AS commonest FROM history WHERE regime IS NOT NULL GROUP BY series_id, regime

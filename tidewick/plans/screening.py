@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewick.columns import TARGET, factors_in
 from tidewick.operators.factor_features import SCREENING_FEATURES, with_factor_features
-from tidewick.operators.screening import TOP_FEATURES, family_strength, target_correlations, top_correlations
+from tidewick.operators.screening import (
+    TOP_FEATURES,
+    family_strength,
+    feature_family,
+    target_correlations,
+    top_correlations,
+)
 from tidewick.operators.selection import require_columns
 from tidewick.sources.commits import publish
 from tidewick.sources.sinks import write_parquet
@@ -36,7 +42,13 @@ def family_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return family_strength(_feature_correlations(spark, data_dir), ["series_id"])
 
 
-def _feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every engineered feature with the excess return across all series, as a shared model would see it."""
+    correlations = _feature_correlations(spark, data_dir, by=())
+    return correlations.select("feature", feature_family().alias("family"), "r", "n_pairs")
+
+
+def _feature_correlations(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ("series_id",)) -> DataFrame:
     history = require_columns(load_history(spark, data_dir), [TARGET])
     table = with_factor_features(history, factor_series(spark, data_dir), SCREENING_FEATURES, keep=[TARGET])
-    return target_correlations(table, ["series_id"], SCREENING_FEATURES.names(history.columns), TARGET, MIN_FEATURE_SD)
+    return target_correlations(table, by, SCREENING_FEATURES.names(history.columns), TARGET, MIN_FEATURE_SD)

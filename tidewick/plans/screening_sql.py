@@ -5,6 +5,10 @@ from tidewick.plans.shared_sql import FACTORS, HISTORY, each, pearson
 
 _TARGET = "market_forward_excess_returns"
 
+_FAMILY = """CASE WHEN contains(feature, 'lag') THEN 'lag' WHEN contains(feature, 'roll_mean') THEN 'roll_mean'
+    WHEN contains(feature, 'roll_std') THEN 'roll_std' WHEN contains(feature, 'ema') THEN 'ema'
+    WHEN contains(feature, 'div') OR contains(feature, 'minus') THEN 'interaction' ELSE 'raw' END"""
+
 _CORRELATIONS = f"""{HISTORY},
 cells AS (
     FROM ({SCREENING_FEATURE_MATRIX})
@@ -26,9 +30,9 @@ SELECT series_id,
 FROM correlations QUALIFY feature_rank <= 30"""
 
 FAMILY_CORRELATION = f"""WITH {_CORRELATIONS}
-SELECT series_id,
-       CASE WHEN contains(feature, 'lag') THEN 'lag' WHEN contains(feature, 'roll_mean') THEN 'roll_mean'
-            WHEN contains(feature, 'roll_std') THEN 'roll_std' WHEN contains(feature, 'ema') THEN 'ema'
-            WHEN contains(feature, 'div') OR contains(feature, 'minus') THEN 'interaction' ELSE 'raw' END AS family,
-       count(*) AS n_features, count(r) AS n_scored, avg(abs(r)) AS mean_abs_r
+SELECT series_id, {_FAMILY} AS family, count(*) AS n_features, count(r) AS n_scored, avg(abs(r)) AS mean_abs_r
 FROM correlations GROUP BY ALL"""
+
+POOLED_FEATURE_SCREENING = f"""WITH {_CORRELATIONS}
+SELECT feature, {_FAMILY} AS family, {pearson("x", _TARGET, 1e-9)} AS r, count(x + {_TARGET}) AS n_pairs
+FROM cells JOIN history USING (series_id, date_id) GROUP BY feature"""

@@ -10,21 +10,22 @@ from tidewick.sources.sinks import write_parquet
 from tidewick.sources.tables import table_path, typed_factor_rows
 
 
-def import_factor_csv(
-    spark: SparkSession, path: str, data_dir: str, table: str = "factor_history", series_id: int = 1
-) -> DataFrame:
-    """Create ``factor_history`` or ``scoring_rows`` from a headed CSV file with a ``date_id`` column.
+def read_factor_csv(spark: SparkSession, path: str, series_id: int = 1) -> DataFrame:
+    """Typed factor rows from headed CSV with a ``date_id`` column.
 
-    A file without a ``series_id`` column is one series. Of two lines for a day, the later one is the later version.
+    Without a ``series_id`` column the rows are one series. Without ``row_id``, a later line is a later version.
     """
     rows = typed_factor_rows(require_columns(lower_case_names(read_csv(spark, path)), ["date_id"]))
-    keys = {
-        "row_id": F.monotonically_increasing_id(),
-        "series_id": F.col("series_id") if "series_id" in rows.columns else F.lit(series_id),
-        "date_id": F.col("date_id"),
-    }
-    ids = (key.cast("bigint").alias(name) for name, key in keys.items())
-    return write_parquet(rows.select(*ids, *rows.drop(*keys).columns), table_path(data_dir, table))
+    defaults = {"row_id": F.monotonically_increasing_id(), "series_id": F.lit(series_id), "date_id": None}
+    keys = [(F.col(name) if name in rows.columns else key).cast("bigint").alias(name) for name, key in defaults.items()]
+    return rows.select(*keys, *rows.drop(*defaults).columns)
+
+
+def import_factor_csv(
+    spark: SparkSession, path: str, data_dir: str, table: str = "factor_history", series_id: int = 1
+) -> DataFrame:
+    """Create ``factor_history`` or ``scoring_rows`` from the rows of ``read_factor_csv``."""
+    return write_parquet(read_factor_csv(spark, path, series_id), table_path(data_dir, table))
 
 
 def import_page_files(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
