@@ -29,6 +29,10 @@ class Selection:
         """The rows of the selected markets."""
         return df.where(F.col("market").isin(*self.markets)) if self.markets else df
 
+    def of_records(self, records: DataFrame) -> DataFrame:
+        """The raw candle records that may be selected. Their times sort as text, so this filter reaches the scan."""
+        return self.of_markets(records).where(F.col(CANDLE_TIME).between(f"{self.start}", f"{self.end}T23:59:59"))
+
     def of_days(self, df: DataFrame) -> DataFrame:
         """The rows of the selected markets and days."""
         return filter_date_range(self.of_markets(df), "date_kst", self.start, self.end)
@@ -53,6 +57,11 @@ def daily_bars(candles: DataFrame, *version: str) -> DataFrame:
     return keep_latest(candles.select(*BAR_KEY, *version, *BAR_VALUES), BAR_KEY, *version)
 
 
+def bars_of_records(records: DataFrame) -> DataFrame:
+    """One bar per market and day from raw candle records: the one that arrived last."""
+    return daily_bars(dated_candles(records), "arrival_id")
+
+
 def normalize(bars: DataFrame, selection: Selection) -> DataFrame:
     """The selected bars, numbered per market by ``date_id`` from 0. Missing days are not filled in."""
     numbered = MARKET_DAYS.numbered(selection.of_days(bars), position="date_id")

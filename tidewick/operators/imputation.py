@@ -6,7 +6,7 @@ grows with the number of series, so it is joined and not broadcast.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewick.columns import quoted
@@ -53,11 +53,11 @@ def scale_sql(value: str) -> str:
     return f"CASE WHEN min({value}) = max({value}) THEN 1 ELSE stddev_pop({value}) END"
 
 
-def fit_scaling(train: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Each series' ``<name>_mean`` and ``<name>_scale`` of each column."""
+def fit_scaling(train: DataFrame, by: Sequence[str], names: Sequence[str], *others: Column) -> DataFrame:
+    """Each series' ``<name>_mean`` and ``<name>_scale`` of each column, after any ``others`` aggregates."""
     means = (f"{centre_sql(quoted(name))} AS {quoted(name + '_mean')}" for name in names)
     scales = (f"{scale_sql(quoted(name))} AS {quoted(name + '_scale')}" for name in names)
-    return train.groupBy(*by).agg(*map(F.expr, (*means, *scales)))
+    return train.groupBy(*by).agg(*others, *map(F.expr, (*means, *scales)))
 
 
 def standardize(df: DataFrame, scaling: DataFrame, series: Series, names: Sequence[str]) -> DataFrame:
@@ -66,7 +66,8 @@ def standardize(df: DataFrame, scaling: DataFrame, series: Series, names: Sequen
         name: F.expr(f"try_divide({quoted(name)} - {quoted(name + '_mean')}, {quoted(name + '_scale')})")
         for name in names
     }
-    return series.joined(df, scaling).withColumns(scaled).selectExpr(*map(quoted, df.columns))
+    used = (f"{name}_{statistic}" for name in names for statistic in ("mean", "scale"))
+    return series.joined(df, scaling).withColumns(scaled).drop(*used)
 
 
 def _apply_fills(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -114,7 +114,8 @@ def exact_median_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing regime tags with each series' commonest tag."""
-    tags = load_history(spark, data_dir).select(*DAY_KEY, "regime")
+    # The join implies this filter for one side only. Stating it lets both sides share their scan and shuffle.
+    tags = load_history(spark, data_dir).select(*DAY_KEY, "regime").where("series_id IS NOT NULL")
     modes = imputation.fit_mode(tags, BY_SERIES, "regime")
     filled = imputation.impute(tags, modes, factor_series(spark, data_dir), ["regime"])
     return filled.selectExpr(*DAY_KEY, "regime", "n_filled > 0 AS was_filled")
@@ -124,11 +125,12 @@ def standardize_factors(spark: SparkSession, data_dir: str, output_dir: str | No
     """Centre and scale each series' factors by its training period. The means and scales are kept in ``scaling``."""
     series, history = factor_series(spark, data_dir), load_history(spark, data_dir)
     factors = factors_in(history.columns)
-    split = split_by_share(history.selectExpr(*DAY_KEY, *factors), series)
-    fitted = imputation.fit_scaling(split.where("is_train"), BY_SERIES, factors)
+    days = history.selectExpr(*DAY_KEY, *factors)
+    train = split_by_share(days, series).where("is_train")
+    fitted = imputation.fit_scaling(train, BY_SERIES, factors, F.max("date_id").alias("last_train_day"))
     with publish(spark, output_dir, "factor-scaling") as folder:
-        scaling = write_parquet(fitted, f"{folder}/scaling")
-    return imputation.standardize(split.selectExpr(*DAY_KEY, "is_train", *factors), scaling, series, factors)
+        scaled = imputation.standardize(days, write_parquet(fitted, f"{folder}/scaling"), series, factors)
+    return scaled.selectExpr(*DAY_KEY, "coalesce(date_id <= last_train_day, false) AS is_train", *factors)
 
 
 def recent_training_window(spark: SparkSession, data_dir: str, days: int = RECENT_DAYS) -> DataFrame:

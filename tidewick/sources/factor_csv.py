@@ -30,7 +30,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def split_files(files: DataFrame) -> DataFrame:
     """One row per file: its ``header`` cells, their lower-case ``names``, its ``records`` and any ``defect``."""
     lines = F.regexp_extract_all(F.coalesce("csv_text", F.lit("")), F.lit(RECORD_PATTERN), 0)
-    once = keep_latest(files.select("file_id", "series_id", "csv_text"), ["file_id"], "file_id")
+    once = files.select("file_id", "series_id", "csv_text").dropDuplicates(["file_id"])
     headed = once.select("file_id", "series_id", lines.alias("lines")).select(
         "file_id",
         "series_id",

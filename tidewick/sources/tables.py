@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewick.columns import BAR_KEY, CANDLE_FIELDS, DAY_KEY, FACTORS, LAGGED_OUTCOMES, OUTCOMES, factors_in
-from tidewick.operators.bars import daily_bars, dated_candles
+from tidewick.operators.bars import bars_of_records
 from tidewick.operators.mixed_series import max_series_rows, series_for
 from tidewick.operators.selection import cast_numeric, lower_case_names, require_columns
 from tidewick.operators.series import FACTOR_DAYS, Series
@@ -132,7 +132,7 @@ def factor_series(spark: SparkSession, data_dir: str, with_scoring: bool = False
 
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per market and day, from the candle records."""
-    return daily_bars(dated_candles(read_table(spark, data_dir, "candles")), "arrival_id")
+    return bars_of_records(read_table(spark, data_dir, "candles"))
 
 
 def load_candle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewick.columns import BAR_KEY, BAR_VALUES
-from tidewick.operators.bars import daily_bars, dated_candles
+from tidewick.operators.bars import bars_of_records
 from tidewick.operators.candle_features import CANDLE_FEATURES, with_candle_features
 from tidewick.operators.series import MARKET_DAYS
 from tidewick.sources.pages import PAGE_VERSION, page_bars, page_contents, page_rejects
@@ -42,7 +42,7 @@ def stream_candle_features(
     latest = StoredTable(spark, f"{state_dir}/latest", ["market"])
 
     def refresh(records: DataFrame) -> None:
-        arrived = bars.merge(daily_bars(dated_candles(records), "arrival_id"))
+        arrived = bars.merge(bars_of_records(records))
         touched = MARKET_DAYS.annotated(bars.read(touched_by=arrived), {"n_bars": F.count("*")})
         newest = with_candle_features(touched, only="next_date IS NULL")
         latest.merge(newest.selectExpr(*BAR_KEY, "arrival_id", "n_bars", *CANDLE_FEATURES))
