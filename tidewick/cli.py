@@ -50,7 +50,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tidewick").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(), args).show(truncate=False)
+    try:
+        args.action(SparkSession.getActiveSession() or build_session(), args).show(truncate=False)
+    except ValueError as refusal:
+        raise SystemExit(f"tidewick: {refusal}") from refusal
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -59,7 +62,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.interval:
         options["pace"] = Pace(interval=args.interval)
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
+        raise ValueError(f"{args.name} takes no {', '.join(sorted(unknown))}")
     result = job(spark, args.data_dir, **options)
     return write_parquet(result, args.save) if args.save else result
 

@@ -66,14 +66,14 @@ def typed_records(files: DataFrame) -> DataFrame:
     )
     typed = {name: _decimal(name) for name in wanted} | {"date_id": _integer("date_id"), "regime": "nullif(regime, '')"}
     values = texts.withColumns({name: F.expr(sql) for name, sql in typed.items()})
-    judged = values.withColumn("problem", F.expr("coalesce(defect, if(date_id IS NULL, 'bad_date_id', NULL))"))
-    return judged.withColumn("record", F.expr("if(problem IS NULL, NULL, record)")).drop("defect")
+    checked = values.withColumn("problem", F.expr("coalesce(defect, if(date_id IS NULL, 'bad_date_id', NULL))"))
+    return checked.withColumn("record", F.expr("if(problem IS NULL, NULL, record)")).drop("defect")
 
 
 def usable_days(records: DataFrame) -> DataFrame:
     """One row per file and day from ``typed_records``; the file's last usable record of the day wins."""
-    # Unusable records are grouped under a null day and dropped afterwards. Spark would push a filter placed first
-    # below the parsing, and parse every record once for the filter and once more for its values.
+    # Unusable records lose their number, so they never win. Spark would push a filter placed here below the parsing,
+    # and then parse every record once for the filter and once more for its values.
     usable_no = F.when(F.col("problem").isNull(), F.col("record_no"))
     days = keep_latest(records.withColumn("record_no", usable_no), ("file_id", "date_id"), "record_no")
     return days.where("record_no IS NOT NULL").select("file_id", "date_id", "series_id", *TRAINING_COLUMNS)
