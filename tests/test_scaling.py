@@ -96,7 +96,8 @@ def test_a_much_requested_day_is_split_by_adaptive_execution(spark, configure, p
     for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         configure(f"spark.sql.adaptive.{name}", "1k")
     same = ("'AAA'", "DATE '2025-01-01'", "DATE '2025-12-01'", "'cls'", "30", "365")
-    asked = spark.range(0, 20_000, 1, 8).selectExpr("id", *same).toDF(*arrow_table("backtest_requests", []).column_names)
+    columns = arrow_table("backtest_requests", []).column_names
+    asked = spark.range(0, 20_000, 1, 8).selectExpr("id", *same).toDF(*columns)
     checked = check_requests(asked, load_bars(spark, awkward_dir))
     assert {row.status for row in checked.collect()} == {"ok"}
     assert "SortMergeJoin(skew=true)" in plan_of(checked)

@@ -76,20 +76,23 @@ def read_factor_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return require_columns(lower_case_names(spark.read.parquet(table_path(data_dir, name))), ("row_id", *DAY_KEY))
 
 
-def typed_factor_rows(rows: DataFrame, strict: bool = False) -> DataFrame:
-    """The rows with every factor and outcome as a finite double. ``strict`` refuses text that is no number."""
+def typed_factor_rows(rows: DataFrame) -> DataFrame:
+    """The rows with every factor and outcome as a finite double."""
     outcomes = [name for name in (*OUTCOMES, *LAGGED_OUTCOMES) if name in rows.columns]
-    return cast_numeric(rows, factors_in(rows.columns) + outcomes, strict)
+    return cast_numeric(rows, factors_in(rows.columns) + outcomes)
 
 
-def factor_days(rows: DataFrame, strict: bool = False) -> DataFrame:
+def factor_days(rows: DataFrame) -> DataFrame:
     """The latest version of each series' day, typed."""
-    return keep_latest(typed_factor_rows(rows, strict), DAY_KEY, "row_id")
+    return keep_latest(typed_factor_rows(rows), DAY_KEY, "row_id")
 
 
-def load_history(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The days of the training history."""
-    return factor_days(read_factor_rows(spark, data_dir, "factor_history"), strict)
+def load_history(spark: SparkSession, data_dir: str, strict: Sequence[str] = ()) -> DataFrame:
+    """The days of the training history. Text that is no number is missing, or an error in a ``strict`` column."""
+    rows = read_factor_rows(spark, data_dir, "factor_history")
+    if checked := [name for name in strict if name in rows.columns]:
+        rows = cast_numeric(rows, checked, strict=True)
+    return factor_days(rows)
 
 
 def load_scoring_days(spark: SparkSession, data_dir: str) -> DataFrame:
