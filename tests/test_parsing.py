@@ -105,8 +105,8 @@ def test_a_column_is_typed_by_all_of_its_cells(spark):
 
 
 def test_a_plain_csv_file_becomes_a_history(spark, tmp_path):
-    (tmp_path / "train.csv").write_text(f"date_id,M1,M17,{LABEL}\n0,1.5,n/a,0.01\n1,,2,0.02\n0,2.5,3,0.03\n")
-    import_factor_csv(spark, str(tmp_path / "train.csv"), str(tmp_path), series_id=4)
+    (tmp_path / "history.csv").write_text(f"date_id,M1,M17,{LABEL}\n0,1.5,n/a,0.01\n1,,2,0.02\n0,2.5,3,0.03\n")
+    import_factor_csv(spark, str(tmp_path / "history.csv"), str(tmp_path), series_id=4)
     days = load_history(spark, str(tmp_path)).select("series_id", "date_id", "m1", "m17", LABEL)
     assert sorted(days.collect()) == [(4, 0, 2.5, 3.0, 0.03), (4, 1, None, 2.0, 0.02)]
 

@@ -57,6 +57,7 @@ def largest_task_share(df: DataFrame) -> float:
         (factor_matrices.factor_features, 2, 1),
         (factor_files.factor_csv_validation, 1, 0),
         (forecast_allocations.blend_settings_sweep, 3, 0),
+        (forecast_allocations.strategy_comparison, 3, 0),
         (holdout.holdout_metrics, 3, 0),
         (requests.backtest_request_validation, 6, 0),
     ],

@@ -110,23 +110,25 @@ def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda rows, window: rows.withColumn("last_excess", lag(TARGET, 1, window)),
         before=1,
     )
-    strategies = drop_unlabelled(days, BENCHMARK).select(
-        "series_id",
-        BENCHMARK,
-        F.lit(NEUTRAL).alias("buy_and_hold"),
-        alloc_linear("last_excess").alias("momentum"),
-        alloc_scaled("boosted_pred").alias("scaled"),
-        blend_allocations()["allocation"].alias("ensemble"),
+    strategies = {
+        "buy_and_hold": F.lit(NEUTRAL),
+        "momentum": alloc_linear("last_excess"),
+        "scaled": alloc_scaled("boosted_pred"),
+        "ensemble": blend_allocations()["allocation"],
+    }
+    earnings = (
+        F.struct(F.lit(name).alias("strategy"), strategy_return(allocation, BENCHMARK).alias("earned"))
+        for name, allocation in strategies.items()
     )
-    earned = strategy_return("allocation", BENCHMARK)
     results = (
-        strategies.unpivot(["series_id", BENCHMARK], None, "strategy", "allocation")
+        drop_unlabelled(days, BENCHMARK)
+        .select("series_id", F.inline(F.array(*earnings)))
         .groupBy("series_id", "strategy")
         .agg(
             F.count("*").alias("n_days"),
-            agg.realized_vol(earned, agg.TRADING_DAYS).alias("volatility"),
-            agg.sharpe(earned, agg.TRADING_DAYS).alias("sharpe"),
-            agg.total_return(earned).alias("total_return"),
+            agg.realized_vol("earned", agg.TRADING_DAYS).alias("volatility"),
+            agg.sharpe("earned", agg.TRADING_DAYS).alias("sharpe"),
+            agg.total_return("earned").alias("total_return"),
         )
     )
     best_first = Window.partitionBy("series_id").orderBy(F.round("sharpe", TIE_DECIMALS).desc(), "strategy")
