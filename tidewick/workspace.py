@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -76,11 +76,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of partitions.
 
-    Adaptive execution sizes partitions by bytes, which starves steps whose cost is per group: fitting a model or
-    opening a file for each.
+    Adaptive execution sizes partitions by bytes, which starves steps whose cost is per group: fitting a model,
+    opening a file or fetching many rows for each.
     """
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
