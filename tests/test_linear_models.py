@@ -51,6 +51,17 @@ def test_coefficients_of_every_series_even_short_or_collinear_ones(spark, data_d
         assert_close(terms["coefficient"], least_squares(days)[0])
 
 
+def test_a_factor_near_the_largest_double_fits_like_any_other(spark, tmp_path):
+    days = [
+        {"row_id": 10 * series + day, "series_id": series, "date_id": day, "m1": size * (day % 3), TARGET: day**0.5}
+        for series, size in enumerate([1.0, 8e307])
+        for day in range(9)
+    ]
+    fitted = simple_strategies.linear_coefficients(spark, land(tmp_path, "factor_history", days))
+    ordinary, huge = frame(fitted.where("term = 'm1'"), "series_id")["coefficient"]
+    assert huge == pytest.approx(ordinary) != 0
+
+
 def test_walk_forward_scores(spark, data_dir):
     days = current_days(data_dir, "factor_history")
     by_series = days.groupby("series_id")["date_id"]

@@ -5,7 +5,7 @@ decomposition, which has the same least-squares solution. Stacking factors and f
 Grigori, Hoemmen and Langou, "Communication-optimal Parallel and Sequential QR and LU Factorizations", 2012). Unlike
 summed cross products, this does not square the condition number.
 
-In a table, the column ``matrix`` holds one or more such rows, flattened.
+In a table, the column ``matrix`` holds one or more such rows, flattened and multiplied by ``ROW_SCALE``.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,6 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+# A power of two costs no precision, and this one keeps the norm of a column of finite values finite.
+ROW_SCALE = 2.0**-32
+
 # Directions with a singular value under this share of the largest count as absent.
 SINGULAR_CUTOFF = 1e-6
 
@@ -74,7 +77,8 @@ def solve(factor: np.ndarray) -> Solution:
     if varies.any():
         scaled = centred[:, :-1][:, varies] / spreads[varies]
         coefficients[varies] = np.linalg.lstsq(scaled, centred[:, -1], rcond=SINGULAR_CUTOFF)[0]
-    return Solution(int(root_n**2 + 0.5), means[:-1], np.where(varies, spreads, 1.0), coefficients, float(means[-1]))
+    rows = int((root_n / ROW_SCALE) ** 2 + 0.5)
+    return Solution(rows, means[:-1], np.where(varies, spreads, 1.0), coefficients, float(means[-1]))
 
 
 def evaluate(solution: Solution, factor: np.ndarray) -> tuple[float | None, float]:

@@ -106,8 +106,9 @@ def walk_forward_linear(days: DataFrame, series: Series, folds: int = FOLDS) ->
 
 
 def _matrix_row(features: Sequence[str]) -> Column:
-    values = (f"coalesce(double({quoted(name)}), 0D)" for name in (*features, TARGET))
-    return F.expr(f"array(1D, {', '.join(values)}) AS matrix")
+    scale = double_sql(least_squares.ROW_SCALE)
+    values = (f"{scale} * coalesce({quoted(name)}, 0D)" for name in (*features, TARGET))
+    return F.expr(f"array({scale}, {', '.join(values)}) AS matrix")
 
 
 def _pooled_factors(days: DataFrame, features: Sequence[str], part: Column) -> dict[int, np.ndarray]:
