@@ -15,6 +15,12 @@ CALENDAR_DAYS = 365
 FLAT_SD = 1e-6
 
 
+def null_fraction(values: Column | str, among: Column | None = None) -> Column:
+    """The share of nulls in all rows, or in those that meet the condition ``among``."""
+    is_null = F.isnull(values).cast("double")
+    return F.avg(is_null if among is None else F.when(among, is_null))
+
+
 def is_constant(values: Column | str) -> Column:
     """Whether all non-null values are equal.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewick.functions.numeric import Operand, as_column, bounded, or_zero
 
 MIN_ALLOCATION, NEUTRAL, MAX_ALLOCATION = 0.0, 1.0, 2.0
+NEUTRAL_PROBABILITY = 0.5
 
 # An expected daily return smaller than this is treated as noise.
 RETURN_DEAD_ZONE = 0.0005
@@ -76,7 +77,7 @@ def alloc_from_probability(
     p_up: Operand, dead_zone: Operand = DEFAULT_BLEND.dead_zone, gain: Operand = DEFAULT_BLEND.gain
 ) -> Column:
     """The same S-curve, applied to a probability's distance from one half."""
-    return alloc_from_return(as_column(p_up) - 0.5, dead_zone, gain)
+    return alloc_from_return(as_column(p_up) - NEUTRAL_PROBABILITY, dead_zone, gain)
 
 
 def alloc_from_candle_probability(p_up: Operand) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewick.columns import BAR_KEY, BAR_VALUES, CANDLE_FIELDS, CANDLE_TIME
 from tidewick.functions.dates import candle_date
-from tidewick.operators.selection import cast_numeric, check_date_range, describe_columns, filter_date_range
+from tidewick.operators.selection import cast_numeric, check_date_range, filter_date_range, measure_cells
 from tidewick.operators.series import MARKET_DAYS
 from tidewick.operators.versions import keep_latest
 
@@ -70,6 +70,10 @@ def normalize(bars: DataFrame, selection: Selection) -> DataFrame:
 
 def profile(bars: DataFrame) -> DataFrame:
     """Per market and price or volume column: the dates held, and the counts of rows and nulls."""
-    extent = {"first_date": "min(date_kst)", "last_date": "max(date_kst)", "n_rows": "count(*)"}
-    measures = {name: {**extent, "n_null": f"count_if({name} IS NULL)"} for name in BAR_VALUES}
-    return describe_columns(bars, ["market"], "column_name", measures)
+    measures = [
+        F.min("date_kst").alias("first_date"),
+        F.max("date_kst").alias("last_date"),
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("cell")).alias("n_null"),
+    ]
+    return measure_cells(bars, ["market"], BAR_VALUES, "column_name", measures)

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewick.columns import quoted
+from tidewick.functions.numeric import double_sql
 from tidewick.operators.series import Series
 
 
 def fill_constant(df: DataFrame, names: Sequence[str], value: float = 0.0) -> DataFrame:
     """Replace nulls by ``value``."""
-    return df.withColumns({name: F.expr(f"coalesce({quoted(name)}, double({value!r}))") for name in names})
+    return df.withColumns({name: F.expr(f"coalesce({quoted(name)}, {double_sql(value)})") for name in names})
 
 
 def fit_means(train: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Choosing, checking and typing columns, and simple row filters."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
 
 from tidewick.columns import NON_FEATURES, quoted
+from tidewick.functions.aggregates import null_fraction
 from tidewick.functions.numeric import finite_sql
 
 # Factor families that the walk-forward model uses: all but the flags.
@@ -51,18 +52,13 @@ def columns_with_prefix(names: Iterable[str], prefixes: tuple[str, ...] = CONTIN
     return [name for name in names if name.startswith(prefixes)]
 
 
-def null_fraction_sql(name: str, where: str = "true") -> str:
-    """SQL for the share of nulls in a column, among the rows that satisfy ``where``."""
-    return f"avg(CASE WHEN {where} THEN double({quoted(name)} IS NULL) END)"
-
-
 def dense_columns(
     df: DataFrame, names: Sequence[str], limit: float = MAX_NULL_FRACTION, keep_equal: bool = True
 ) -> list[str]:
     """The columns whose share of nulls is below ``limit``, or equal to it when ``keep_equal``. Runs one aggregate."""
     if not names:
         return []
-    shares = df.selectExpr(*(f"coalesce({null_fraction_sql(name)}, 1)" for name in names)).first()
+    shares = df.select(*(F.coalesce(null_fraction(name), F.lit(1.0)) for name in names)).first()
     return [name for name, share in zip(names, shares) if share < limit or (keep_equal and share == limit)]
 
 
@@ -104,20 +100,6 @@ def drop_unlabelled(df: DataFrame, *labels: str) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in labels))
 
 
-def describe_columns(
-    df: DataFrame, by: Sequence[str], label: str, measures: Mapping[str, Mapping[str, str]]
-) -> DataFrame:
-    """One row per group and described column; ``measures[column][name]`` is the SQL aggregate for ``name``.
-
-    The table is aggregated wide and only the result is unpivoted, so the input is neither widened nor repeated.
-    """
-    described = (
-        F.struct(F.lit(column).alias(label), *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-        for column, aggregates in measures.items()
-    )
-    return df.groupBy(*by).agg(F.array(*described).alias("_described")).select(*by, F.inline("_described"))
-
-
 def measure_cells(
     df: DataFrame, by: Sequence[str], names: Sequence[str], label: str, measures: Sequence[Column]
 ) -> DataFrame:

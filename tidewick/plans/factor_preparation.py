@@ -8,13 +8,7 @@ from tidewick.functions import aggregates as agg
 from tidewick.functions.numeric import scale_target
 from tidewick.operators import imputation
 from tidewick.operators.long_series import WHOLE_TABLE
-from tidewick.operators.selection import (
-    MAX_NULL_FRACTION,
-    columns_with_prefix,
-    describe_columns,
-    measure_cells,
-    null_fraction_sql,
-)
+from tidewick.operators.selection import MAX_NULL_FRACTION, columns_with_prefix, measure_cells
 from tidewick.operators.series import FACTOR_DAYS
 from tidewick.operators.splits import RECENT_DAYS, TEST_DAYS, split_by_share
 from tidewick.sources.commits import publish
@@ -30,13 +24,13 @@ MEDIAN_ACCURACY = 2_500
 def factor_column_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how empty each factor is in each series, and say whether the deep and boosted models would keep it."""
     days = factor_series(spark, data_dir).numbered(load_history(spark, data_dir))
-    factors, recent = factors_in(days.columns), f"length - position <= {RECENT_DAYS}"
-    measures = {
-        name: {"null_fraction": null_fraction_sql(name), "recent_null_fraction": null_fraction_sql(name, recent)}
-        for name in factors
-    }
+    factors, recent = factors_in(days.columns), F.col("length") - F.col("position") <= RECENT_DAYS
+    measures = [
+        agg.null_fraction("cell").alias("null_fraction"),
+        agg.null_fraction("cell", among=recent).alias("recent_null_fraction"),
+    ]
     continuous = F.col("factor").isin(columns_with_prefix(factors))
-    return describe_columns(days, BY_SERIES, "factor", measures).withColumns(
+    return measure_cells(days, BY_SERIES, factors, "factor", measures).withColumns(
         {
             "keep_deep": F.col("null_fraction") <= MAX_NULL_FRACTION,
             "keep_boosted": continuous & (F.col("recent_null_fraction") < MAX_NULL_FRACTION),

@@ -10,6 +10,7 @@ from tidewick.functions import aggregates as agg
 from tidewick.functions.allocation import (
     DEFAULT_BLEND,
     NEUTRAL,
+    NEUTRAL_PROBABILITY,
     Blend,
     alloc_linear,
     alloc_scaled,
@@ -52,7 +53,7 @@ def allocation_summary(spark: SparkSession, data_dir: str, blend: Blend = DEFAUL
     days = load_factor_forecasts(spark, data_dir).withColumns(blend_allocations(blend))
     return days.groupBy("series_id").agg(
         F.count("*").alias("n_days"),
-        *agg.summary_stats(F.coalesce("p_up", F.lit(0.5)), "p"),
+        *agg.summary_stats(F.coalesce("p_up", F.lit(NEUTRAL_PROBABILITY)), "p"),
         *agg.summary_stats("allocation", "allocation"),
     )
 
