@@ -40,6 +40,12 @@ def holds_at_most(spark: SparkSession, path: str, size: int) -> bool:
     return size >= 0
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a working folder that this application has just made removed when the application ends."""
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears complete or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)

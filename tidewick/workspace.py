@@ -11,9 +11,15 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewick.sources.files import remove_at_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_ROWS_SETTING = "spark.tidewick.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -62,6 +68,32 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Like ``pin``, but as a Parquet table that lasts as long as the application.
+
+    Each reader pays only for the columns it needs, and the planner learns the true size. A checkpoint keeps the
+    estimate of its plan instead, which in a loop of joins grows until planning takes longer than the work.
+    """
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    remove_at_exit(df.sparkSession, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def fits_broadcast(df: DataFrame, weight: Column | None = None) -> bool:
+    """Count a pinned table of narrow rows, and say whether it is within the session's bound for a broadcast.
+
+    A row counts ``weight`` times, which bounds tables whose rows hold arrays.
+    """
+    limit = int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    return (df.count() if weight is None else df.select(F.sum(weight)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(df: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Mark a pinned table for a broadcast join or, if it does not fit, for a sort-merge join."""
+    return df.hint("broadcast" if fits_broadcast(df, weight) else "merge")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Its lineage is kept, so lost partitions are computed again."""
