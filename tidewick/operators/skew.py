@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewick.workspace import fits_broadcast, shuffle_partitions
+from tidewick.workspace import Measured, shuffle_partitions
 
 
 def hash_salt(rows: DataFrame, *columns: str) -> Column:
@@ -24,8 +24,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: C
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join with a pinned ``lookup`` of one narrow row per key: by broadcast if it fits, else salted by ``spread_by``."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, [key], hash_salt(rows, spread_by), how)
+def join_lookup(rows: DataFrame, lookup: Measured, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join with a table of one row per ``key``: by broadcast if it fits, and else salted by ``spread_by``."""
+    if lookup.fits_broadcast:
+        return rows.join(lookup.for_join, key, how)
+    return salted_join(rows, lookup.rows, [key], hash_salt(rows, spread_by), how)

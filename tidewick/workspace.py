@@ -7,10 +7,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewick.sources.files import remove_at_exit
@@ -80,18 +80,28 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def fits_broadcast(df: DataFrame, weight: Column | None = None) -> bool:
-    """Count a pinned table of narrow rows, and say whether it is within the session's bound for a broadcast.
+class Measured(NamedTuple):
+    """A table of narrow ``rows`` that is known to have at most ``size`` of them."""
 
-    A row counts ``weight`` times, which bounds tables whose rows hold arrays.
-    """
-    limit = int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    return (df.count() if weight is None else df.select(F.sum(weight)).first()[0] or 0) <= limit
+    rows: DataFrame
+    size: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
+        return self.size <= int(limit)
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for a broadcast join if they fit the session's bound, and else for a sort-merge join."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
 
 
-def broadcast_if_small(df: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Mark a pinned table for a broadcast join or, if it does not fit, for a sort-merge join."""
-    return df.hint("broadcast" if fits_broadcast(df, weight) else "merge")
+def measure(df: DataFrame, weight: Column | None = None) -> Measured:
+    """Pin ``df`` and count it in the same pass. A row counts ``weight`` times, which bounds rows that hold arrays."""
+    observed = Observation()
+    rows = pin(df.observe(observed, F.sum(F.lit(1) if weight is None else weight).alias("size")))
+    return Measured(rows, observed.get.get("size") or 0)
 
 
 @contextmanager
