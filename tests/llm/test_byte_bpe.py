@@ -17,7 +17,8 @@ def random_texts(vocabulary: Vocabulary) -> list[str]:
     chance = random.Random(0)
     tokens = [piece.decode(errors="ignore") for piece in vocabulary.pieces]
     alphabets = [tokens, " \n\t's0a.é  \x1f", "aab", "=-", "abcdefghijklmnopqrstuvwxyz", "的一是不了"]
-    return ["".join(chance.choices(signs, k=length)) for signs in alphabets for length in [*range(1, 60), 128, 129, 400]]
+    lengths = [*range(1, 60), 128, 129, 400]
+    return ["".join(chance.choices(signs, k=length)) for signs in alphabets for length in lengths]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])

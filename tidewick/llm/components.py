@@ -2,35 +2,38 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewick.operators.skew import join_lookup
-from tidewick.workspace import pin, stage
+from tidewick.workspace import Measured, stage
 
 
-def merge_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give one ``component`` to all rows of ``nodes`` whose components are connected by ``links``.
+def merge_components(components: Measured, links: DataFrame) -> Measured:
+    """Give one ``component`` to all nodes whose components are connected by ``links``.
 
-    ``nodes`` has a unique ``node``, and ``links`` names two of them as ``a`` and ``b``. In each step every component
-    takes the name of its neighbour with the smallest hash, itself included, which leaves a constant share of them
-    whatever the shape of the graph. No step gathers a component or a node's links in one task.
+    ``components`` has one row per ``node``, and ``links`` names two nodes as ``a`` and ``b``. In each step every
+    component takes the name of its neighbour with the smallest hash, itself included, which leaves a constant share
+    of them whatever the shape of the graph. No step gathers a component or a node's links in one task.
     """
-    names = nodes.select("node", "component")
+    # The nodes travel with the links, as loops on their components, so that a step is one pass over one table.
+    loops = components.rows.selectExpr("component AS a", "component AS b", "node AS row", "false AS is_link")
+    table = _renamed(links.selectExpr("a", "b", "xxhash64(a, b) AS row", "true AS is_link"), components)
+    table = table.unionByName(loops)
     for step in itertools.count():
-        links = stage(_between(links, names), "links")
-        if links.isEmpty():
-            return nodes
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("link"))
-        neighbours = ends.select("node", F.explode("link").alias("neighbour"))
-        chosen = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(step))).alias("merged")
-        names = pin(neighbours.groupBy("node").agg(chosen))
-        renamed = join_lookup(nodes, names.toDF("component", "merged"), "component", "node", "left")
-        nodes = stage(renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged"), "components")
-
-
-def _between(links: DataFrame, names: DataFrame) -> DataFrame:
-    """The distinct links that remain between different ends once ``names`` maps each end to a new one."""
-    named = join_lookup(join_lookup(links, names.toDF("a", "new_a"), "a", "b"), names.toDF("b", "new_b"), "b", "a")
-    ordered = named.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+        remaining = Observation()
+        table = stage(table.observe(remaining, F.count_if("is_link").alias("links")), "components")
+        if not remaining.get["links"]:
+            return components._replace(rows=table.selectExpr("row AS node", "a AS component"))
+        smaller = F.when(F.xxhash64("a", F.lit(step)) < F.xxhash64("b", F.lit(step)), F.col("a")).otherwise(F.col("b"))
+        offers = table.where("is_link").select(F.explode(F.array("a", "b")).alias("end"), smaller.alias("offer"))
+        names = offers.groupBy("end").agg(F.min_by("offer", F.xxhash64("offer", F.lit(step))))
+        table = _renamed(table, Measured(names, min(components.size, 2 * remaining.get["links"])))
+
+
+def _renamed(table: DataFrame, names: Measured) -> DataFrame:
+    """Give both ends their new names, where ``names`` has any, and drop the links whose ends have become one."""
+    for end in "a", "b":
+        named = join_lookup(table, names._replace(rows=names.rows.toDF(end, "new")), end, "row", "left")
+        table = named.withColumn(end, F.coalesce("new", end)).drop("new")
+    return table.where("a != b OR NOT is_link")

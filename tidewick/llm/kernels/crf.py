@@ -121,7 +121,7 @@ def train(passages: pa.Array, passage_labels: np.ndarray, lexicons: Sequence[pa.
 
 
 def label_texts(texts: pa.Array, weights: np.ndarray, lexicons: Sequence[pa.Array]) -> pa.Array:
-    """Per text: ``shares``, the mean chance of each label over its words with letters, and its ``spans`` of one label."""
+    """Per text: ``shares``, the mean chance of each label over the words with letters, and ``spans``."""
     results = []
     for part in chunks(texts, CHUNK_BUDGET // len(lexicons)):
         words = cut(texts[part], after_white_space)

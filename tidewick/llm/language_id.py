@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewick.llm.expressions import let, with_fields
 from tidewick.llm.kernels.crf import NOT_IN_WORDS, label_texts, new_weights, train
 from tidewick.operators.skew import hash_salt
-from tidewick.workspace import broadcast_if_small, pin, spread
+from tidewick.workspace import measure, pin, spread
 
 UNDETERMINED = "und"
 
@@ -87,7 +87,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return label_texts(texts, *shared.value)
 
     def named(span: Column) -> Column:
-        return F.struct(names[span["label"]].alias("lang"), span["start"].alias("start"), span["length"].alias("length"))
+        return span.withField("lang", names[span["label"]]).dropFields("label")
 
     def verdict(labelled: Column) -> Column:
         score = F.coalesce(F.array_max(labelled["shares"]), F.lit(0.0))
@@ -121,7 +121,7 @@ def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
     drawn = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     usable = drawn.where((F.col("lang") != UNDETERMINED) & _has_letter())
     chosen = _first_per_language(usable.select("lang", "draw").distinct(), max_documents, F.col("draw"))
-    return usable.join(broadcast_if_small(pin(chosen)), ["lang", "draw"], "left_semi").distinct()
+    return usable.join(measure(chosen).for_join, ["lang", "draw"], "left_semi").distinct()
 
 
 def _common_words(sample: DataFrame, count: int) -> dict[str, list[str]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewick.llm.expressions import WHITE_SPACE, document_key, let, or_empty, unused_name, with_fields
 from tidewick.llm.kernels.line_runs import repeated_occurrences
-from tidewick.workspace import broadcast_if_small, pin, shuffle_partitions
+from tidewick.workspace import measure, pin, shuffle_partitions
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -53,7 +53,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     line stays, with an empty text.
     """
     key, runs = unused_name(docs, "document"), unused_name(docs, "keep_runs")
-    bitmaps = broadcast_if_small(pin(bitmaps.select("document", "keep_runs").toDF(key, runs)), 1 + F.size(runs))
+    bitmaps = measure(bitmaps.select("document", "keep_runs").toDF(key, runs), 1 + F.size(runs)).for_join
 
     def cut(lines: Column) -> Column:
         kept = F.flatten(F.transform(runs, lambda run: F.slice(lines, run["start"] + 1, run["length"])))
@@ -73,7 +73,8 @@ def _lines() -> Column:
 
 def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     """The 128-bit hash, document and position of every line that is long enough to count."""
-    split = docs.select(document_key().alias("key"), F.monotonically_increasing_id().alias("row"), _lines().alias("all"))
+    row = F.monotonically_increasing_id().alias("row")
+    split = docs.select(document_key().alias("key"), row, _lines().alias("all"))
     counted = split.select("key.*", "row", F.size("all").alias("n_lines"), "all")
     lines = counted.select("doc_id", "text_hash", "row", "n_lines", F.posexplode("all").alias("position", "line"))
     trimmed = F.btrim("line", F.lit(WHITE_SPACE))

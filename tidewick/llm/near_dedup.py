@@ -13,10 +13,11 @@ import itertools
 import logging
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -24,7 +25,7 @@ from tidewick.llm.components import merge_components
 from tidewick.llm.expressions import document_key
 from tidewick.llm.kernels.minhash import Similarity, confirm_pairs, screen_tile, shingle_set, signature
 from tidewick.operators.skew import join_lookup
-from tidewick.workspace import broadcast_if_small, pin, shuffle_partitions, spread, stage
+from tidewick.workspace import Measured, measure, pin, shuffle_partitions, spread, stage
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,15 @@ SHINGLES_PER_CELL = 2_000_000
 CELLS_PER_PARTITION = 4
 
 
+class _Candidates(NamedTuple):
+    """Pinned ``pairs``, how many there are, their shingles in all, and whether some node may have more partners."""
+
+    pairs: DataFrame
+    size: int
+    shingles: int | None
+    may_have_more: bool | None
+
+
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
@@ -57,11 +67,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows that ``near_duplicates`` keeps, unchanged. Of rows with the same id and text, the least as JSON."""
     per_document = _verdicts(docs, similarity, BLOCK_NODES).groupBy("document")
     fates = per_document.agg(F.every("kept").alias("all_stay"), F.some("kept").alias("one_stays"))
-    losers = pin(fates.where("NOT all_stay"))
+    losers = measure(fates.where("NOT all_stay"))
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    survivors = rows.join(broadcast_if_small(losers), "document", "left_anti")
-    if not (repeated := losers.where("one_stays")).isEmpty():
-        copies = rows.join(broadcast_if_small(repeated), "document", "left_semi")
+    survivors = rows.join(losers.for_join, "document", "left_anti")
+    if (repeated := measure(losers.rows.where("one_stays"))).size:
+        copies = rows.join(repeated.for_join, "document", "left_semi")
         survivors = survivors.union(copies.groupBy("document").agg(F.min_by("row", F.to_json("row"))))
     return survivors.select("row.*")
 
@@ -71,20 +81,19 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Data
     signed = stage(_signed(docs, similarity), "signatures")
     sets = signed.where("n_shingles > 0").groupBy("set_digest").agg(F.min("row").alias("node"), F.count("*").alias("n"))
     rows = signed.select("document", "row", "n_shingles", "set_digest")
-    rows = join_lookup(rows, pin(sets.where("n > 1").drop("n")), "set_digest", "row", "left")
+    rows = join_lookup(rows, measure(sets.where("n > 1").drop("n")), "set_digest", "row", "left")
     rows = pin(rows.withColumn("node", F.coalesce("node", "row")).drop("set_digest"))
 
-    copies = broadcast_if_small(rows.where("row != node").select("row"))
-    nodes = stage(_in_shared_buckets(signed.join(copies, "row", "left_anti").withColumnRenamed("row", "node")), "nodes")
+    originals = signed.join(measure(rows.where("row != node").select("row")).for_join, "row", "left_anti")
+    nodes = measure(_in_shared_buckets(originals.withColumnRenamed("row", "node")))
     keyed = docs.select(document_key().alias("document"), "text")
-    texts = keyed.join(broadcast_if_small(nodes.select("document", "node")), "document").select("node", "text")
+    texts = keyed.join(nodes.for_join.select("document", "node"), "document").select("node", "text")
     components = _components(nodes, stage(texts.distinct(), "texts"), similarity, block_nodes)
 
-    rows = join_lookup(rows, components, "node", "row", "left")
-    rows = pin(rows.withColumn("component", F.coalesce("component", "node")))
+    rows = join_lookup(rows, components, "node", "row", "left").withColumn("component", F.coalesce("component", "node"))
     precedence = F.struct(F.isnull("document.doc_id").alias("has_no_id"), "document", "row")
     groups = rows.groupBy("component").agg(F.min(precedence).alias("first"), F.count("*").alias("n"))
-    return join_lookup(rows, pin(groups.where("n > 1")), "component", "row", "left").select(
+    return join_lookup(rows, measure(groups.where("n > 1")), "component", "row", "left").select(
         "document.doc_id",
         "n_shingles",
         F.coalesce("first.document.doc_id", "document.doc_id").alias("component_id"),
@@ -108,40 +117,43 @@ def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with only those ``buckets``. Buckets with the same members become one."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    shared = join_lookup(banded, pin(buckets.where("n > 1").drop("n")), "bucket", "node")
+    shared = join_lookup(banded, measure(buckets.where("n > 1").drop("n")), "bucket", "node")
     per_node = shared.groupBy("node").agg(F.collect_set("members").alias("buckets"))
     return nodes.select("node", "document", "n_shingles", "sketch").join(per_node, "node")
 
 
-def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """The ``component`` of each ``node``."""
-    components = nodes.select("node", F.col("node").alias("component"))
-    pairs = _screen(_tiles(nodes, components, block_nodes, every_pair=False), similarity, NEAREST_PARTNERS)
-    components = merge_components(components, _confirm(pairs, texts, similarity))
-
-    undecided = broadcast_if_small(pin(_open_members(nodes, components).select("node").distinct()))
-    nodes = pin(_mostly_shared(nodes.join(undecided, "node"), texts.join(undecided, "node"), similarity))
-    partners = NEAREST_PARTNERS
-    while not nodes.isEmpty():
-        pairs = _screen(_tiles(nodes, components, block_nodes, every_pair=True), similarity, partners)
-        links = _confirm(pairs, texts, similarity)
-        components = merge_components(components, links)
-        if partners is None or pairs.where(F.col("rank") == partners).isEmpty():
+def _components(nodes: Measured, texts: DataFrame, similarity: Similarity, block_nodes: int) -> Measured:
+    """The ``component`` of each ``node``. Nearest partners are tried for as long as most of them prove to be links."""
+    components = nodes._replace(rows=nodes.rows.select("node", F.col("node").alias("component")))
+    searched, every_pair, partners = nodes, False, NEAREST_PARTNERS
+    while searched.size:
+        tiles = _tiles(_open_members(searched.rows, components), block_nodes, every_pair)
+        candidates = _screen(tiles, similarity, partners)
+        links = _confirm(candidates, texts, similarity)
+        log.info("%d candidate pairs gave %d links", candidates.size, links.size)
+        if links.size:
+            components = merge_components(components, links.rows)
+        if not every_pair:
+            undecided = measure(_open_members(nodes.rows, components).select("node").distinct()).for_join
+            hopeful = _mostly_shared(nodes.rows.join(undecided, "node"), texts.join(undecided, "node"), similarity)
+            searched, every_pair = measure(hopeful), True
+        elif not candidates.may_have_more:
             break
-        if links.isEmpty():
+        elif 3 * links.size < candidates.size:
             partners = None
     return components
 
 
-def _open_members(nodes: DataFrame, components: DataFrame) -> DataFrame:
+def _open_members(nodes: DataFrame, components: Measured) -> DataFrame:
     """The members of the buckets that hold several components, with the bucket's ``size`` and its ``largest`` one."""
-    members = nodes.join(components, "node").withColumn("bucket", F.explode("buckets")).drop("buckets", "document")
+    members = nodes.join(components.for_join, "node").withColumn("bucket", F.explode("buckets")).drop("buckets")
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    buckets = parts.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("largest"))
-    return join_lookup(members, pin(buckets.where("size > largest.n")), "bucket", "node")
+    largest = F.struct(F.max("n").alias("n"), F.max_by("component", "n").alias("component"))
+    buckets = parts.groupBy("bucket").agg(F.sum("n").alias("size"), largest.alias("largest"))
+    return join_lookup(members, measure(buckets.where("size > largest.n")), "bucket", "node")
 
 
-def _tiles(nodes: DataFrame, components: DataFrame, block_nodes: int, every_pair: bool) -> DataFrame:
+def _tiles(members: DataFrame, block_nodes: int, every_pair: bool) -> DataFrame:
     """One row of ``members`` per tile: a random block of a bucket or, for ``every_pair``, two of its blocks.
 
     A bucket's largest component gets blocks of its own that never meet each other, so its cost stays linear.
@@ -162,13 +174,13 @@ def _tiles(nodes: DataFrame, components: DataFrame, block_nodes: int, every_pair
     else:
         seeks, tile = F.lit(True), block_among(blocks_for(F.col("size")))
     member = F.struct("node", "component", "n_shingles", "sketch", seeks.alias("seeks"))
-    tiled = _open_members(nodes, components).select("bucket", tile.alias("tile"), member.alias("member"))
+    tiled = members.select("bucket", tile.alias("tile"), member.alias("member"))
     tiles = spread(tiled, "bucket", "tile").groupBy("bucket", "tile")
     return tiles.agg(F.sort_array(F.collect_list("member")).alias("members")).select("members")
 
 
-def _screen(tiles: DataFrame, similarity: Similarity, partners: int | None) -> DataFrame:
-    """The pairs that pass by their sketches: all of them, or each node's nearest ``partners`` with their ``rank``."""
+def _screen(tiles: DataFrame, similarity: Similarity, partners: int | None) -> _Candidates:
+    """The pairs that pass by their sketches: all of them, or each node's nearest ``partners``."""
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,26 +189,28 @@ def _screen(tiles: DataFrame, similarity: Similarity, partners: int | None) -> D
                 yield pa.record_batch(list(found), names=PAIR_COLUMNS)
 
     pairs = tiles.mapInArrow(screen, ", ".join(f"{name} BIGINT" for name in PAIR_COLUMNS))
-    if partners is not None:
+    is_last = F.lit(False)
+    if partners:
         rank = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "partner"))
-        pairs = pairs.withColumn("rank", rank).where(F.col("rank") <= partners)
-    return pin(pairs.distinct())
+        pairs, is_last = pairs.withColumn("rank", rank).where(F.col("rank") <= partners), F.col("rank") == partners
+    totals = Observation()
+    figures = F.count("*").alias("size"), F.sum("shingles").alias("shingles"), F.max(is_last).alias("may_have_more")
+    return _Candidates(pin(pairs.distinct().observe(totals, *figures)), **totals.get)
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links among ``pairs``. Pairs are hashed to cells of bounded work, and a text goes to a cell only once."""
-    count, shingles = pairs.select(F.count("*"), F.sum("shingles")).first()
-    log.info("confirming %d candidate pairs on their full sets", count)
+def _confirm(candidates: _Candidates, texts: DataFrame, similarity: Similarity) -> Measured:
+    """The candidates that are links. Pairs are hashed to cells of bounded work, and a text goes to a cell only once."""
+    pairs, size, shingles, _ = candidates
     ends = pairs.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
-    if not count:
-        return ends
+    if not size:
+        return Measured(ends, 0)
     cells = max(CELLS_PER_PARTITION * shuffle_partitions(pairs.sparkSession), math.ceil(shingles / SHINGLES_PER_CELL))
     cell = F.pmod(F.xxhash64("a", "b"), F.lit(cells))
     asked = spread(ends.withColumn("cell", cell), "cell").distinct()
     needed = ends.select(cell.alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct()
-    supplied = spread(needed.join(texts.hint("merge"), "node"), "place")
+    supplied = spread(texts.join(Measured(needed, 2 * size).for_join, "node"), "place")
     both = asked.groupBy("cell").cogroup(supplied.groupBy("place"))
-    return pin(both.applyInArrow(lambda some, their: confirm_pairs(some, their, similarity), "a BIGINT, b BIGINT"))
+    return measure(both.applyInArrow(lambda some, their: confirm_pairs(some, their, similarity), "a BIGINT, b BIGINT"))
 
 
 def _mostly_shared(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

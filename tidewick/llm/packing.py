@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tidewick.llm.expressions import WHITE_SPACE, or_empty, unused_name
 from tidewick.llm.kernels.sequences import fill_sequences, token_pieces
 from tidewick.operators.skew import join_lookup
-from tidewick.workspace import pin, spread, stage
+from tidewick.workspace import measure, spread, stage
 
 BYTES_PER_ID = 4
 
@@ -96,7 +96,8 @@ def build_sequences(placed: DataFrame, pad_id: int = 0, packing: Packing = Packi
     missing = F.when(F.bit_count(used) == 1, 0).otherwise(packing.capacity - used).cast("int")
     content = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(BYTES_PER_ID, "little").hex()), missing))
-    sequences = placed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("n_tokens"), F.sum("cost").alias("cost"))
+    totals = F.sum("length").alias("n_tokens"), F.sum("cost").alias("cost")
+    sequences = placed.groupBy("sequence_id").agg(pieces, *totals)
     columns = {"ids": F.concat(content, padding), "lengths": F.col("pieces.length")}
     return sequences.withColumns(columns).drop("pieces")
 
@@ -107,7 +108,7 @@ def _with_pool(pieces: DataFrame, row: str, pool: str, pools: int) -> DataFrame:
     keyed = pieces.withColumn(identity, F.xxhash64("doc_id", "start"))
     crowded = keyed.groupBy(identity).agg(F.count("*").alias(copies)).where(F.col(copies) > MAX_COPIES_PER_POOL)
     draw = F.when(F.col(copies).isNull(), F.col(identity)).otherwise(F.xxhash64(row))
-    marked = join_lookup(keyed, pin(crowded), identity, row, "left")
+    marked = join_lookup(keyed, measure(crowded), identity, row, "left")
     return marked.withColumn(pool, F.pmod(draw, F.lit(pools))).drop(identity, copies, row)
 
 
