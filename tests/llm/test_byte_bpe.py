@@ -1,12 +1,15 @@
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.building import ODD_ROWS, documents, ordered, tuples, with_clashes
 from tidewick.llm.byte_bpe import Vocabulary, decode, encode, merge_words
+from tidewick.llm.kernels import pre_tokens
 from tidewick.llm.kernels.pre_tokens import SPLIT_PATTERN
+from tidewick.llm.kernels.words import never_joined
 from tidewick.llm.vocabularies import vocabulary_path
 
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -38,6 +41,17 @@ def test_the_lowest_rank_merges_first_and_ties_go_to_the_left(spark):
     assert merged == [[97, 256], [258, 97], [255], [97, 256] * 50 + [258, 97]]
 
 
+@pytest.mark.parametrize(("allowance", "words_sent"), [(0, 7), (1000, 4)])
+def test_a_word_is_sent_once_for_as_long_as_it_is_remembered(monkeypatch, allowance, words_sent):
+    monkeypatch.setattr(pre_tokens, "MAX_KNOWN_BYTES", allowance)
+    texts = ["a b b", "", "a c b", "a d"]
+    batches = [pa.record_batch({"doc_id": [1], "text": [text]}) for text in texts]
+    blocks = list(pre_tokens.blocks_of_words(batches, never_joined([])))
+    assert sum(len(block["words"][0]) for block in blocks) == words_sent
+    spelled = (block.set_column(0, "words", [[list(word) for word in block["words"][0].as_py()]]) for block in blocks)
+    assert [bytes(batch["ids"][0].as_py()).decode() for batch in pre_tokens.documents_of_blocks(spelled)] == texts
+
+
 def test_unknown_ids_and_null_decode_as_stated(spark):
     ids = spark.createDataFrame([([104, -1, 999, 105],), (None,)], "ids ARRAY<INT>")
     assert tuples(ids.select(decode("ids", Vocabulary(BYTES)).alias("text")), "text") == [(None,), (b"hi",)]
@@ -45,4 +59,4 @@ def test_unknown_ids_and_null_decode_as_stated(spark):
 
 def test_tables_without_rows_or_without_text(spark):
     assert encode(documents(spark, []), Vocabulary(BYTES)).collect() == []
-    assert encode(documents(spark, [(1, None)]), Vocabulary(BYTES)).collect() == [(1, [])]
+    assert encode(documents(spark, [(1, None)]), Vocabulary(BYTES)).collect() == [(1, [], b"")]

@@ -1,15 +1,16 @@
 """Byte-level BPE encoding and decoding as Spark expressions.
 
-Each block of documents is reduced to its distinct words. A higher-order function turns every word into an array of
-byte tokens and folds the ranked merges over it, looking pairs up in a literal rank map. Nothing is shuffled. Decoding
+Each partition is reduced to its distinct words. A higher-order function turns every word into an array of byte
+tokens and folds the ranked merges over it, looking pairs up in a literal rank map. Nothing is shuffled. Decoding
 concatenates the binary pieces of the ids.
 """
 
 import base64
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,13 @@ class Vocabulary:
     def ranks(self) -> dict[bytes, int]:
         return {piece: rank for rank, piece in enumerate(self.pieces)}
 
+    @cached_property
+    def ranked_bytes(self) -> list[int]:
+        """For each byte and then each following byte or none: the rank of their merge above the first one's id."""
+        singles = [bytes([byte]) for byte in range(256)]
+        merges = ([*(self.ranks.get(first + second, NONE) for second in singles), NONE] for first in singles)
+        return [rank << ID_BITS | self.ranks[first] for first, ranks in zip(singles, merges) for rank in ranks]
+
     @cached_property
     def rank_table(self) -> list[int]:
         """The map from two token ids to the rank of their merge.
@@ -65,27 +73,33 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole text. The strings of special tokens are ordinary text.
 
-    A null or empty text has no ids. Repeated rows and null ids are encoded like any other, other columns are ignored,
-    and an empty table gives an empty result.
+    ``id_bytes`` has the same ids as little-endian unsigned 32-bit integers. A null or empty text has no ids. Repeated
+    rows and null ids are encoded like any other, other columns are ignored, and an empty table gives an empty result.
+
+    A word is merged once per partition, so partitions should hold a hundred megabytes of text or more.
     """
     apart = never_joined(vocabulary.pieces)
     blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: blocks_of_words(batches, apart),
-        "words ARRAY<BINARY>, doc_ids ARRAY<BIGINT>, bounds ARRAY<INT>, numbers BINARY",
+        "words ARRAY<BINARY>, doc_ids ARRAY<BIGINT>, bounds ARRAY<INT>, numbers BINARY, first BIGINT",
     )
     merged = blocks.withColumn("words", merge_words(F.col("words"), vocabulary))
-    return merged.mapInArrow(documents_of_blocks, "doc_id BIGINT, ids ARRAY<INT>")
+    return merged.mapInArrow(documents_of_blocks, "doc_id BIGINT, ids ARRAY<INT>, id_bytes BINARY")
 
 
 def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of each of an array of non-empty binary words."""
-    byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "ARRAY<BIGINT>")
+    starts = _literal(vocabulary.ranked_bytes, "ARRAY<BIGINT>")
+
+    def ranked(codes: Column) -> Column:
+        return F.transform(codes, lambda code, i: starts[code * 257 + F.coalesce(F.get(codes, i + 1), F.lit(256))])
 
     def ids_of(word: Column, table: Column) -> Column:
-        merges = _Merges(table, len(vocabulary.rank_table))
-        tokens = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_ids[F.ascii(byte)])
+        merges = _Merges(table, vocabulary)
+        tokens = let(F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.ascii(byte)), ranked)
         is_short = F.length(word) <= LONG_WORD_BYTES
-        return let(tokens, lambda ids: F.when(is_short, merges.one_by_one(ids)).otherwise(merges.rank_by_rank(ids)))
+        merged = let(tokens, lambda own: F.when(is_short, merges.one_by_one(own)).otherwise(merges.rank_by_rank(own)))
+        return F.transform(merged, lambda token: token.bitwiseAND(NONE).cast("int"))
 
     rank_map = _literal(vocabulary.rank_table, "ARRAY<BIGINT>")
     return let(rank_map, lambda table: F.transform(words, lambda word: ids_of(word, table)))
@@ -93,75 +107,72 @@ def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null gives null, and an id outside the vocabulary adds nothing."""
-    return _concatenate(ids, vocabulary.pieces)
-
-
-def ids_as_bytes(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the usual layout of token files."""
-    return _concatenate(ids, [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))])
+    # Only strings can be joined, but the casts between them and binary leave every byte as it is.
+    encoded = [base64.b64encode(piece).decode() for piece in vocabulary.pieces]
+    pieces = _literal(encoded, "ARRAY<BINARY>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "").cast("binary")
 
 
 @dataclass(frozen=True)
 class _Merges:
-    """Two folds with the same result: while any neighbours merge, join those of the lowest rank, from the left."""
+    """Two folds with the same result: while any neighbours merge, join those of the lowest rank, from the left.
+
+    In their arrays each token carries, above its id, the rank of its merge with the next one. The least element is
+    therefore the next merge, and that rank is the id of the merged token.
+    """
 
     table: Column
-    size: int
+    vocabulary: Vocabulary
 
-    def rank(self, left: Column, right: Column) -> Column:
-        """The rank of the merge of two tokens, or ``NONE``. Only an entry for this pair loses its upper bits."""
+    def ranked(self, left: Column, right: Column) -> Column:
+        """The element for the id ``left`` before the id ``right``. Only this pair's entry loses its upper bits."""
 
         def look_up(pair: Column) -> Column:
-            entries = (self.table[(pair % modulus).cast("int")] for modulus in _moduli(self.size))
+            entries = (self.table[pair % modulus] for modulus in _moduli(len(self.vocabulary.rank_table)))
             return F.least(*(entry.bitwiseXOR(pair) for entry in entries), F.lit(NONE))
 
-        return let(F.shiftleft(F.shiftleft(left, ID_BITS).bitwiseOR(right), ID_BITS), look_up)
+        rank = let(F.shiftleft(F.shiftleft(left, ID_BITS).bitwiseOR(right), ID_BITS), look_up)
+        return F.shiftleft(rank, ID_BITS).bitwiseOR(left)
 
-    def one_by_one(self, ids: Column) -> Column:
-        """One merge per step. A token carries its rank with the next one above its id, so a step looks up two."""
-
-        def ranked(token: Column, following: Column) -> Column:
-            return F.shiftleft(self.rank(token, following), ID_BITS).bitwiseOR(token)
+    def one_by_one(self, word: Column) -> Column:
+        """One merge per step, which changes only two ranks."""
 
         def merge_at(tokens: Column, at: Column, merged: Column) -> Column:
             before, after = (F.get(tokens, at + offset).bitwiseAND(NONE) for offset in (-2, 1))
-            joined, rest = ranked(merged, after), F.slice(tokens, at + 2, LONG_WORD_BYTES)
-            inside = F.concat(F.slice(tokens, 1, at - 2), F.array(ranked(before, merged), joined), rest)
-            return F.when(at > 1, inside).otherwise(F.concat(F.array(joined), rest))
+            joined, rest = self.ranked(merged, after), F.slice(tokens, at + 2, LONG_WORD_BYTES)
+            inside = F.array(F.slice(tokens, 1, at - 2), F.array(self.ranked(before, merged), joined), rest)
+            return F.flatten(F.when(at > 1, inside).otherwise(F.array(F.array(joined), rest)))
 
         def merge_best(tokens: Column, best: Column) -> Column:
-            merged = F.shiftright(best, ID_BITS)
-            shorter = let(F.array_position(tokens, best).cast("int"), lambda at: merge_at(tokens, at, merged))
-            return F.when(merged < NONE, shorter).otherwise(tokens)
-
-        return F.aggregate(
-            ids,
-            F.transform(ids, lambda token, i: ranked(token, F.get(ids, i + 1))),
-            lambda tokens, _: let(F.array_min(tokens), lambda best: merge_best(tokens, best)),
-            lambda tokens: F.transform(tokens, lambda token: token.bitwiseAND(NONE).cast("int")),
-        )
-
-    def rank_by_rank(self, ids: Column) -> Column:
-        """All merges of one rank per step, so that the steps of a long word are bounded by the vocabulary."""
-
-        def with_ranks(tokens: Column) -> Column:
-            ranks = F.transform(tokens, lambda token, i: self.rank(token, F.get(tokens, i + 1)))
-            return let(ranks, lambda r: F.struct(tokens.alias("ids"), r.alias("ranks"), F.array_min(r).alias("best")))
-
-        def merge_all(word: Column) -> Column:
-            tokens, best = word["ids"], word["best"]
-            marks = F.array_join(F.transform(word["ranks"], lambda rank: F.when(rank == best, "1").otherwise("0")), "")
+            place, merged = F.array_position(tokens, best).cast("int"), F.shiftright(best, ID_BITS)
+            return F.when(best < NONE << ID_BITS, let(place, lambda at: merge_at(tokens, at, merged))).otherwise(tokens)
+
+        return F.aggregate(word, word, lambda tokens, _: let(F.array_min(tokens), partial(merge_best, tokens)))
+
+    def rank_by_rank(self, word: Column) -> Column:
+        """All merges of one rank per step, so that the steps of a long word are bounded by the vocabulary.
+
+        The steps come in groups, which lets a finished word skip most of those that remain.
+        """
+
+        def merge_all(tokens: Column, best: Column) -> Column:
+            marks = F.array_join(F.transform(tokens, lambda token: F.when(token == best, "1").otherwise("0")), "")
             # Replacing from the left settles overlaps: of three equal tokens, the first two merge.
-            actions = F.split(F.regexp_replace(marks, "1.", "+-"), "")
-            merged = F.zip_with(tokens, actions, lambda token, does: F.when(does == "0", token).when(does == "+", best))
-            return let(F.filter(merged, lambda token: token.isNotNull()), with_ranks)
+            fates = F.split(F.regexp_replace(marks, "1.", "+-"), "")
+
+            def new_id(token: Column, fate: Column) -> Column:
+                return F.when(fate == "0", token.bitwiseAND(NONE)).when(fate == "+", F.shiftright(token, ID_BITS))
 
-        return F.aggregate(
-            ids,
-            with_ranks(ids),
-            lambda word, _: F.when(word["best"] < NONE, merge_all(word)).otherwise(word),
-            lambda word: word["ids"].cast("array<int>"),
-        )
+            merged = F.array_compact(F.zip_with(tokens, fates, new_id))
+            return let(merged, lambda ids: F.transform(ids, lambda token, i: self.ranked(token, F.get(ids, i + 1))))
+
+        def repeat(start: Column, step: Callable[[Column], Column]) -> Column:
+            def until_done(tokens: Column, _: Column) -> Column:
+                return F.when(F.array_min(tokens) < NONE << ID_BITS, step(tokens)).otherwise(tokens)
+
+            return F.aggregate(F.sequence(F.lit(0), F.lit(math.isqrt(len(self.vocabulary.pieces)))), start, until_done)
+
+        return repeat(word, partial(repeat, step=lambda tokens: let(F.array_min(tokens), partial(merge_all, tokens))))
 
 
 def _moduli(size: int) -> tuple[int, int]:
@@ -184,12 +195,6 @@ def _cuckoo_table(entries: list[int], size: int) -> list[int] | None:
     return table
 
 
-def _concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    """Only strings can be joined, but the casts between them and binary leave every byte as it is."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "ARRAY<BINARY>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
-
-
 def _literal(values: list, data_type: str) -> Column:
     """A long array constant. As JSON it reaches Spark in one call, and the optimizer folds it into a literal."""
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)

@@ -36,5 +36,9 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark shares no subexpressions inside higher-order functions."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)`` with ``value`` computed once. Spark shares no subexpressions inside higher-order functions.
+
+    This is the last step of a fold over nothing. Indexing a transformed array of one would be several times slower,
+    because Spark would work out the type of ``body`` again for every value.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))

@@ -1,4 +1,4 @@
-"""Turning a batch of documents into blocks of distinct pre-tokens, and the blocks back into documents."""
+"""Turning a partition of documents into blocks of distinct pre-tokens, and the blocks back into documents."""
 
 import itertools
 from collections.abc import Iterable, Iterator
@@ -7,34 +7,48 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from tidewick.llm.kernels.words import Words, bounds_of, chunks, cut
+from tidewick.llm.kernels.words import Words, bounds_of, chunks, cut, ids_as_bytes
 
 # How byte-level BPE vocabularies split a text before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONG_WORD_BYTES = 128
 BYTES_PER_SEARCH = 256 << 10
+MAX_KNOWN_BYTES = 32 << 20
+DOCUMENTS_PER_BATCH = 500
 
 
 def blocks_of_words(batches: Iterable[pa.RecordBatch], apart: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per block of documents: its distinct ``words``, and which of them make up each document."""
+    """One row per block of documents: the ``numbers`` of their words, and those ``words`` that are new in this task.
+
+    The new words are numbered from ``first``. Once the known words fill their allowance, numbering starts over.
+    """
+    known = nothing = pa.array([], pa.binary())
     for batch in batches:
         for part in chunks(batch["text"]):
             fragments = cut(batch["text"][part], _between_sign_and_space)
             counts, matches = _matches(fragments.distinct, apart)
-            words = matches.dictionary_encode()
-            numbers = fragments.gather(pa.ListArray.from_arrays(bounds_of(counts), words.indices))
-            lists = {"words": words.dictionary, "doc_ids": batch["doc_id"][part], "bounds": numbers.offsets}
+            known = known if known.nbytes < MAX_KNOWN_BYTES else nothing
+            first, words = len(known), pa.concat_arrays([known, matches]).dictionary_encode()
+            known = words.dictionary
+            numbers = fragments.gather(pa.ListArray.from_arrays(bounds_of(counts), words.indices[first:]))
+            lists = {"words": known[first:], "doc_ids": batch["doc_id"][part], "bounds": numbers.offsets}
             columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-            yield pa.record_batch(columns | {"numbers": pa.array([numbers.values.to_numpy().tobytes()])})
+            yield pa.record_batch(columns | {"numbers": [numbers.values.to_numpy().tobytes()], "first": [first]})
 
 
 def documents_of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's ``ids``, from blocks whose ``words`` have been replaced by their ids."""
-    for batch in batches:
-        for encoded, doc_ids, bounds, numbers in zip(*batch.select(["words", "doc_ids", "bounds", "numbers"]).columns):
-            words = Words(encoded.values, np.frombuffer(numbers.as_buffer(), np.int32), bounds.values.to_numpy())
-            yield pa.record_batch({"doc_id": doc_ids.values, "ids": words.gather(encoded.values)})
+    """Each document's ``ids`` and their ``id_bytes``, from blocks in order whose ``words`` have become their ids."""
+    known = pa.array([], pa.list_(pa.int32()))
+    for block in itertools.chain.from_iterable(batch.to_struct_array() for batch in batches):
+        known = pa.concat_arrays([known[: block["first"].as_py()], block["words"].values.cast(known.type)])
+        numbers, bounds = np.frombuffer(block["numbers"].as_buffer(), np.int32), block["bounds"].values.to_numpy()
+        for start in range(0, len(bounds) - 1, DOCUMENTS_PER_BATCH):
+            some = bounds[start : start + DOCUMENTS_PER_BATCH + 1]
+            ids = Words(known, numbers[some[0] : some[-1]], some - some[0]).gather(known)
+            doc_ids = block["doc_ids"].values[start : start + DOCUMENTS_PER_BATCH]
+            id_bytes = ids_as_bytes(ids.values.to_numpy(), ids.offsets.to_numpy())
+            yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "id_bytes": id_bytes})
 
 
 def _between_sign_and_space(before: np.ndarray, after: np.ndarray) -> np.ndarray:

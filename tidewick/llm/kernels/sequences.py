@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tidewick.llm.kernels.words import after_white_space, bounds_of, chunks, cut
+from tidewick.llm.kernels.words import after_white_space, bounds_of, chunks, cut, ids_as_bytes
 
 BYTES_PER_CALL = 32 << 10
 
@@ -66,13 +66,11 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
     ends = encoded.offsets.to_numpy()[1:]
-    ids = np.insert(encoded.values.to_numpy(), ends, end_id).astype("<u4", copy=False)
+    ids = np.insert(encoded.values.to_numpy(), ends, end_id)
     doc_tokens = np.diff(ends, prepend=0).astype(np.int64) + 1
     counts = -(-doc_tokens // capacity)
     document = np.repeat(np.arange(len(counts)), counts)
     starts = (np.arange(len(document)) - bounds_of(counts)[document]) * capacity
     lengths = np.minimum(doc_tokens[document] - starts, capacity)
-    buffers = [None, pa.py_buffer(bounds_of(lengths * ids.itemsize)), pa.py_buffer(ids)]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
-    columns = doc_ids.take(document), starts, lengths, doc_tokens[document], packed
+    columns = doc_ids.take(document), starts, lengths, doc_tokens[document], ids_as_bytes(ids, bounds_of(lengths))
     return pa.record_batch(list(columns), names=["doc_id", "start", "length", "doc_tokens", "ids"])

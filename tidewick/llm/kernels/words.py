@@ -33,6 +33,12 @@ def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return bounds
 
 
+def ids_as_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ids between each two ``bounds`` as little-endian unsigned 32-bit integers, as token files hold them."""
+    buffers = [None, pa.py_buffer(4 * bounds.astype(np.int64)), pa.py_buffer(ids.astype("<u4", copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the bounds of each text in them. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

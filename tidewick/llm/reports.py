@@ -14,6 +14,7 @@ from tidewick.llm.packing import assign_sequences, tokenize_into_pieces
 from tidewick.llm.sharding import regular_tree, with_shard, with_slot
 from tidewick.llm.token_counts import prove_whole_tokens, with_token_count
 from tidewick.llm.vocabularies import vocabulary_path
+from tidewick.sources.files import total_bytes
 from tidewick.sources.tables import table_path
 from tidewick.workspace import new_folder
 
@@ -23,6 +24,9 @@ RECORD_OVERHEAD_BYTES = 16
 # The id that follows each document in a packed sequence.
 END_OF_DOCUMENT = 2
 
+# Enough stored text for most of its words to repeat, whatever splits the session reads in.
+BYTES_PER_ENCODING_TASK = 128 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, with whatever columns it has."""
@@ -87,10 +91,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that those ids decode to."""
     vocabulary = byte_bpe.Vocabulary.read(vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return byte_bpe.encode(read_documents(spark, data_dir), vocabulary).select(
+    tasks = total_bytes(spark, table_path(data_dir, "documents")) // BYTES_PER_ENCODING_TASK
+    docs = read_documents(spark, data_dir).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return byte_bpe.encode(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.ids_as_bytes("ids", vocabulary), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
