@@ -23,14 +23,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
-    """Both have the same columns, types, nulls and rows. The columns that are not doubles must identify a row."""
+    """Both have the same columns, types, nulls and rows. Rows are matched by their other columns before doubles."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    order = [(field.name, "ascending") for field in actual.schema if field.type != pa.float64()]
-    if order:
-        actual, expected = actual.sort_by(order), expected.sort_by(order)
+    order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if actual[name].type == pa.float64():
             assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"

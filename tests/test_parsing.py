@@ -12,9 +12,9 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import frame
 from tidewick.sources.factor_csv import infer_column_types, rejected_records, typed_records, usable_days
-from tidewick.sources.imports import import_factor_csv, import_page_files
+from tidewick.sources.imports import import_factor_csv, import_page_files, read_factor_csv
 from tidewick.sources.pages import audit_pages, page_bars, page_contents, page_rejects, read_page_files
-from tidewick.sources.tables import load_bars, load_history
+from tidewick.sources.tables import factor_days, load_bars, load_history
 
 TIME = '"candle_date_time_kst":"2024-01-02T09:00:00"'
 LABEL = "market_forward_excess_returns"
@@ -111,6 +111,30 @@ def test_a_plain_csv_file_becomes_a_history(spark, tmp_path):
     assert sorted(days.collect()) == [(4, 0, 2.5, 3.0, 0.03), (4, 1, None, 2.0, 0.02)]
 
 
+@pytest.mark.parametrize("longer", ["old", "new"])
+def test_the_later_file_has_the_later_version_whichever_is_longer(spark, tmp_path, longer):
+    for age, value in ("old", 1), ("new", 2):
+        days = range(500 if age == longer else 2)
+        (tmp_path / f"{age}.csv").write_text("date_id,M1,regime\n" + "".join(f'{d},{value}," a,점"\n' for d in days))
+        os.utime(tmp_path / f"{age}.csv", (value * 10**6,) * 2)
+    days = factor_days(read_factor_csv(spark, str(tmp_path))).where("date_id < 2")
+    assert days.select("m1", "regime").collect() == [(2.0, " a,점")] * 2
+
+
+def test_a_candle_without_a_market_is_set_aside(spark, tmp_path):
+    (tmp_path / "page.json").write_text(f'[{{"market":"AAA",{TIME}}},{{{TIME},"trade_price":5}}]')
+    assert import_page_files(spark, str(tmp_path / "page.json"), str(tmp_path)).count() == 1
+    (candle,) = spark.read.parquet(str(tmp_path / "rejected_candles.parquet")).collect()
+    assert (candle.reason, candle.place, candle.trade_price) == ("no_market", 1, 5.0)
+    assert candle.file.endswith("page.json")
+
+
+def test_a_file_that_ends_inside_a_quoted_cell_is_set_aside_whole(spark):
+    records = typed_records(files(spark, [f'date_id,{LABEL},regime\n1,0,"a\n,""b"\n2,0,"cut off']))
+    assert usable_days(records).isEmpty()
+    assert [row.reason for row in rejected_records(records).collect()] == ["unclosed_quote"]
+
+
 def test_saved_responses_become_candles(spark, tmp_path):
     saved = tmp_path / "saved"
     saved.mkdir()

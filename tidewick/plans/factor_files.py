@@ -1,14 +1,18 @@
 """Delivered CSV files of factor days: checking them, typing them, and merging them into the history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewick.columns import DAY_KEY
+from tidewick.columns import DAY_KEY, factors_in
+from tidewick.models.linear import LinearModel, fit_linear
 from tidewick.operators.versions import keep_latest
+from tidewick.plans.simple_strategies import linear_allocations
 from tidewick.sources.commits import publish
 from tidewick.sources.factor_csv import (
-    TRAINING_COLUMNS,
+    header_factors,
     infer_column_types,
     rejected_records,
+    training_columns,
     typed_records,
     usable_days,
     validate_files,
@@ -47,15 +51,47 @@ def factor_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def factor_history_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the history unless it is stored already, merge the delivered days into it, and return the table."""
+    """Store the history unless it is stored already, merge the delivered days into it, and return the table.
+
+    The table has whatever factors the history has, and those are read from the files.
+    """
     table = StoredTable(spark, store_dir or new_folder(spark, "factor-history"), DAY_KEY)
     if not table.exists():
-        kept = ("'kept' AS action", "bigint(NULL) AS file_id")
-        table.replace(load_history(spark, data_dir).selectExpr(*DAY_KEY, *kept, *TRAINING_COLUMNS))
-    merge_delivered_days(table, load_delivered_days(spark, data_dir))
+        history, kept = load_history(spark, data_dir), ("'kept' AS action", "bigint(NULL) AS file_id")
+        table.replace(history.selectExpr(*DAY_KEY, *kept, *training_columns(factors_in(history.columns))))
+    merge_delivered_days(table, load_delivered_days(spark, data_dir, factors_in(table.written().columns)))
     return table.read()
 
 
+def factor_onboarding_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Widen the history by the new factors that delivered files bring, refit the linear model and rescore every day.
+
+    A factor is new if the history lacks it and some day's winning record has a value for it. Saves the ``rejected``
+    files and records, the merged ``history``, the ``model`` and the ``allocations``.
+    """
+    files, history = read_table(spark, data_dir, "factor_files"), load_history(spark, data_dir)
+    known = factors_in(history.columns)
+    offered = [name for name in header_factors(files) if name not in known]
+    records = pin(typed_records(files, known + offered))
+    delivered = pin(keep_latest(usable_days(records), DAY_KEY, "file_id"))
+    counts = delivered.select(*map(F.count, offered)).first() if offered else ()
+    new = [name for name, count in zip(offered, counts) if count]
+
+    untouched = history.join(delivered, list(DAY_KEY), "left_anti")
+    merged = delivered.unionByName(untouched, allowMissingColumns=True)
+    with publish(spark, output_dir, "factor-onboarding") as folder:
+        write_parquet(rejected_records(records), f"{folder}/rejected")
+        days = write_parquet(merged.select(*DAY_KEY, "file_id", *training_columns(known + new)), f"{folder}/history")
+        fit_linear(days.drop("file_id")).save(spark, f"{folder}/model")
+        model = LinearModel.load(spark, f"{folder}/model")
+        described = {
+            "n_factors": F.lit(len(model.features)),
+            "new_factors": F.concat_ws(",", *(F.when(F.isnotnull(name), name) for name in new)),
+        }
+        allocations = linear_allocations(days.withColumns(described), model, (*DAY_KEY, "file_id", *described))
+        return write_parquet(allocations, f"{folder}/allocations")
+
+
 def merge_delivered_days(table: StoredTable, days: DataFrame) -> None:
     """Replace or add whole days in one step. The latest file wins, in whatever order the files are merged.
 
@@ -65,4 +101,4 @@ def merge_delivered_days(table: StoredTable, days: DataFrame) -> None:
     changes = keep_latest(days, DAY_KEY, "file_id").join(stored, list(DAY_KEY), "left")
     newer = changes.where("stored_file IS NULL OR file_id > stored_file")
     action = "if(stored_action IN ('kept', 'updated'), 'updated', 'inserted') AS action"
-    table.merge(newer.selectExpr(*DAY_KEY, action, "file_id", *TRAINING_COLUMNS))
+    table.merge(newer.selectExpr(*DAY_KEY, action, "file_id", *training_columns(factors_in(days.columns))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewick.columns import DAY_KEY
+from tidewick.columns import DAY_KEY, factors_in
 from tidewick.functions.allocation import alloc_linear, momentum_signal
 from tidewick.models.folds import fold_report
 from tidewick.models.linear import LinearModel, fit_linear, fit_linear_per_series, walk_forward_linear
@@ -61,7 +61,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, model_dir: str | Non
     model = LinearModel.load(spark, model_dir)
 
     keys = ("file_id", "date_id", "series_id")
-    days = align_schema(load_delivered_days(spark, data_dir), model.features, keep=keys)
+    days = align_schema(load_delivered_days(spark, data_dir, factors_in(model.features)), model.features, keep=keys)
     defaulted = F.expr(" + ".join(f"int({name} IS NULL)" for name in model.features))
     return linear_allocations(days.withColumn("n_defaulted", defaulted), model, (*keys, "n_defaulted"))
 

@@ -2,8 +2,11 @@
 
 Spark's CSV reader applies one layout to all files of a scan, so files whose columns differ are split here with
 built-in string functions: comma-separated, header first, LF or CRLF, optional double quotes, empty lines skipped.
+Files are parsed where they lie, and the copies of a file collapse in the results, so no file's text is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,12 @@ CELL_PATTERN = rf",((?:{QUOTED_CELL})?+[^,]*+)"
 INTEGER_PATTERN = r"\A[+-]?\d+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
-TRAINING_COLUMNS = (*FACTORS, "regime", *OUTCOMES)
+MAX_FACTORS = 10_000
+
+
+def training_columns(factors: Sequence[str] = FACTORS) -> tuple[str, ...]:
+    """The values that a history day has."""
+    return (*factors, "regime", *OUTCOMES)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -28,27 +36,39 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """One row per file: its ``header`` cells, their lower-case ``names``, its ``records`` and any ``defect``."""
+    """Each file's ``header`` cells, their lower-case ``names``, its ``records`` and any ``defect``."""
     lines = F.regexp_extract_all(F.coalesce("csv_text", F.lit("")), F.lit(RECORD_PATTERN), 0)
-    once = files.select("file_id", "series_id", "csv_text").dropDuplicates(["file_id"])
-    headed = once.select("file_id", "series_id", lines.alias("lines")).select(
+    # Closed quoted cells are passed over, so the group catches only a quote that opens a cell and never closes it.
+    open_quotes = F.regexp_extract_all("csv_text", F.lit(rf'(?<![^,\n])(?:{QUOTED_CELL}|("))'), 1)
+    is_cut = F.col("csv_text").contains('"') & F.array_contains(open_quotes, '"')
+    headed = files.select("file_id", "series_id", lines.alias("lines"), is_cut.alias("is_cut")).select(
         "file_id",
         "series_id",
+        "is_cut",
         _cells(F.get("lines", 0)).alias("header"),
         F.expr("slice(lines, 2, size(lines)) AS records"),
     )
     defect = f"""CASE WHEN header IS NULL THEN 'empty' WHEN NOT array_contains(names, 'date_id') THEN 'no_date_id'
-                      WHEN NOT array_contains(names, '{TARGET}') THEN 'no_target' END"""
+                      WHEN NOT array_contains(names, '{TARGET}') THEN 'no_target' WHEN is_cut THEN 'unclosed_quote' END"""
     return headed.withColumn("names", F.transform("header", F.lower)).withColumn("defect", F.expr(defect))
 
 
-def typed_records(files: DataFrame) -> DataFrame:
-    """One row per record in the training layout, and one for each unusable file.
+def header_factors(files: DataFrame) -> list[str]:
+    """The factors that the header of any usable file names, in code point order."""
+    names = split_files(files).select(F.explode(F.when(F.isnull("defect"), F.col("names"))).alias("name"))
+    found = names.where(F.col("name").rlike(rf"\A{FACTOR_PATTERN}\z")).distinct().take(MAX_FACTORS + 1)
+    if len(found) > MAX_FACTORS:
+        raise ValueError(f"the files name more than {MAX_FACTORS} factors")
+    return sorted(row.name for row in found)
+
+
+def typed_records(files: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
+    """One row per record with the ``training_columns`` of ``factors``, and one for each unusable file.
 
     ``problem`` is null for a usable record. Otherwise it is the file's defect, ``ragged`` for a record with the
     wrong number of cells, or ``bad_date_id``. Of repeated header names the first counts.
     """
-    wanted = ("date_id", *TRAINING_COLUMNS)
+    wanted = ("date_id", *training_columns(factors))
     places = f"""array({", ".join(f"int(array_position(names, '{name}')) - 1" for name in wanted)}) AS places"""
     located = split_files(files).selectExpr("* EXCEPT (header, names)", "size(header) AS width", places)
     records = located.selectExpr(
@@ -76,18 +96,19 @@ def usable_days(records: DataFrame) -> DataFrame:
     # and then parse every record once for the filter and once more for its values.
     usable_no = F.when(F.col("problem").isNull(), F.col("record_no"))
     days = keep_latest(records.withColumn("record_no", usable_no), ("file_id", "date_id"), "record_no")
-    return days.where("record_no IS NOT NULL").select("file_id", "date_id", "series_id", *TRAINING_COLUMNS)
+    return days.where("record_no IS NOT NULL").drop("record_no", "record", "problem")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The files and records that ``typed_records`` found unusable, with the ``reason`` and the record's text."""
     rejected = records.where("problem IS NOT NULL")
-    return rejected.select("file_id", "series_id", "record_no", F.col("problem").alias("reason"), "record")
+    return rejected.select("file_id", "series_id", "record_no", F.col("problem").alias("reason"), "record").distinct()
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and column: its type by all of its cells, their number, and whether it is a numeric feature."""
     # The header goes through the same aggregate as record 0, so that a file without records keeps its columns.
+    # It also tells how many copies of the file were counted.
     lines = F.concat(F.array("header"), F.transform("records", _cells))
     rows = split_files(files).select("file_id", "header", F.posexplode_outer(lines).alias("record_no", "cells"))
     cells = rows.where("size(cells) = size(header)").selectExpr(
@@ -98,7 +119,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
                           WHEN {_decimal("value")} IS NOT NULL THEN 3 ELSE 4 END"""
     columns = values.groupBy("file_id", "place", F.col("cell.header").alias("column_name")).agg(
         F.expr(f"elt(max({generality}), 'empty', 'long', 'double', 'string') AS inferred_type"),
-        F.count("value").alias("n_values"),
+        F.expr("count(value) div count_if(record_no = 0) AS n_values"),
     )
     is_feature = F.col("inferred_type").isin("long", "double") & ~F.lower("column_name").isin(*NON_FEATURES)
     described = ("file_id", "place + 1 AS column_no", "column_name", "inferred_type", "n_values")
@@ -115,13 +136,16 @@ def validate_files(files: DataFrame) -> DataFrame:
         f"transform(names, name -> name RLIKE r'{numeric}') AS numeric",
         "records",
     )
-    cells = records.withColumn("record", F.explode_outer("records")).withColumn("cells", _cells(F.col("record")))
+    listed = records.selectExpr("*", "posexplode_outer(records) AS (place, record)")
+    cells, copies = listed.withColumn("cells", _cells(F.col("record"))), "count_if(nvl(place, 0) = 0)"
     refused = f"(cell, i) -> numeric[i] AND trim(cell) <> '' AND {_decimal('trim(cell)')} IS NULL"
-    counts = cells.groupBy("file_id", "series_id", "defect").agg(
-        F.count("record").alias("n_records"),
-        F.expr("count_if(array_size(cells) <> size(numeric)) AS n_ragged"),
-        F.expr(f"sum(if(array_size(cells) = size(numeric), size(filter(cells, {refused})), 0)) AS n_bad_cells"),
-    )
+    totals = {
+        "n_records": "count(record)",
+        "n_ragged": "count_if(array_size(cells) <> size(numeric))",
+        "n_bad_cells": f"sum(if(array_size(cells) = size(numeric), size(filter(cells, {refused})), 0))",
+    }
+    per_copy = (F.expr(f"{total} div {copies} AS {name}") for name, total in totals.items())
+    counts = cells.groupBy("file_id", "series_id", "defect").agg(*per_copy)
     status = """coalesce(defect, CASE WHEN n_records = 0 THEN 'no_rows' WHEN n_ragged > 0 THEN 'ragged'
                                       WHEN n_bad_cells > 0 THEN 'bad_numbers' ELSE 'ok' END) AS status"""
     return counts.selectExpr("file_id", "series_id", status, "n_records", "n_ragged", "n_bad_cells")

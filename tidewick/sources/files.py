@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many entries of ``folder`` match the glob ``pattern``; 0 if the folder does not exist."""
     system, location = _locate(spark, folder)
@@ -31,15 +37,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def holds_at_most(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the files at or below ``path`` hold at most ``size`` bytes. Listing stops once they hold more."""
-    system, location = _locate(spark, path)
-    entries = system.listFiles(location, True)
-    while size >= 0 and entries.hasNext():
-        size -= entries.next().getLen()
-    return size >= 0
-
-
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a working folder that this application has just made removed when the application ends."""
     system, location = _locate(spark, folder)

@@ -1,5 +1,7 @@
 """Starting an input table from plain files. An existing table is never replaced."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,17 +10,26 @@ from tidewick.sources.factor_csv import read_csv
 from tidewick.sources.pages import read_page_files
 from tidewick.sources.sinks import write_parquet
 from tidewick.sources.tables import table_path, typed_factor_rows
+from tidewick.workspace import pin
+
+log = logging.getLogger(__name__)
 
 
 def read_factor_csv(spark: SparkSession, path: str, series_id: int = 1) -> DataFrame:
     """Typed factor rows from headed CSV with a ``date_id`` column.
 
-    Without a ``series_id`` column the rows are one series. Without ``row_id``, a later line is a later version.
+    Without a ``series_id`` column the rows are one series. Without ``row_id``, a later line is a later version,
+    and so is a line of a file that was written later or, at the same time, has the later name.
     """
-    rows = typed_factor_rows(require_columns(lower_case_names(read_csv(spark, path)), ["date_id"]))
-    defaults = {"row_id": F.monotonically_increasing_id(), "series_id": F.lit(series_id), "date_id": None}
-    keys = [(F.col(name) if name in rows.columns else key).cast("bigint").alias(name) for name, key in defaults.items()]
-    return rows.select(*keys, *rows.drop(*defaults).columns)
+    rows = require_columns(lower_case_names(read_csv(spark, path)), ["date_id"])
+    if "row_id" not in rows.columns:
+        block = (f"_metadata.file_{part}" for part in ("modification_time", "path", "block_start"))
+        line = F.monotonically_increasing_id().alias("line")
+        rows = _numbered_as_written(rows.withColumn("_place", F.struct(*block, line)), "row_id")
+    if "series_id" not in rows.columns:
+        rows = rows.withColumn("series_id", F.lit(series_id))
+    keys = "row_id", "series_id", "date_id"
+    return typed_factor_rows(rows).select(*(F.col(key).cast("bigint") for key in keys), *rows.drop(*keys).columns)
 
 
 def import_factor_csv(
@@ -29,8 +40,19 @@ def import_factor_csv(
 
 
 def import_page_files(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
-    """Create ``candles`` from saved responses. A candle in a later file is the later version."""
-    by_arrival = read_page_files(spark, path).withColumn("place", F.monotonically_increasing_id())
-    ordered = by_arrival.orderBy("fetched_at", "place").drop("place")
-    records = ordered.select(F.monotonically_increasing_id().alias("arrival_id"), "*")
-    return write_parquet(records, table_path(data_dir, "candles"))
+    """Create ``candles`` from saved responses. A candle in a later file is the later version.
+
+    Candles that name no market are set aside in the table ``rejected_candles``, with their file and the reason.
+    """
+    records = pin(read_page_files(spark, path))
+    usable = records.where("reason IS NULL").withColumn("_place", F.struct("fetched_at", "file", "place"))
+    candles = _numbered_as_written(usable.drop("reason", "file", "place"), "arrival_id")
+    imported = write_parquet(candles, table_path(data_dir, "candles"))
+    if count := write_parquet(records.where("reason IS NOT NULL"), table_path(data_dir, "rejected_candles")).count():
+        log.warning("%d candles name no market; see %s", count, table_path(data_dir, "rejected_candles"))
+    return imported
+
+
+def _numbered_as_written(rows: DataFrame, name: str) -> DataFrame:
+    """Replace ``_place`` by an id that grows with it. Spark itself reads files in the order of their sizes."""
+    return rows.orderBy("_place").drop("_place").select(F.monotonically_increasing_id().alias(name), "*")

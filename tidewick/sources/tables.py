@@ -13,10 +13,9 @@ from tidewick.columns import BAR_KEY, CANDLE_FIELDS, DAY_KEY, FACTORS, LAGGED_OU
 from tidewick.operators.bars import bars_of_records
 from tidewick.operators.mixed_series import max_series_rows, series_for
 from tidewick.operators.selection import cast_numeric, lower_case_names, require_columns
-from tidewick.operators.series import FACTOR_DAYS, Series
+from tidewick.operators.series import Series
 from tidewick.operators.versions import keep_latest
 from tidewick.sources.factor_csv import typed_records, usable_days
-from tidewick.sources.files import holds_at_most
 
 
 def _doubles(names: Iterable[str]) -> str:
@@ -49,9 +48,6 @@ SCHEMAS = {
     ),
 }
 
-# About what one factor day takes up in Parquet.
-BYTES_PER_DAY = 32
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies."""
@@ -100,9 +96,9 @@ def load_scoring_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_days(read_factor_rows(spark, data_dir, "scoring_rows"))
 
 
-def load_delivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per delivered CSV file and day."""
-    return usable_days(typed_records(read_table(spark, data_dir, "factor_files")))
+def load_delivered_days(spark: SparkSession, data_dir: str, factors: Sequence[str] = FACTORS) -> DataFrame:
+    """One typed row per delivered CSV file and day, with a column for each of ``factors``."""
+    return usable_days(typed_records(read_table(spark, data_dir, "factor_files"), factors))
 
 
 def load_factor_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +115,9 @@ def load_history_with_forecasts(spark: SparkSession, data_dir: str, how: str = "
 def factor_series(spark: SparkSession, data_dir: str, with_scoring: bool = False) -> Series:
     """How to do ordered work on the history, or on the history and scoring days together.
 
-    Nothing bounds the day numbers of a factor series, so the series are measured, unless the files are too small
-    to hold a long one.
+    Nothing bounds the day numbers of a factor series, so the series are measured.
     """
     names = ("factor_history", "scoring_rows") if with_scoring else ("factor_history",)
-    small = BYTES_PER_DAY * max_series_rows(spark)
-    if all(holds_at_most(spark, table_path(data_dir, name), small) for name in names):
-        return FACTOR_DAYS
     keys = spark.read.schema("series_id BIGINT, date_id BIGINT")
     rows = keys.parquet(table_path(data_dir, names[0]))
     for name in names[1:]:
