@@ -3,15 +3,18 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.building import land
-from tests.comparing import assert_same_rows, run_sql
+from tests.building import arrow_table, land
+from tests.comparing import assert_same_rows, frame, run_sql
+from tidewick.columns import DAY_KEY, TARGET
 from tidewick.plans import candle_matrices_sql, candle_store_sql, factor_files_sql
 from tidewick.plans.candle_store import candle_features_refresh, feature_table, merge_candles
-from tidewick.plans.factor_files import factor_history_upsert
+from tidewick.plans.factor_files import factor_history_upsert, factor_onboarding_job
+from tidewick.plans.simple_strategies import saved_model_scoring
 from tidewick.sources import stored
 from tidewick.sources.commits import Output, publish
 from tidewick.sources.stored import StoredTable
@@ -79,6 +82,26 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch
     assert sorted(table.read().where("batch > 0").collect()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
 
 
+def test_reading_the_touched_keys_costs_no_more_when_the_others_grow_tenfold(spark, tmp_path):
+    def rows_scanned(series: int) -> int:
+        table = StoredTable(spark, f"{tmp_path}/{series}", ["series_id", "date_id"])
+        table.replace(spark.range(0, 100 * series, 1, 1).selectExpr("id div 100 AS series_id", "id % 100 AS date_id"))
+        touched = table.read(spark.range(series).where(f"id < 150 OR id >= {series - 150}").toDF("series_id"))
+        assert len(touched.collect()) == 30_000
+        scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert max(rows_scanned(1000), rows_scanned(10_000)) < 33_000
+
+
+def test_the_latest_of_any_number_of_commits_is_found(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    for _ in range(10):
+        with output.commit() as folder:
+            pass
+        assert output.current() == folder
+
+
 def test_a_failed_merge_leaves_the_old_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["id"])
     table.merge(spark.range(8).withColumn("state", F.lit("old")))
@@ -103,11 +126,26 @@ def test_candle_batches_may_overlap_come_in_any_order_and_stop_halfway(spark, aw
     assert_same_rows(bars.read(), run_sql(candle_store_sql.STORED_BARS, awkward_dir))
 
 
-def test_a_refresh_writes_only_affected_rows_and_can_be_repeated(spark, awkward_dir, tmp_path):
+def test_a_refresh_writes_only_affected_rows_and_can_be_repeated(spark, awkward_dir, tmp_path, monkeypatch):
     whole = run_sql(candle_matrices_sql.CANDLE_FEATURES, awkward_dir)
+    merge = StoredTable.merge
+
+    def stop_after_the_features(table: StoredTable, rows):
+        merged = merge(table, rows)
+        if table.path.endswith("features"):
+            raise KeyboardInterrupt
+        return merged
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StoredTable, "merge", stop_after_the_features)
+        candle_features_refresh(spark, awkward_dir, str(tmp_path))
+    files = []
     for _ in range(2):
         refreshed = candle_features_refresh(spark, awkward_dir, str(tmp_path))
+        assert_same_rows(refreshed, run_sql(candle_store_sql.REFRESHED_FEATURES, awkward_dir))
         assert_same_rows(feature_table(spark, str(tmp_path)).read(), whole)
+        files.append(set(tmp_path.rglob("*")))
+    assert files[0] == files[1]
     last_written = spark.read.parquet(Output(spark, f"{tmp_path}/features").current())
     assert 0 < last_written.count() == refreshed.count() < whole.num_rows / 2
 
@@ -120,3 +158,29 @@ def test_files_may_be_merged_in_any_order_and_again(spark, awkward_rows, awkward
         land(tmp_path, "factor_files", arriving)
         merged = factor_history_upsert(spark, data_dir, store_dir)
     assert_same_rows(merged, run_sql(factor_files_sql.MERGED_HISTORY, awkward_dir))
+
+
+def land_files(folder: Path, *texts: str) -> str:
+    rows = [{"file_id": number, "series_id": 1, "csv_text": text} for number, text in enumerate(texts)]
+    return land(folder, "factor_files", rows * 2)
+
+
+def test_further_factors_of_the_history_are_merged_and_scored(spark, tmp_path):
+    days = [{"row_id": day, "series_id": 1, "date_id": day, "m1": day, TARGET: day / 1000} for day in range(5)]
+    land(tmp_path, "factor_history", arrow_table("factor_history", days).rename_columns({"m1": "M40"}))
+    data_dir = land_files(tmp_path, f"date_id,M40,{TARGET}\n9,7,0\n")
+    assert frame(factor_history_upsert(spark, data_dir), "date_id")["m40"].tolist() == [0, 1, 2, 3, 4, 7]
+    assert saved_model_scoring(spark, data_dir).first().predicted_return == pytest.approx(0.007)
+
+
+def test_onboarding_keeps_the_new_factors_of_winning_records_and_refits(spark, tmp_path):
+    days = [{"row_id": day, "series_id": 1, "date_id": day, "m1": day, TARGET: day % 2 / 100} for day in range(4)]
+    land(tmp_path, "factor_history", days)
+    overruled = f"date_id,S9,{TARGET}\n3,1,0\n"
+    winning = f"M4,date_id,m10,T1,x1,{TARGET}\n2,3,5,,1,0.02\n,-1,1,n/a,1,0\n"
+    scored = frame(factor_onboarding_job(spark, land_files(tmp_path, overruled, winning)), *DAY_KEY)
+    assert scored["new_factors"].tolist() == ["m10", "", "", "", "m10,m4"]
+    assert scored["file_id"].fillna(-1).tolist() == [1, -1, -1, -1, 1] and set(scored["n_factors"]) == {20}
+    factors = np.array([[1, 0, 0, 1], [1, 0, 0, 0], [1, 1, 0, 0], [1, 2, 0, 0], [1, 0, 2, 5]])
+    expected = factors @ np.linalg.lstsq(factors, [0, 0, 0.01, 0, 0.02])[0]
+    np.testing.assert_allclose(scored["allocation"], np.clip(1 + 50 * expected, 0, 2))

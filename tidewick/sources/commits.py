@@ -5,6 +5,7 @@ A run that stops early leaves no record, so its files are never read. Nothing is
 ``superseded`` lists what a retention policy may clear. There is one writer per path at a time.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tidewick.sources.files import count_matches, create_text, entry_names, read_text
+from tidewick.sources.files import create_text, entry_names, exists, read_text
 from tidewick.workspace import new_folder
 
 
@@ -53,7 +54,15 @@ class Output:
         create_text(self.spark, self._record(number + 1), json.dumps({"folders": [*live[:keep], name]}))
 
     def _latest(self) -> tuple[int, list[str]]:
-        number = count_matches(self.spark, f"{self.path}/_commits", "*.json")
+        """Records are numbered without gaps, so doubling and bisection find the last without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._record(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
         return number, json.loads(read_text(self.spark, self._record(number)))["folders"] if number else []
 
     def _record(self, number: int) -> str:

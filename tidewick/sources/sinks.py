@@ -23,9 +23,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, options: Mapping[str, Any] | None = None) -> DataFrame:
     """Write a table and return it as read back, so that later steps do not compute it again."""
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
