@@ -3,6 +3,8 @@
 import re
 from datetime import date, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.building import arrow_table, candle, land
 from tidewick.operators.bars import Selection
 from tidewick.operators.long_series import LongSeries
-from tidewick.operators.requests import check_requests
+from tidewick.operators.mixed_series import MixedSeries
+from tidewick.operators.requests import check_requests, rows_in_spans
 from tidewick.operators.skew import hash_salt, salted_join
 from tidewick.plans import (
     candle_backtests,
@@ -24,7 +27,7 @@ from tidewick.plans import (
     polls,
     requests,
 )
-from tidewick.sources.tables import load_bars
+from tidewick.sources.tables import factor_series, load_bars, load_delivered_days
 
 
 @pytest.fixture(autouse=True)
@@ -69,6 +72,39 @@ def test_shuffles_are_few_and_none_gathers_or_pairs_all_rows(spark, small_dir, p
     assert not re.search("SinglePartition|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize("report", [polls.long_series_rolling, polls.long_series_drawdown])
+def test_polls_are_shuffled_three_times_counting_what_is_pinned(spark, small_dir, plan_of, monkeypatch, report):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    plans.append(plan_of(report(spark, small_dir)))
+    inputs = re.findall(r"Exchange (?:hash|range)partitioning.*\n(?=(.*))", "\n".join(plans))
+    summaries = [step for step in inputs if re.search(r"Aggregate\(keys?=\[market#\d+, _block", step)]
+    assert len(inputs) - len(summaries) == 3
+
+
+@pytest.mark.parametrize(
+    "report", [load_delivered_days, factor_files.factor_csv_schema_inference, factor_files.factor_csv_validation]
+)
+def test_the_text_of_a_file_is_never_shuffled(spark, small_dir, capsys, report):
+    report(spark, small_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert len(shuffled) == 1 and not re.search("csv_text|records", shuffled[0])
+
+
+def test_a_long_series_is_found_however_small_its_file_is(spark, tmp_path):
+    path, days = tmp_path / "factor_history.parquet", pa.table({"series_id": [7] * 200_000, "date_id": range(200_000)})
+    pq.write_table(days, path, use_dictionary=False, column_encoding="DELTA_BINARY_PACKED")
+    series = factor_series(spark, str(tmp_path))
+    assert path.stat().st_size < 10_000 and isinstance(series, MixedSeries) and series.long_keys == (7,)
+
+
+def test_spans_that_all_want_one_stretch_of_one_market_are_spread_over_tasks(spark):
+    spans = spark.range(2000).selectExpr("id", "'HOT' AS market", "33 + id % 4 AS low", "40L AS high")
+    fetched = rows_in_spans(spans, spark.range(99).selectExpr("'HOT' AS market", "id AS position"), "low", "high")
+    assert largest_task_share(fetched) < 0.5 and fetched.count() == 500 * (8 + 7 + 6 + 5)
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, small_dir, plan_of):
     plan = plan_of(candle_backtests.momentum_backtest(spark, small_dir))
     assert "struct<arrival_id:bigint,market:string,candle_date_time_kst:string,trade_price:double>" in plan

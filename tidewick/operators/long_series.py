@@ -5,8 +5,8 @@ of the table takes a third of the blocks. The part of a series inside one block
 scanned by itself, one summary row per segment is scanned across the series, and the outcome is joined back.
 
 Block boundaries come from sampling, so the blocks are checkpointed before they are read twice. There are at most
-``spark.sql.shuffle.partitions`` blocks and only the first and last series of a block can reach beyond it, which
-bounds everything that is broadcast here at two rows per block.
+``spark.sql.shuffle.partitions`` blocks and only the first and last series of a block can reach beyond it, so what
+segments inherit is small. It is still measured before it is broadcast.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,7 +20,7 @@ from tidewick.columns import quoted
 from tidewick.kernels.ewm import TELLING, Ewm, link_segments
 from tidewick.operators.series import NEEDED, FrameStep, Series, mark_needed
 from tidewick.operators.skew import salted_join
-from tidewick.workspace import pin
+from tidewick.workspace import measure, pin
 
 TILE_ROWS = 10_000
 
@@ -43,15 +43,20 @@ class LongSeries(Series):
         return self.tiled(numbered, step, before, after, position="_place").drop("_place", "_rows")
 
     def tiled(self, numbered: DataFrame, step: FrameStep, before: int, after: int, position: str) -> DataFrame:
-        """``framed`` for rows that already have their ``position``.
+        """``framed`` for rows that already have their ``position``."""
+        return self._in_tiles(numbered, step, before, after, position).drop(TILE)
 
-        Each series is cut into tiles, and the rows near an edge are lent to the tiles whose frames reach them.
-        """
+    def framed_and_compounded(self, df: DataFrame, step: FrameStep, before: int, **curves: str) -> DataFrame:
+        """``compounded`` over returns that ``step`` computes. Its tiles serve as the segments, saving two shuffles."""
+        tiles = self._in_tiles(self.numbered(df, "_place", "_rows"), step, before, 0, "_place")
+        return self._compounded_segments(tiles.drop("_place", "_rows").withColumnRenamed(TILE, BLOCK), curves)
+
+    def _in_tiles(self, numbered: DataFrame, step: FrameStep, before: int, after: int, position: str) -> DataFrame:
+        """Each series is cut into tiles, and the rows near an edge are lent to the tiles whose frames reach them."""
         size = self.tile_rows
         reached = f"sequence(greatest({position} - {after}, 0) div {size}, ({position} + {before}) div {size})"
         lent = numbered.withColumn(TILE, F.explode(F.expr(reached)))
-        computed = step(lent, Series((*self.by, TILE), (position,)).window)
-        return computed.where(f"{position} div {size} = {TILE}").drop(TILE)
+        return step(lent, Series((*self.by, TILE), (position,)).window).where(f"{position} div {size} = {TILE}")
 
     def numbered(self, df: DataFrame, position: str = "position", length: str = "length") -> DataFrame:
         rows = pin(self._with_row_ids(self._ranged(df).sortWithinPartitions(*self.keys)))
@@ -97,12 +102,15 @@ class LongSeries(Series):
         return self._inherit(rows, carried, whole).drop(BLOCK)
 
     def compounded(self, df: DataFrame, **curves: str) -> DataFrame:
+        return self._compounded_segments(self._blocked(df), curves)
+
+    def _compounded_segments(self, blocked: DataFrame, curves: Mapping[str, str]) -> DataFrame:
         """Scale each segment's own curve by the equity it inherits.
 
         A negative inherited equity turns the segment's trough into its peak, so both are tracked.
         """
         local = self._within_segment
-        rows = local.compounded(self._blocked(df), **curves)
+        rows = local.compounded(blocked, **curves)
         rows = pin(rows.withColumns({f"{name}_trough": F.min(name).over(local.so_far) for name in curves}))
 
         summaries, inherited, records, whole = [], {}, {}, {}
@@ -177,7 +185,8 @@ class LongSeries(Series):
             F.sum("_size").over(Window.partitionBy(*self.by)).alias("_total"),
         )
         placed = {position: F.col(ROW) + F.col("_offset"), length: F.col("_total")}
-        return rows.join(offsets, self._segment).withColumns(placed).drop(BLOCK, ROW, "_offset", "_total")
+        joined = rows.join(measure(offsets).for_join, self._segment)
+        return joined.withColumns(placed).drop(BLOCK, ROW, "_offset", "_total")
 
     def _with_totals(self, df: DataFrame, totals: Callable[[DataFrame, tuple[str, ...]], DataFrame]) -> DataFrame:
         """Join one row per series to its segments. A table that is one series gets a constant key for that."""
@@ -214,8 +223,8 @@ class LongSeries(Series):
         return counted.where("_segments > 1").drop("_segments")
 
     def _inherit(self, rows: DataFrame, carried: DataFrame, corrected: Mapping[str, Column]) -> DataFrame:
-        """Correct the rows with what their segment inherits. The summaries are computed before they are broadcast."""
-        joined = rows.join(F.broadcast(pin(carried)), self._segment, "left").withColumns(corrected)
+        """Correct the rows with what their segment inherits."""
+        joined = rows.join(measure(carried).for_join, self._segment, "left").withColumns(corrected)
         return joined.drop(*(name for name in carried.columns if name not in self._segment))
 
 

@@ -39,8 +39,8 @@ def long_series_ewm(spark: SparkSession, data_dir: str, series: LongSeries = MAR
 
 def long_series_drawdown(spark: SparkSession, data_dir: str, series: LongSeries = MARKET_POLLS) -> DataFrame:
     """Give every poll the equity of holding its market since the first poll, the peak so far and the drawdown."""
-    returns = series.framed(_load_polls(spark, data_dir), _with_return, before=1).drop("close")
-    curves = series.compounded(returns, equity="ret").withColumnRenamed("equity_peak", "peak")
+    curves = series.framed_and_compounded(_load_polls(spark, data_dir), _with_return, before=1, equity="ret")
+    curves = curves.withColumnRenamed("equity_peak", "peak")
     return curves.select("arrival_id", "market", "equity", "peak", drawdown("equity", "peak").alias("drawdown"))
 
 
