@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tidewick.columns import CANDLE_FIELDS, FACTORS, LAGGED_OUTCOMES, OUTCOMES
+from tidewick.models.ensemble import EnsembleSettings
 from tidewick.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -27,6 +29,9 @@ BAD_TIMES += ("2025-01-05T09:00:00Z", " 2025-01-05T09:00:00", "2025-01-05T09:00:
 LAST_DAY = date(2025, 12, 5)
 LANDED = datetime(2025, 12, 6, tzinfo=UTC)
 
+# For tests of behaviour that does not depend on a model's accuracy.
+TWO_TREES = EnsembleSettings(*(replace(settings, trees=2, patience=None) for settings in EnsembleSettings()))
+
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """The rows in the layout of the input table ``name``. Columns that they leave out are null."""

@@ -1,16 +1,16 @@
 """The files that jobs leave beside the rows they return."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.building import land
+from tests.building import TWO_TREES, land
 from tests.comparing import assert_same_rows, current_days, run_sql
 from tidewick.columns import DAY_KEY, FACTORS
-from tidewick.models.trees import MAX_TREES_SETTING
 from tidewick.operators.imputation import standardize
 from tidewick.operators.series import FACTOR_DAYS
 from tidewick.plans import (
@@ -93,9 +93,9 @@ def test_a_momentum_rerun_replaces_the_allocations_and_can_fall_back_on_other_co
     assert pd.read_parquet(folder / "allocations")["allocation"].tolist() == pytest.approx([1.5])
 
 
-def test_holdout_days_never_inform_the_model_and_flat_ones_are_reported(run, configure, awkward_rows, tmp_path, caplog):
-    configure(MAX_TREES_SETTING, 2)
-    _, folder = run(holdout.holdout_report_job)
+def test_holdout_days_never_inform_the_model_and_flat_ones_are_reported(run, awkward_rows, tmp_path, caplog):
+    job = partial(holdout.holdout_report_job, settings=TWO_TREES.classifier)
+    _, folder = run(job)
     assert {2, 4} <= set(pd.read_parquet(folder / "flat_series")["series_id"])
     assert "hardly move" in caplog.text
 
@@ -106,6 +106,6 @@ def test_holdout_days_never_inform_the_model_and_flat_ones_are_reported(run, con
     history = land(tmp_path, "factor_history", [flipped(row) for row in awkward_rows["factor_history"]])
     before, after = (
         pd.read_parquet(where / "daily").query("date_id <= 1400").set_index(list(DAY_KEY))["p_up"].sort_index()
-        for where in (folder, run(holdout.holdout_report_job, history)[1])
+        for where in (folder, run(job, history)[1])
     )
     pd.testing.assert_series_equal(before, after)

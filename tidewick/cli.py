@@ -11,6 +11,9 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewick import plans, streaming
+from tidewick.functions.allocation import Blend
+from tidewick.models.ensemble import EnsembleSettings
+from tidewick.models.trees import TreeSettings
 from tidewick.operators.backtest import MODEL_KINDS
 from tidewick.operators.bars import DEFAULT_SELECTION, Selection
 from tidewick.plans.candle_backtests import BacktestSettings, run_candle_backtest
@@ -61,12 +64,27 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = {name: getattr(args, name) for name in FOLDER_OPTIONS if getattr(args, name)}
     if args.interval:
         options["pace"] = Pace(interval=args.interval)
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+    if args.weights:
+        options["blend"] = Blend(**dict(zip(("w_classifier", "w_boosted", "w_deep"), args.weights)))
+    parameters = inspect.signature(job).parameters
+    if args.tree_settings:
+        default = parameters["settings"].default if "settings" in parameters else None
+        options["settings"] = _tree_settings(spark, args.tree_settings, isinstance(default, EnsembleSettings))
+    if unknown := options.keys() - parameters.keys():
         raise ValueError(f"{args.name} takes no {', '.join(sorted(unknown))}")
     result = job(spark, args.data_dir, **options)
     return write_parquet(result, args.save) if args.save else result
 
 
+def _tree_settings(spark: SparkSession, given: Sequence[str], per_member: bool) -> TreeSettings | EnsembleSettings:
+    paths = dict(item.partition("=")[::2] for item in given)
+    if per_member and paths.keys() <= set(EnsembleSettings._fields):
+        return EnsembleSettings(**{member: TreeSettings.load(spark, path) for member, path in paths.items()})
+    if not per_member and len(given) == 1:
+        return TreeSettings.load(spark, *given)
+    raise ValueError(f"give one file, or for an ensemble MEMBER=FILE for any of {', '.join(EnsembleSettings._fields)}")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return candle_ingest_job(spark, args.data_dir, args.output_dir, Selection(args.start, args.end, args.markets))
 
@@ -101,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, meaning in FOLDER_OPTIONS.items():
         run.add_argument(f"--{name.replace('_', '-')}", help=meaning)
     run.add_argument("--interval", help="keep a stream running, with a batch every so often, such as '1 minute'")
+    run.add_argument("--tree-settings", nargs="+", help="a JSON file of tree settings; MEMBER=FILE for an ensemble")
+    run.add_argument("--weights", nargs=3, type=float, help="blend weights of the classifier, boosted and deep model")
     run.add_argument("--save", help="also write the result to this new Parquet folder")
     run.set_defaults(action=_run)
 
