@@ -25,10 +25,11 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take the lines that three or more documents share out of all but one, and bring ``n_chars`` up to date.
 
-    Every row stays, even with no line left; a null text stays null, and repeated rows count as one document.
+    A document that this leaves blank goes. A null text stays null, and repeated rows count as one document.
     """
     cleaned = remove_repeated_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
-    updated = cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    updated = left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
     return updated.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -44,5 +44,5 @@ def test_fingerprints_of_odd_rows_are_equal_exactly_when_their_paragraphs_are(sp
     rows = with_fingerprint(with_clashes(documents(spark, ODD_ROWS))).collect()
     assert len(rows) == len(ODD_ROWS)
     assert all((a.fingerprint == b.fingerprint) == (digests(a.text) == digests(b.text)) for a in rows for b in rows)
-    assert {row.fingerprint for row in rows if not row.text} == {""}
+    assert {row.fingerprint for row in rows if not row.text} == {f"{WIDTH};"}
     assert with_fingerprint(documents(spark, [])).collect() == []

@@ -25,9 +25,9 @@ def with_fingerprint(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Add ``fingerprint``, a string of at most ``HASHES * width`` cells however long the text is.
 
     A paragraph is a line without the ASCII white space at its ends. Blank and repeated paragraphs, and their order,
-    do not count. Equal texts have equal fingerprints, and that of a null or empty text is the empty string.
+    do not count. Equal texts have equal fingerprints, and that of a null or empty text has no cells.
     """
-    return docs.withColumn("fingerprint", sketch_to_string(sketch(paragraph_digests("text"), width)))
+    return docs.withColumn("fingerprint", sketch_to_string(sketch(paragraph_digests("text"), width), width))
 
 
 def with_changes(versions: DataFrame, old_text: str, new_text: str, width: int = WIDTH) -> DataFrame:
@@ -105,14 +105,16 @@ def reconcile(old: Column, new: Column, width: int = WIDTH) -> Column:
     return let(F.array(old, new), lambda both: compare(both[0], both[1]))
 
 
-def sketch_to_string(cells: Column) -> Column:
-    """A sketch as text, for keeping beside a document or sending in its place."""
-    return F.array_join(F.transform(cells, lambda cell: F.concat_ws(":", *(cell[name] for name in CELL_FIELDS))), ",")
+def sketch_to_string(cells: Column, width: int = WIDTH) -> Column:
+    """A sketch as text, to keep beside a document. It starts with the width, as only equal widths can be compared."""
+    spelled = F.transform(cells, lambda cell: F.concat_ws(":", *(cell[name] for name in CELL_FIELDS)))
+    return F.concat(F.lit(f"{width};"), F.array_join(spelled, ","))
 
 
 def sketch_from_string(fingerprint: Column | str) -> Column:
     """The inverse of ``sketch_to_string``."""
-    cells = F.transform(F.array_remove(F.split(fingerprint, ","), ""), lambda cell: F.split(cell, ":"))
+    spelled = F.array_remove(F.split(F.substring_index(fingerprint, ";", -1), ","), "")
+    cells = F.transform(spelled, lambda cell: F.split(cell, ":"))
     return F.transform(cells, lambda cell: _cell(*(cell[i].cast(kind) for i, kind in enumerate(CELL_FIELDS.values()))))
 
 

@@ -57,7 +57,8 @@ def shingle_set(text: bytes, similarity: Similarity) -> np.ndarray:
     words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
     if not len(words):
         return words
-    return np.unique(np.correlate(words, similarity.multipliers[0, : min(similarity.shingle_words, len(words))]))
+    hashes = np.sort(np.correlate(words, similarity.multipliers[0, : min(similarity.shingle_words, len(words))]))
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
 def signature(text: bytes, similarity: Similarity) -> dict:
