@@ -49,7 +49,8 @@ def split_files(files: DataFrame) -> DataFrame:
         F.expr("slice(lines, 2, size(lines)) AS records"),
     )
     defect = f"""CASE WHEN header IS NULL THEN 'empty' WHEN NOT array_contains(names, 'date_id') THEN 'no_date_id'
-                      WHEN NOT array_contains(names, '{TARGET}') THEN 'no_target' WHEN is_cut THEN 'unclosed_quote' END"""
+                      WHEN NOT array_contains(names, '{TARGET}') THEN 'no_target'
+                      WHEN is_cut THEN 'unclosed_quote' END"""
     return headed.withColumn("names", F.transform("header", F.lower)).withColumn("defect", F.expr(defect))
 
 
