@@ -13,6 +13,7 @@ from tidewick.llm.kernels.words import Words, bounds_of, chunks, cut, ids_as_byt
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONG_WORD_BYTES = 128
+BLOCK_BYTES = 10 << 20
 BYTES_PER_SEARCH = 256 << 10
 MAX_KNOWN_BYTES = 32 << 20
 DOCUMENTS_PER_BATCH = 500
@@ -25,7 +26,7 @@ def blocks_of_words(batches: Iterable[pa.RecordBatch], apart: np.ndarray) -> Ite
     """
     known = nothing = pa.array([], pa.binary())
     for batch in batches:
-        for part in chunks(batch["text"]):
+        for part in chunks(batch["text"], BLOCK_BYTES):
             fragments = cut(batch["text"][part], _between_sign_and_space)
             counts, matches = _matches(fragments.distinct, apart)
             known = known if known.nbytes < MAX_KNOWN_BYTES else nothing
