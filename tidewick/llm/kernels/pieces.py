@@ -10,6 +10,9 @@ from tidewick.llm.kernels.words import chunks, cut
 # A private-use character. Between two of them a string gets no leading space and merges with nothing.
 FENCE = "\ue000"
 
+# How the model spells a space. Here it is the one byte again, so that a cut can tell it from other signs.
+SPACE_MARK = "▁"
+
 STRINGS_PER_CALL = 20_000
 
 
@@ -17,7 +20,8 @@ def lengths_alone(model: SentencePieceProcessor, strings: pa.Array) -> np.ndarra
     """How many tokens the model's merges make of each normalized string on its own."""
     fences, lengths = len(model.encode(2 * FENCE)), []
     for start in range(0, len(strings), STRINGS_PER_CALL):
-        fenced = [f"{FENCE}{string}{FENCE}" for string in strings[start : start + STRINGS_PER_CALL].to_pylist()]
+        marked = pc.replace_substring(strings[start : start + STRINGS_PER_CALL], " ", SPACE_MARK)
+        fenced = [f"{FENCE}{string}{FENCE}" for string in marked.to_pylist()]
         lengths += map(len, model.encode(fenced, num_threads=1))
     return np.array(lengths, np.int32) - fences
 
@@ -26,8 +30,8 @@ def count_tokens(texts: pa.Array, model: SentencePieceProcessor, whole: pa.Array
     """Cut the texts between bytes that are ``apart``, count the pre-tokens in ``whole`` as 1, and merge the others."""
     counts = np.zeros(len(texts), np.int64)
     for part in chunks(texts):
-        normalized = pa.array((model.normalize(text.as_py() or "") for text in texts[part]), pa.large_string())
-        pre_tokens = cut(normalized, lambda before, after: apart[before, after])
+        normalized = (model.normalize(text.as_py() or "").replace(SPACE_MARK, " ") for text in texts[part])
+        pre_tokens = cut(pa.array(normalized, pa.large_string()), lambda before, after: apart[before, after])
         distinct = pre_tokens.distinct.cast(pa.string())
         needs_merging = ~pc.is_in(distinct, whole).to_numpy(zero_copy_only=False)
         lengths = np.ones(len(distinct), np.int32)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidewick.llm.kernels.pieces import FENCE, count_tokens, lengths_alone
+from tidewick.llm.kernels.pieces import FENCE, SPACE_MARK, count_tokens, lengths_alone
 from tidewick.llm.kernels.words import never_joined
 
 UTF8_CONTINUATION_BYTES = slice(0x80, 0xC0)
@@ -32,8 +32,8 @@ def prove_whole_tokens(model_path: Path | str) -> WholeTokenProof:
     """Encode every string of the vocabulary alone. Being listed is not enough: the merges must also lead to it."""
     model = SentencePieceProcessor(model_file=str(model_path))
     ids = range(model.vocab_size())
-    reserved = model.is_byte, model.is_control, model.is_unknown
-    strings = [model.id_to_piece(i) for i in ids if not any(is_reserved(i) for is_reserved in reserved)]
+    ordinary = (i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)))
+    strings = [model.id_to_piece(i).replace(SPACE_MARK, " ") for i in ordinary]
     if not any(map(model.is_byte, ids)) or any(FENCE in string and string != FENCE for string in strings):
         raise ValueError(f"{model_path} must have byte fallback, and must not merge U+{ord(FENCE):X} with anything")
     apart = never_joined(string.encode() for string in strings)
