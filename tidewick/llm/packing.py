@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewick.llm.expressions import WHITE_SPACE, or_empty, unused_name
+from tidewick.llm.expressions import WHITE_SPACE, or_empty
 from tidewick.llm.kernels.sequences import fill_sequences, token_pieces
 from tidewick.operators.skew import join_lookup
 from tidewick.workspace import measure, spread, stage
@@ -68,22 +68,22 @@ def assign_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFra
     Sequence ids are unique but not consecutive. Pieces of equal length are placed in the order of ``doc_id`` and
     ``start``, and each copy of a repeated piece gets a place of its own. An empty table stays empty.
     """
-    row, pool = unused_name(pieces, "row"), unused_name(pieces, "pool")
     costed = pieces.drop("sequence_id", "offset").withColumn("cost", packing.cost(F.col("length")))
-    staged = stage(costed.withColumn(row, F.monotonically_increasing_id()), "pieces")
-    tokens, longest = staged.select(F.sum("length"), F.max("length")).first()
+    staged = stage(costed.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")), "pieces")
+    tokens, longest = staged.select(F.sum("piece.length"), F.max("piece.length")).first()
     if (longest or 0) > (capacity := packing.capacity):
         raise ValueError(f"a piece of {longest} tokens does not fit a sequence of {capacity}")
 
     def pack(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-        members = members.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-        sequences, offsets = fill_sequences(members["length"].to_numpy(), members["cost"].to_numpy(), capacity)
-        placed = members.drop_columns(pool).append_column("sequence_id", pa.array(key[0].as_py() << 32 | sequences))
-        return placed.append_column("offset", pa.array(offsets))
+        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+        own = pa.Table.from_struct_array(members["piece"]).sort_by(order)
+        sequences, offsets = fill_sequences(own["length"].to_numpy(), own["cost"].to_numpy(), capacity)
+        places = {"sequence_id": key[0].as_py() << 32 | sequences, "offset": offsets}
+        return pa.table({"piece": own.to_struct_array(), **places})
 
-    pooled = _with_pool(staged, row, pool, math.ceil((tokens or 1) / (packing.pool_sequences * capacity)))
-    schema = pooled.drop(pool).withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long"))).schema
-    return spread(pooled, pool).groupBy(pool).applyInArrow(pack, schema)
+    pooled = _with_pool(staged, math.ceil((tokens or 1) / (packing.pool_sequences * capacity)))
+    schema = pooled.selectExpr("piece", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
+    return spread(pooled, "pool").groupBy("pool").applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
 
 
 def build_sequences(placed: DataFrame, pad_id: int = 0, packing: Packing = Packing()) -> DataFrame:
@@ -102,14 +102,13 @@ def build_sequences(placed: DataFrame, pad_id: int = 0, packing: Packing = Packi
     return sequences.withColumns(columns).drop("pieces")
 
 
-def _with_pool(pieces: DataFrame, row: str, pool: str, pools: int) -> DataFrame:
-    """Replace the unique ``row`` by a pool drawn from the piece's identity, or from ``row`` if it has many copies."""
-    identity, copies = unused_name(pieces, "identity"), unused_name(pieces, "copies")
-    keyed = pieces.withColumn(identity, F.xxhash64("doc_id", "start"))
-    crowded = keyed.groupBy(identity).agg(F.count("*").alias(copies)).where(F.col(copies) > MAX_COPIES_PER_POOL)
-    draw = F.when(F.col(copies).isNull(), F.col(identity)).otherwise(F.xxhash64(row))
-    marked = join_lookup(keyed, measure(crowded), identity, row, "left")
-    return marked.withColumn(pool, F.pmod(draw, F.lit(pools))).drop(identity, copies, row)
+def _with_pool(pieces: DataFrame, pools: int) -> DataFrame:
+    """Draw each piece's ``pool`` from its identity, or from its unique ``row`` if it has many copies."""
+    keyed = pieces.withColumn("identity", F.xxhash64("piece.doc_id", "piece.start"))
+    crowded = keyed.groupBy("identity").count().where(F.col("count") > MAX_COPIES_PER_POOL)
+    draw = F.when(F.isnull("count"), F.col("identity")).otherwise(F.xxhash64("row"))
+    marked = join_lookup(keyed, measure(crowded), "identity", "row", "left")
+    return marked.select("piece", F.pmod(draw, F.lit(pools)).alias("pool"))
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
