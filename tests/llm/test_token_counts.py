@@ -37,7 +37,7 @@ def test_whole_tokens_are_never_merged_and_other_words_only_once(proof, monkeypa
 
     monkeypatch.setattr(pieces, "lengths_alone", recording)
     pieces.count_tokens(pa.array(["the house of the tidewick, and the tidewick."]), *proof)
-    assert merged == ["▁tidewick"]
+    assert merged == [" tidewick"]
 
 
 @given(st.lists(st.none() | st.text(max_size=9)), st.integers(1, 30))
