@@ -20,6 +20,7 @@ GRAM_HASH, PREFIX_HASH, SUFFIX_HASH = 0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35
 
 # The bytes of text that are labelled at once, times the number of labels.
 CHUNK_BUDGET = 32 << 20
+FEATURE_CHUNK_BYTES = 64 << 10
 
 CHAIN_WORDS = 32
 WORDS_PER_STEP = 512
@@ -126,7 +127,8 @@ def label_texts(texts: pa.Array, weights: np.ndarray, lexicons: Sequence[pa.Arra
     for part in chunks(texts, CHUNK_BUDGET // len(lexicons)):
         words = cut(texts[part], after_white_space)
         forms = word_forms(words.distinct)
-        potential = potentials(weights, *features(forms, lexicons), len(forms))
+        groups = [forms[some] for some in chunks(forms, FEATURE_CHUNK_BYTES)] or [forms]
+        potential = np.vstack([potentials(weights, *features(group, lexicons), len(group)) for group in groups])
         chances, _ = forward_backward(potential[words.numbers], words.bounds, weights[: len(lexicons)])
 
         count = len(words.bounds) - 1

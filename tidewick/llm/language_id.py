@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewick.llm.expressions import let, with_fields
 from tidewick.llm.kernels.crf import NOT_IN_WORDS, label_texts, new_weights, train
-from tidewick.operators.skew import hash_salt
-from tidewick.workspace import measure, pin, spread
+from tidewick.workspace import measure, pin, shuffle_partitions, spread
 
 UNDETERMINED = "und"
 
@@ -25,6 +24,7 @@ MAX_LANGUAGES = 500
 MAX_LEXICON_WORD_CHARS = 40
 PASSAGE_WORDS = range(3, 40)
 WORDS_PER_SHARD = 100_000
+PARTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -135,8 +135,10 @@ def _common_words(sample: DataFrame, count: int) -> dict[str, list[str]]:
 
 
 def _first_per_language(rows: DataFrame, count: int, *order: Column) -> DataFrame:
-    """The first ``count`` rows of each language, chosen from the first ``count`` of each of its hashed parts."""
-    for group in ["lang", hash_salt(rows, *rows.columns)], ["lang"]:
+    """The first ``count`` rows of each language, from those of its hashed parts, of which a task merges only a few."""
+    levels = math.ceil(math.log(shuffle_partitions(rows.sparkSession), PARTS_PER_MERGE))
+    parts = (F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS_PER_MERGE**level)) for level in range(levels, 0, -1))
+    for group in [*(["lang", part] for part in parts), ["lang"]]:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         rows = rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
     return rows
