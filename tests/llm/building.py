@@ -33,7 +33,7 @@ ODD_TEXTS = [
     "\n\n",
     "x",
     "  two  spaces   and\ttabs \r\n\v\f end  ",
-    "It's we'll THEY'RE 12345 3.14 ... !!!",
+    "It's we'll THEY'RE 12345 3.14 ... !!! ` `a` ```",
     "<s> </s> <unk> <|endoftext|> a<|startoftext|>b <0x0A>",
     "naïve café é ́ ﬁ İ ΟΔΟΣ ▁ ▁▁x  \x00 \x1c",
     "no break     x 　　y \x85z",

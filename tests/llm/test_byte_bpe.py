@@ -43,7 +43,7 @@ def test_the_lowest_rank_merges_first_and_ties_go_to_the_left(spark):
 
 @pytest.mark.parametrize(("allowance", "words_sent"), [(0, 7), (1000, 4)])
 def test_a_word_is_sent_once_for_as_long_as_it_is_remembered(monkeypatch, allowance, words_sent):
-    monkeypatch.setattr(pre_tokens, "MAX_KNOWN_BYTES", allowance)
+    monkeypatch.setattr("tidewick.llm.kernels.words.MAX_KNOWN_BYTES", allowance)
     texts = ["a b b", "", "a c b", "a d"]
     batches = [pa.record_batch({"doc_id": [1], "text": [text]}) for text in texts]
     blocks = list(pre_tokens.blocks_of_words(batches, never_joined([])))

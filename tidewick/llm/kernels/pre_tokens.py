@@ -7,35 +7,25 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from tidewick.llm.kernels.words import Words, bounds_of, chunks, cut, ids_as_bytes
+from tidewick.llm.kernels.words import BLOCK_BYTES, KnownWords, Words, bounds_of, chunks, cut, ids_as_bytes
 
 # How byte-level BPE vocabularies split a text before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONG_WORD_BYTES = 128
-BLOCK_BYTES = 10 << 20
 BYTES_PER_SEARCH = 256 << 10
-MAX_KNOWN_BYTES = 32 << 20
 DOCUMENTS_PER_BATCH = 500
 
 
 def blocks_of_words(batches: Iterable[pa.RecordBatch], apart: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per block of documents: the ``numbers`` of their words, and those ``words`` that are new in this task.
-
-    The new words are numbered from ``first``. Once the known words fill their allowance, numbering starts over.
-    """
-    known = nothing = pa.array([], pa.binary())
+    """One row per block of documents: the ``numbers`` of their words, and the new ``words``, from number ``first``."""
+    known = KnownWords()
     for batch in batches:
         for part in chunks(batch["text"], BLOCK_BYTES):
-            fragments = cut(batch["text"][part], _between_sign_and_space)
-            counts, matches = _matches(fragments.distinct, apart)
-            known = known if known.nbytes < MAX_KNOWN_BYTES else nothing
-            first, words = len(known), pa.concat_arrays([known, matches]).dictionary_encode()
-            known = words.dictionary
-            numbers = fragments.gather(pa.ListArray.from_arrays(bounds_of(counts), words.indices[first:]))
-            lists = {"words": known[first:], "doc_ids": batch["doc_id"][part], "bounds": numbers.offsets}
-            columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-            yield pa.record_batch(columns | {"numbers": [numbers.values.to_numpy().tobytes()], "first": [first]})
+            block = _block(batch[part], known, apart)
+            # This process now waits for Spark's merges, and Arrow would sit on its freed memory meanwhile.
+            pa.default_memory_pool().release_unused()
+            yield block
 
 
 def documents_of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,6 +40,18 @@ def documents_of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             doc_ids = block["doc_ids"].values[start : start + DOCUMENTS_PER_BATCH]
             id_bytes = ids_as_bytes(ids.values.to_numpy(), ids.offsets.to_numpy())
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "id_bytes": id_bytes})
+        pa.default_memory_pool().release_unused()
+
+
+def _block(docs: pa.RecordBatch, known: KnownWords, apart: np.ndarray) -> pa.RecordBatch:
+    fragments = cut(docs["text"], _between_sign_and_space)
+    counts, matches = _matches(fragments.distinct, apart)
+    words = matches.dictionary_encode()
+    first, new, word_numbers = known.add(words.dictionary)
+    numbers = fragments.gather(pa.ListArray.from_arrays(bounds_of(counts), word_numbers[words.indices.to_numpy()]))
+    lists = {"words": new, "doc_ids": docs["doc_id"], "bounds": numbers.offsets}
+    columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+    return pa.record_batch(columns | {"numbers": [numbers.values.to_numpy().tobytes()], "first": [first]})
 
 
 def _between_sign_and_space(before: np.ndarray, after: np.ndarray) -> np.ndarray:

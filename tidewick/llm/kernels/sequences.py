@@ -3,28 +3,34 @@
 import heapq
 import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tidewick.llm.kernels.words import after_white_space, bounds_of, chunks, cut, ids_as_bytes
+from tidewick.llm.kernels.words import BLOCK_BYTES, KnownWords, after_white_space, bounds_of, chunks, cut, ids_as_bytes
 
-BYTES_PER_CALL = 32 << 10
+BYTES_PER_CALL = 4 << 10
+
+# A rare sign that marks where each of several words that are encoded in one call ends.
+SEPARATOR = "`"
 
 
 def token_pieces(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, by_word: bool, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     """Each document's ids and ``end_id``, cut every ``capacity`` ids. ``by_word`` encodes each distinct word once."""
+    known, known_ids = KnownWords(), pa.array([], pa.list_(pa.uint32()))
     for batch in batches:
-        for part in chunks(batch["text"]):
+        for part in chunks(batch["text"], BLOCK_BYTES):
             if by_word:
                 words = cut(batch["text"][part], after_white_space)
-                encoded = words.gather(_encode(tokenizer, words.distinct))
+                kept, new, numbers = known.add(words.distinct)
+                known_ids = pa.concat_arrays([known_ids[:kept], _encode(tokenizer, new, _encode_together)])
+                encoded = words.gather(known_ids.take(numbers))
             else:
-                encoded = _encode(tokenizer, batch["text"][part])
+                encoded = _encode(tokenizer, batch["text"][part], _encode_apart)
             yield _pieces(batch["doc_id"][part], encoded, end_id, capacity)
 
 
@@ -54,14 +60,27 @@ def fill_sequences(lengths: np.ndarray, costs: np.ndarray, capacity: int) -> tup
     return sequences, offsets
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    lengths, ids = [], [np.zeros(0, np.uint32)]
-    for part in chunks(texts, BYTES_PER_CALL):
-        strings = texts[part].cast(pa.large_string()).to_pylist()
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        lengths += map(len, encodings)
-        ids.append(np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
-    return pa.ListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
+def _encode(tokenizer: Tokenizer, texts: pa.Array, encode_some: Callable) -> pa.ListArray:
+    texts = texts.cast(pa.large_string())
+    parts = [texts[part] for part in chunks(texts, BYTES_PER_CALL)] or [texts]
+    ids, lengths = zip(*(encode_some(tokenizer, part.to_numpy(zero_copy_only=False).tolist()) for part in parts))
+    return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
+
+
+def _encode_apart(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and how many each has."""
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = itertools.chain.from_iterable(encoding.ids for encoding in encodings)
+    return np.fromiter(ids, np.uint32), np.fromiter(map(len, encodings), np.int64)
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The same for words, as one text, which is much faster. If the separator's id is ambiguous they go apart."""
+    ids, _ = _encode_apart(tokenizer, [f" {SEPARATOR} ".join(["", *words, ""])])
+    marks = np.flatnonzero(ids == ids[-1:])
+    if len(marks) != len(words) + 1 or marks[0] != 0:
+        return _encode_apart(tokenizer, words)
+    return np.delete(ids, marks), np.diff(marks) - 1
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:

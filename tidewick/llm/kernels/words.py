@@ -5,9 +5,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 32 << 20
 
+# For tasks that remember their words: the text in one block, and the bytes of words at which they start over.
+BLOCK_BYTES = 8 << 20
+MAX_KNOWN_BYTES = 32 << 20
+
 
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``distinct[numbers[bounds[i]:bounds[i + 1]]]``."""
@@ -26,6 +31,25 @@ class Words(NamedTuple):
         return pa.ListArray.from_arrays(lists.offsets.take(self.bounds), lists.values)
 
 
+class KnownWords:
+    """Numbers the distinct words of a task from block to block. Once they fill their allowance it starts over."""
+
+    def __init__(self) -> None:
+        self.words = pa.array([], pa.binary())
+
+    def add(self, words: pa.Array) -> tuple[int, pa.Array, np.ndarray]:
+        """For distinct ``words``: how many earlier ones are still known, those that are new, and each one's number."""
+        kept = len(self.words) if self.words.nbytes < MAX_KNOWN_BYTES else 0
+        # The hash table is built from the block's words, which are far fewer than the known ones.
+        places = pc.index_in(self.words[:kept], words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(numbers < 0).cast(pa.binary())
+        numbers[numbers < 0] = kept + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words[:kept], new])
+        return kept, new, numbers
+
+
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

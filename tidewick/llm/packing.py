@@ -48,7 +48,7 @@ def tokenize_into_pieces(
 
     Per piece: ``doc_id``, ``start`` within the document, ``length``, ``doc_tokens``, and ``ids`` as little-endian
     unsigned 32-bit integers. A null or empty text is ``end_id`` alone. Repeated rows and null ids are tokenized like
-    any other, and other columns are ignored.
+    any other, and other columns are ignored. A word is encoded once per partition, so large partitions pay.
     """
     tokenizer = Tokenizer.from_file(str(tokenizer_path))
     tokenizer.no_truncation()

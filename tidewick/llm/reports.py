@@ -14,7 +14,6 @@ from tidewick.llm.packing import assign_sequences, tokenize_into_pieces
 from tidewick.llm.sharding import regular_tree, with_shard, with_slot
 from tidewick.llm.token_counts import prove_whole_tokens, with_token_count
 from tidewick.llm.vocabularies import vocabulary_path
-from tidewick.sources.files import total_bytes
 from tidewick.sources.tables import table_path
 from tidewick.workspace import new_folder
 
@@ -24,8 +23,8 @@ RECORD_OVERHEAD_BYTES = 16
 # The id that follows each document in a packed sequence.
 END_OF_DOCUMENT = 2
 
-# Enough stored text for most of its words to repeat, whatever splits the session reads in.
-BYTES_PER_ENCODING_TASK = 128 << 20
+# Enough text for most of its words to repeat, whatever splits the session reads in.
+DOCUMENTS_PER_ENCODING_TASK = 50_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +90,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that those ids decode to."""
     vocabulary = byte_bpe.Vocabulary.read(vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    tasks = total_bytes(spark, table_path(data_dir, "documents")) // BYTES_PER_ENCODING_TASK
-    docs = read_documents(spark, data_dir).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-    return byte_bpe.encode(docs, vocabulary).select(
+    return byte_bpe.encode(_in_large_partitions(read_documents(spark, data_dir)), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("id_bytes", 256).alias("ids_sha256"),
@@ -108,6 +105,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of ``docs``, with a checksum of its ids, so that the ids themselves need not move."""
-    pieces = tokenize_into_pieces(docs, vocabulary_path("word_bpe_49k.json", tokenizer_dir), END_OF_DOCUMENT)
+    tokenizer = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
+    pieces = tokenize_into_pieces(_in_large_partitions(docs), tokenizer, END_OF_DOCUMENT)
     placed = assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "cost")
+
+
+def _in_large_partitions(docs: DataFrame) -> DataFrame:
+    """Join small splits, without a shuffle and without leaving a core idle, as a task encodes each word only once."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.coalesce(max(cores, docs.count() // DOCUMENTS_PER_ENCODING_TASK))
