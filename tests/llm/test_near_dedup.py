@@ -81,7 +81,7 @@ def test_a_long_path_and_a_star_each_become_one_component(spark):
     path = spark.range(150).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     star = spark.range(201, 400).select(F.lit(200).cast("long"), "id")
     nodes = spark.range(400).selectExpr("id AS node", "id AS component")
-    sizes = merge_components(measure(nodes), path.union(star)).rows.groupBy("component").count()
+    sizes = merge_components(measure(nodes), measure(path.union(star))).rows.groupBy("component").count()
     assert sorted(tuples(sizes, "count")) == [(1,)] * 49 + [(151,), (200,)]
 
 

@@ -9,16 +9,18 @@ from tidewick.operators.skew import join_lookup
 from tidewick.workspace import Measured, stage
 
 
-def merge_components(components: Measured, links: DataFrame) -> Measured:
+def merge_components(components: Measured, links: Measured) -> Measured:
     """Give one ``component`` to all nodes whose components are connected by ``links``.
 
     ``components`` has one row per ``node``, and ``links`` names two nodes as ``a`` and ``b``. In each step every
     component takes the name of its neighbour with the smallest hash, itself included, which leaves a constant share
     of them whatever the shape of the graph. No step gathers a component or a node's links in one task.
     """
+    if not links.size:
+        return components
     # The nodes travel with the links, as loops on their components, so that a step is one pass over one table.
     loops = components.rows.selectExpr("component AS a", "component AS b", "node AS row", "false AS is_link")
-    table = _renamed(links.selectExpr("a", "b", "xxhash64(a, b) AS row", "true AS is_link"), components)
+    table = _renamed(links.rows.selectExpr("a", "b", "xxhash64(a, b) AS row", "true AS is_link"), components)
     table = table.unionByName(loops)
     for step in itertools.count():
         remaining = Observation()

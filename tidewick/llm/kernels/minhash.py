@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -82,33 +82,57 @@ def signature(text: bytes, similarity: Similarity) -> dict:
     }
 
 
-def screen_tile(members: pa.StructArray, similarity: Similarity, partners: int | None) -> np.ndarray:
-    """For each seeking member, the nearest ``partners`` in other components that its size and sketch allow.
+def nearest_in_tile(members: pa.StructArray, similarity: Similarity, partners: int) -> np.ndarray:
+    """Each member's nearest ``partners`` candidates, as rows of node, partner, distance, and shingles of both."""
+    nodes, sizes = (members.field(name).to_numpy() for name in ("node", "n_shingles"))
+    distances = _distances(members, np.arange(len(nodes)), similarity)
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :partners]
+    own, rank = np.nonzero(np.take_along_axis(distances, nearest, axis=1) <= similarity.max_distance)
+    other = nearest[own, rank]
+    return np.stack([nodes[own], nodes[other], distances[own, other], sizes[own] + sizes[other]])
 
-    Gives one column per pair, with the rows: node, partner, distance of the sketches, and shingles of both.
-    """
-    nodes, components, sizes = (members.field(name).to_numpy() for name in ("node", "component", "n_shingles"))
-    seekers = np.flatnonzero(members.field("seeks").to_numpy(zero_copy_only=False))
-    sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint64).reshape(len(nodes), -1)
-    distances = np.bitwise_count(sketches[seekers, None] ^ sketches).sum(axis=2, dtype=np.int64)
-    smaller, larger = np.minimum.outer(sizes[seekers], sizes), np.maximum.outer(sizes[seekers], sizes)
-    is_excluded = (components[seekers, None] == components) | (100 * smaller < similarity.percent * larger)
-    distances[is_excluded] = similarity.sketch_bits + 1
 
-    nearest = np.argsort(distances, axis=1, kind="stable")[:, :partners]
-    seeker, rank = np.nonzero(np.take_along_axis(distances, nearest, axis=1) <= similarity.max_distance)
-    own, other = seekers[seeker], nearest[seeker, rank]
-    return np.stack([nodes[own], nodes[other], distances[seeker, other], sizes[own] + sizes[other]])
+def links_in_tile(members: pa.StructArray, similarity: Similarity) -> np.ndarray:
+    """Try every candidate of the seeking members on the full sets, and give one link for each merge of components."""
+    nodes, components = (members.field(name).to_numpy().copy() for name in ("node", "component"))
+    seekers = np.flatnonzero(members.field("seeks").to_numpy(zero_copy_only=False))
+    texts, links = members.field("text").cast(pa.large_binary()), [np.zeros((2, 0), np.int64)]
+    set_of = cache(lambda member: shingle_set(texts[member].as_py(), similarity))
+    for seeker, distances in zip(seekers, _distances(members, seekers, similarity)):
+        others = np.flatnonzero((distances <= similarity.max_distance) & (components != components[seeker]))
+        if len(others):
+            linked = others[_are_linked(set_of(seeker), [set_of(other) for other in others], similarity)]
+            joined, first = np.unique(components[linked], return_index=True)
+            components[np.isin(components, joined)] = components[seeker]
+            links.append(np.stack(np.broadcast_arrays(nodes[seeker], nodes[linked[first]])))
+    return np.hstack(links)
 
 
 def confirm_pairs(pairs: pa.Table, texts: pa.Table, similarity: Similarity) -> pa.Table:
     """Those pairs of nodes ``a`` and ``b`` whose full sets are similar enough."""
     contents = texts["text"].cast(pa.large_binary()).to_pylist()
     sets = {node: shingle_set(text, similarity) for node, text in zip(texts["node"].to_pylist(), contents)}
+    ends = zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())
+    verdicts = np.fromiter((_are_linked(sets[a], [sets[b]], similarity)[0] for a, b in ends), bool)
+    return pairs.select(["a", "b"]).filter(verdicts)
 
-    def is_linked(a: int, b: int) -> bool:
-        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-        return 100 * shared >= similarity.percent * (len(sets[a]) + len(sets[b]) - shared)
 
-    verdicts = pa.array(map(is_linked, pairs["a"].to_pylist(), pairs["b"].to_pylist()), pa.bool_())
-    return pairs.select(["a", "b"]).filter(verdicts)
+def _distances(members: pa.StructArray, seekers: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """In how many bits each seeker's sketch differs from each member's; in too many if no new link is possible.
+
+    Two sets overlap by no more than the smaller ``n_shared``, the shingles that a set has in common with any other.
+    """
+    components, sizes, shared = (members.field(name).to_numpy() for name in ("component", "n_shingles", "n_shared"))
+    sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint64).reshape(len(members), -1)
+    distances = np.bitwise_count(sketches[seekers, None] ^ sketches).sum(axis=2, dtype=np.int64)
+    overlap = np.minimum.outer(shared[seekers], shared)
+    is_possible = 100 * overlap >= similarity.percent * (np.add.outer(sizes[seekers], sizes) - overlap)
+    return np.where(is_possible & (components[seekers, None] != components), distances, similarity.sketch_bits + 1)
+
+
+def _are_linked(own: np.ndarray, others: list[np.ndarray], similarity: Similarity) -> np.ndarray:
+    """Whether a sorted set reaches the threshold with each of several others. None of them is empty."""
+    sizes, theirs = np.fromiter(map(len, others), np.int64), np.concatenate(others)
+    is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+    shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * shared >= similarity.percent * (len(own) + sizes - shared)

@@ -6,24 +6,32 @@
 4. Those are confirmed on their full sets, and the links are merged into components.
 
 Each node first tries only its nearest partners, which joins a large group of near copies with a few links per member.
-Then only pairs that are still in different components are looked at, and in the end all of them are.
+Then every pair that is still in different components is tried. That happens inside the tiles, which give back only
+the links that merge components, so the pairs of a large group never become rows.
 """
 
 import itertools
 import logging
 import math
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tidewick.llm.components import merge_components
 from tidewick.llm.expressions import document_key
-from tidewick.llm.kernels.minhash import Similarity, confirm_pairs, screen_tile, shingle_set, signature
+from tidewick.llm.kernels.minhash import (
+    Similarity,
+    confirm_pairs,
+    links_in_tile,
+    nearest_in_tile,
+    shingle_set,
+    signature,
+)
 from tidewick.operators.skew import join_lookup
 from tidewick.workspace import Measured, measure, pin, shuffle_partitions, spread, stage
 
@@ -32,24 +40,17 @@ log = logging.getLogger(__name__)
 SIGNATURE = pa.struct(
     {"n_shingles": pa.int64(), "set_digest": pa.binary(), "buckets": pa.list_(pa.int64()), "sketch": pa.binary()}
 )
-PAIR_COLUMNS = ["node", "partner", "distance", "shingles"]
 
+# A node takes one more place in its block for every so many shingles, which bounds the text in a tile.
 BLOCK_NODES = 256
+SHINGLES_PER_PLACE = 4096
+
 NEAREST_PARTNERS = 3
 TILES_PER_BATCH = 32
 SHINGLES_PER_CELL = 2_000_000
 CELLS_PER_PARTITION = 4
 
 
-class _Candidates(NamedTuple):
-    """Pinned ``pairs``, how many there are, their shingles in all, and whether some node may have more partners."""
-
-    pairs: DataFrame
-    size: int
-    shingles: int | None
-    may_have_more: bool | None
-
-
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
@@ -119,102 +120,100 @@ def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
     shared = join_lookup(banded, measure(buckets.where("n > 1").drop("n")), "bucket", "node")
     per_node = shared.groupBy("node").agg(F.collect_set("members").alias("buckets"))
-    return nodes.select("node", "document", "n_shingles", "sketch").join(per_node, "node")
+    return nodes.selectExpr("node", "document", "n_shingles", "n_shingles AS n_shared", "sketch").join(per_node, "node")
 
 
 def _components(nodes: Measured, texts: DataFrame, similarity: Similarity, block_nodes: int) -> Measured:
-    """The ``component`` of each ``node``. Nearest partners are tried for as long as most of them prove to be links."""
+    """The ``component`` of each ``node``. Nearest partners are tried for as long as they give more links than nodes."""
+
+    def nearest_links(among: Measured, so_far: Measured) -> Measured:
+        return _confirm(_nearest_pairs(_open_members(among.rows, so_far), similarity, block_nodes), texts, similarity)
+
     components = nodes._replace(rows=nodes.rows.select("node", F.col("node").alias("component")))
-    searched, every_pair, partners = nodes, False, NEAREST_PARTNERS
-    while searched.size:
-        tiles = _tiles(_open_members(searched.rows, components), block_nodes, every_pair)
-        candidates = _screen(tiles, similarity, partners)
-        links = _confirm(candidates, texts, similarity)
-        log.info("%d candidate pairs gave %d links", candidates.size, links.size)
-        if links.size:
-            components = merge_components(components, links.rows)
-        if not every_pair:
-            undecided = measure(_open_members(nodes.rows, components).select("node").distinct()).for_join
-            hopeful = _mostly_shared(nodes.rows.join(undecided, "node"), texts.join(undecided, "node"), similarity)
-            searched, every_pair = measure(hopeful), True
-        elif not candidates.may_have_more:
-            break
-        elif 3 * links.size < candidates.size:
-            partners = None
-    return components
+    components = merge_components(components, links := nearest_links(nodes, components))
+    undecided = measure(_open_members(nodes.rows, components).select("node").distinct())
+    hopeful = measure(_mostly_shared(nodes.rows, texts.join(undecided.for_join, "node"), similarity))
+    if not hopeful.size:
+        return components
+    while links.size > hopeful.size > block_nodes:
+        components = merge_components(components, links := nearest_links(hopeful, components))
+    members = _open_members(hopeful.rows, components)
+    return merge_components(components, _remaining_links(members, similarity, block_nodes))
 
 
 def _open_members(nodes: DataFrame, components: Measured) -> DataFrame:
     """The members of the buckets that hold several components, with the bucket's ``size`` and its ``largest`` one."""
     members = nodes.join(components.for_join, "node").withColumn("bucket", F.explode("buckets")).drop("buckets")
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    parts = members.groupBy("bucket", "component").agg(F.expr(f"sum(1 + n_shingles div {SHINGLES_PER_PLACE}) AS n"))
     largest = F.struct(F.max("n").alias("n"), F.max_by("component", "n").alias("component"))
     buckets = parts.groupBy("bucket").agg(F.sum("n").alias("size"), largest.alias("largest"))
     return join_lookup(members, measure(buckets.where("size > largest.n")), "bucket", "node")
 
 
-def _tiles(members: DataFrame, block_nodes: int, every_pair: bool) -> DataFrame:
-    """One row of ``members`` per tile: a random block of a bucket or, for ``every_pair``, two of its blocks.
+def _nearest_pairs(members: DataFrame, similarity: Similarity, block_nodes: int) -> Measured:
+    """Each node with its few nearest partners by sketch, from one random block of each of its buckets."""
+    tiled = members.withColumn("tile", _block_among(F.ceil(F.col("size") / block_nodes)))
+    search = partial(nearest_in_tile, similarity=similarity, partners=NEAREST_PARTNERS)
+    pairs = _search_tiles(tiled, [], search, ["node", "partner", "distance", "shingles"])
+    rank = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "partner"))
+    nearest = measure(pairs.withColumn("rank", rank).where(F.col("rank") <= NEAREST_PARTNERS).distinct())
+    log.info("%d pairs are nearest by their sketches", nearest.size)
+    return nearest
+
+
+def _remaining_links(members: DataFrame, similarity: Similarity, block_nodes: int) -> Measured:
+    """Enough links to merge all components that have any, from a tile for every two blocks of a bucket.
 
     A bucket's largest component gets blocks of its own that never meet each other, so its cost stays linear.
     """
+    seeks = F.col("component") != F.col("largest.component")
+    minor, major = (F.ceil(F.expr(size) / block_nodes) for size in ("size - largest.n", "largest.n"))
+    block = F.when(seeks, _block_among(minor)).otherwise(minor + _block_among(major))
+    others = F.array_remove(F.sequence(F.lit(0), F.when(seeks, minor + major).otherwise(minor) - 1), block)
+    tile = F.explode(F.transform(others, lambda other: F.sort_array(F.array(block, other))))
+    tiled, search = members.withColumns({"seeks": seeks, "tile": tile}), partial(links_in_tile, similarity=similarity)
+    links = measure(_search_tiles(tiled, ["seeks", "text"], search, ["a", "b"]))
+    log.info("%d more links came from trying every remaining pair", links.size)
+    return links
 
-    def blocks_for(count: Column) -> Column:
-        return F.ceil(count / block_nodes)
 
-    def block_among(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("node", "bucket"), blocks)
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "bucket"), blocks)
 
-    if every_pair:
-        seeks = F.col("component") != F.col("largest.component")
-        minor, major = blocks_for(F.col("size") - F.col("largest.n")), blocks_for(F.col("largest.n"))
-        block = F.when(seeks, block_among(minor)).otherwise(minor + block_among(major))
-        others = F.array_remove(F.sequence(F.lit(0), F.when(seeks, minor + major).otherwise(minor) - 1), block)
-        tile = F.explode(F.transform(others, lambda other: F.sort_array(F.array(block, other))))
-    else:
-        seeks, tile = F.lit(True), block_among(blocks_for(F.col("size")))
-    member = F.struct("node", "component", "n_shingles", "sketch", seeks.alias("seeks"))
-    tiled = members.select("bucket", tile.alias("tile"), member.alias("member"))
-    tiles = spread(tiled, "bucket", "tile").groupBy("bucket", "tile")
-    return tiles.agg(F.sort_array(F.collect_list("member")).alias("members")).select("members")
 
+def _search_tiles(
+    tiled: DataFrame, carried: list[str], search: Callable[[pa.StructArray], np.ndarray], columns: list[str]
+) -> DataFrame:
+    """Gather the members of each tile, with the ``carried`` columns, and let ``search`` give its ``columns``."""
 
-def _screen(tiles: DataFrame, similarity: Similarity, partners: int | None) -> _Candidates:
-    """The pairs that pass by their sketches: all of them, or each node's nearest ``partners``."""
-
-    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in itertools.batched(batch["members"], TILES_PER_BATCH):
-                found = np.hstack([screen_tile(tile.values, similarity, partners) for tile in some])
-                yield pa.record_batch(list(found), names=PAIR_COLUMNS)
-
-    pairs = tiles.mapInArrow(screen, ", ".join(f"{name} BIGINT" for name in PAIR_COLUMNS))
-    is_last = F.lit(False)
-    if partners:
-        rank = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "partner"))
-        pairs, is_last = pairs.withColumn("rank", rank).where(F.col("rank") <= partners), F.col("rank") == partners
-    totals = Observation()
-    figures = F.count("*").alias("size"), F.sum("shingles").alias("shingles"), F.max(is_last).alias("may_have_more")
-    return _Candidates(pin(pairs.distinct().observe(totals, *figures)), **totals.get)
-
-
-def _confirm(candidates: _Candidates, texts: DataFrame, similarity: Similarity) -> Measured:
-    """The candidates that are links. Pairs are hashed to cells of bounded work, and a text goes to a cell only once."""
-    pairs, size, shingles, _ = candidates
-    ends = pairs.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
-    if not size:
+                yield pa.record_batch(list(np.hstack([search(tile.values) for tile in some])), names=columns)
+
+    member = F.struct("node", "component", "n_shingles", "n_shared", "sketch", *carried).alias("member")
+    tiles = spread(tiled.select("bucket", "tile", member), "bucket", "tile").groupBy("bucket", "tile")
+    gathered = tiles.agg(F.sort_array(F.collect_list("member")).alias("members")).select("members")
+    return gathered.mapInArrow(search_all, ", ".join(f"{name} BIGINT" for name in columns))
+
+
+def _confirm(pairs: Measured, texts: DataFrame, similarity: Similarity) -> Measured:
+    """The pairs that are links. They are hashed to cells of bounded work, and a text goes to a cell only once."""
+    ends = pairs.rows.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
+    if not pairs.size:
         return Measured(ends, 0)
-    cells = max(CELLS_PER_PARTITION * shuffle_partitions(pairs.sparkSession), math.ceil(shingles / SHINGLES_PER_CELL))
+    shingles = pairs.rows.select(F.sum("shingles")).first()[0]
+    cells = max(CELLS_PER_PARTITION * shuffle_partitions(texts.sparkSession), math.ceil(shingles / SHINGLES_PER_CELL))
     cell = F.pmod(F.xxhash64("a", "b"), F.lit(cells))
     asked = spread(ends.withColumn("cell", cell), "cell").distinct()
     needed = ends.select(cell.alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct()
-    supplied = spread(texts.join(Measured(needed, 2 * size).for_join, "node"), "place")
+    supplied = spread(texts.join(Measured(needed, 2 * pairs.size).for_join, "node"), "place")
     both = asked.groupBy("cell").cogroup(supplied.groupBy("place"))
     return measure(both.applyInArrow(lambda some, their: confirm_pairs(some, their, similarity), "a BIGINT, b BIGINT"))
 
 
 def _mostly_shared(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the nodes that have too many shingles of their own to be linked with any of the others.
+    """The nodes of ``texts`` with their ``text`` and ``n_shared``, but for those that share too little for a link.
 
     This exact bound empties the crowded buckets of documents that only have a passage in common.
     """
@@ -227,5 +226,6 @@ def _mostly_shared(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -
     owners = texts.select("node", F.explode(shingles(F.col("text").cast("binary"))).alias("shingle"))
     counted = owners.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = counted.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    return nodes.join(own, "node", "left").where(100 * shared >= similarity.percent * F.col("n_shingles")).drop("own")
+    joined = nodes.join(texts, "node").join(own, "node", "left")
+    bounded = joined.withColumn("n_shared", F.expr("n_shingles - nvl(own, 0)")).drop("own")
+    return bounded.where(100 * F.col("n_shared") >= similarity.percent * F.col("n_shingles"))
