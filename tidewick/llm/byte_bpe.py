@@ -16,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewick.llm.batches import limit_arrow_batches
 from tidewick.llm.expressions import let
 from tidewick.llm.kernels.pre_tokens import LONG_WORD_BYTES, blocks_of_words, documents_of_blocks
 from tidewick.llm.kernels.words import never_joined
@@ -78,6 +79,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A word is merged once per partition, so partitions should hold a hundred megabytes of text or more.
     """
+    limit_arrow_batches(docs.sparkSession)
     apart = never_joined(vocabulary.pieces)
     blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: blocks_of_words(batches, apart),

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidewick.llm.kernels.words import Words, after_white_space, bounds_of, chunks, cut, utf8
+from tidewick.llm.kernels.words import Words, after_white_space, bounds_of, chunks, cut, release_memory, utf8
 
 NOT_IN_WORDS = r"[^\p{L}\p{M}]+"
 LONGEST_GRAM = 4
@@ -138,6 +138,7 @@ def label_texts(texts: pa.Array, weights: np.ndarray, lexicons: Sequence[pa.Arra
         shares = totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
         lists = pa.ListArray.from_arrays(np.arange(count + 1) * len(lexicons), shares.ravel())
         results.append(pa.StructArray.from_arrays([lists, _spans(words, chances.argmax(axis=1))], ["shares", "spans"]))
+    release_memory()
     return pa.concat_arrays(results)
 
 

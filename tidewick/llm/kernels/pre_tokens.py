@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from tidewick.llm.kernels.words import BLOCK_BYTES, KnownWords, Words, bounds_of, chunks, cut, ids_as_bytes
+from tidewick.llm.kernels.words import KnownWords, Words, bounds_of, chunks, cut, ids_as_bytes, release_memory
 
 # How byte-level BPE vocabularies split a text before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,10 +21,9 @@ def blocks_of_words(batches: Iterable[pa.RecordBatch], apart: np.ndarray) -> Ite
     """One row per block of documents: the ``numbers`` of their words, and the new ``words``, from number ``first``."""
     known = KnownWords()
     for batch in batches:
-        for part in chunks(batch["text"], BLOCK_BYTES):
+        for part in chunks(batch["text"]):
             block = _block(batch[part], known, apart)
-            # This process now waits for Spark's merges, and Arrow would sit on its freed memory meanwhile.
-            pa.default_memory_pool().release_unused()
+            release_memory()
             yield block
 
 
@@ -40,7 +39,7 @@ def documents_of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             doc_ids = block["doc_ids"].values[start : start + DOCUMENTS_PER_BATCH]
             id_bytes = ids_as_bytes(ids.values.to_numpy(), ids.offsets.to_numpy())
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "id_bytes": id_bytes})
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _block(docs: pa.RecordBatch, known: KnownWords, apart: np.ndarray) -> pa.RecordBatch:

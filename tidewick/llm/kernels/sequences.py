@@ -9,7 +9,15 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tidewick.llm.kernels.words import BLOCK_BYTES, KnownWords, after_white_space, bounds_of, chunks, cut, ids_as_bytes
+from tidewick.llm.kernels.words import (
+    KnownWords,
+    after_white_space,
+    bounds_of,
+    chunks,
+    cut,
+    ids_as_bytes,
+    release_memory,
+)
 
 BYTES_PER_CALL = 4 << 10
 
@@ -23,7 +31,7 @@ def token_pieces(
     """Each document's ids and ``end_id``, cut every ``capacity`` ids. ``by_word`` encodes each distinct word once."""
     known, known_ids = KnownWords(), pa.array([], pa.list_(pa.uint32()))
     for batch in batches:
-        for part in chunks(batch["text"], BLOCK_BYTES):
+        for part in chunks(batch["text"]):
             if by_word:
                 words = cut(batch["text"][part], after_white_space)
                 kept, new, numbers = known.add(words.distinct)
@@ -32,6 +40,7 @@ def token_pieces(
             else:
                 encoded = _encode(tokenizer, batch["text"][part], _encode_apart)
             yield _pieces(batch["doc_id"][part], encoded, end_id, capacity)
+            release_memory()
 
 
 def fill_sequences(lengths: np.ndarray, costs: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

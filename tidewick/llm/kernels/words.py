@@ -1,5 +1,7 @@
 """Cutting a batch of texts into words without copying them, so that each distinct word is worked on once."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -7,9 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 32 << 20
-
-# For tasks that remember their words: the text in one block, and the bytes of words at which they start over.
+# The text that is worked on at once, and the bytes of distinct words that a task remembers.
 BLOCK_BYTES = 8 << 20
 MAX_KNOWN_BYTES = 32 << 20
 
@@ -71,7 +71,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+def chunks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of about equal size that cover ``texts``. Each holds at most ``max_bytes`` besides its last text."""
     _, bounds = utf8(texts)
     size = bounds[-1] // (bounds[-1] // max_bytes + 1) + 1
@@ -79,6 +79,13 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, so each would otherwise keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def cut(texts: pa.Array, is_cut: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Words:
     """Cut the texts wherever ``is_cut(byte before, byte after)`` holds. The words come as bytes."""
     content, text_bounds = utf8(texts)
@@ -88,6 +95,7 @@ def cut(texts: pa.Array, is_cut: Callable[[np.ndarray, np.ndarray], np.ndarray])
     bounds = np.flatnonzero(is_bound)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
     words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+    release_memory()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(bounds, text_bounds))
 
 

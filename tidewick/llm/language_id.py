@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewick.llm.batches import limit_arrow_batches
 from tidewick.llm.expressions import let, with_fields
 from tidewick.llm.kernels.crf import NOT_IN_WORDS, label_texts, new_weights, train
 from tidewick.workspace import measure, pin, shuffle_partitions, spread
@@ -77,6 +78,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letter is ``und`` with score 0 and no spans, as is any text if the model has no languages. Each row is labelled
     on its own, repeated or not, and nothing is shuffled.
     """
+    limit_arrow_batches(docs.sparkSession)
     result_type = "STRUCT<shares ARRAY<DOUBLE>, spans ARRAY<STRUCT<label INT, start BIGINT, length BIGINT>>>"
     # A fixed number of weights per language, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.lexicons))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tidewick.llm.batches import limit_arrow_batches
 from tidewick.llm.components import merge_components
 from tidewick.llm.expressions import document_key
 from tidewick.llm.kernels.minhash import (
@@ -79,6 +80,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _verdicts(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """The result of ``near_duplicates`` with each row's ``document`` key."""
+    limit_arrow_batches(docs.sparkSession)
     signed = stage(_signed(docs, similarity), "signatures")
     sets = signed.where("n_shingles > 0").groupBy("set_digest").agg(F.min("row").alias("node"), F.count("*").alias("n"))
     rows = signed.select("document", "row", "n_shingles", "set_digest")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewick.llm.batches import limit_arrow_batches
 from tidewick.llm.expressions import WHITE_SPACE, or_empty
 from tidewick.llm.kernels.sequences import fill_sequences, token_pieces
 from tidewick.operators.skew import join_lookup
@@ -50,6 +51,7 @@ def tokenize_into_pieces(
     unsigned 32-bit integers. A null or empty text is ``end_id`` alone. Repeated rows and null ids are tokenized like
     any other, and other columns are ignored. A word is encoded once per partition, so large partitions pay.
     """
+    limit_arrow_batches(docs.sparkSession)
     tokenizer = Tokenizer.from_file(str(tokenizer_path))
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tidewick.llm.batches import limit_arrow_batches
 from tidewick.llm.kernels.pieces import FENCE, SPACE_MARK, count_tokens, lengths_alone
 from tidewick.llm.kernels.words import never_joined
 
@@ -48,6 +49,7 @@ def with_token_count(docs: DataFrame, proof: WholeTokenProof) -> DataFrame:
     Null and empty texts have 0, and the strings of special tokens are ordinary text. Each row is counted on its own,
     repeated or not, and nothing is shuffled.
     """
+    limit_arrow_batches(docs.sparkSession)
     # As large as the vocabulary, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(tuple(proof))
 
