@@ -59,7 +59,8 @@ class DigestIndex:
 
     def add(self, texts: DataFrame) -> None:
         """Append those rows of distinct ``digest`` and ``keep_id`` that are new. Doing it again adds nothing."""
-        self.join(texts.select("digest", "keep_id"), "left_anti").write.insertInto(self.table)
+        # Pinned, or Spark would move the anti-join below the aggregate that has collapsed the copies of a text.
+        self.join(pin(texts.select("digest", "keep_id")), "left_anti").write.insertInto(self.table)
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, waves: int = 1) -> DataFrame:
