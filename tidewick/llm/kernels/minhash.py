@@ -82,13 +82,12 @@ def signature(text: bytes, similarity: Similarity) -> dict:
     }
 
 
-def nearest_in_tile(members: pa.StructArray, similarity: Similarity, partners: int) -> np.ndarray:
-    """Each member's nearest ``partners`` candidates, as rows of node, partner, distance, and shingles of both."""
+def nearest_in_tile(members: pa.StructArray, similarity: Similarity) -> np.ndarray:
+    """Each member's nearest candidate, if it has any, as rows of node, partner, distance, and shingles of both."""
     nodes, sizes = (members.field(name).to_numpy() for name in ("node", "n_shingles"))
     distances = _distances(members, np.arange(len(nodes)), similarity)
-    nearest = np.argsort(distances, axis=1, kind="stable")[:, :partners]
-    own, rank = np.nonzero(np.take_along_axis(distances, nearest, axis=1) <= similarity.max_distance)
-    other = nearest[own, rank]
+    own = np.flatnonzero(distances.min(axis=1) <= similarity.max_distance)
+    other = distances[own].argmin(axis=1)
     return np.stack([nodes[own], nodes[other], distances[own, other], sizes[own] + sizes[other]])
 
 

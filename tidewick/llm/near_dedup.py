@@ -117,36 +117,38 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with only those ``buckets``. Buckets with the same members become one."""
-    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    shared = join_lookup(banded, measure(buckets.where("n > 1").drop("n")), "bucket", "node")
-    per_node = shared.groupBy("node").agg(F.collect_set("members").alias("buckets"))
+    """The nodes that share a bucket, with those ``buckets`` and their sizes. Buckets of the same members become one."""
+    banded = nodes.select("node", _places().alias("places"), F.explode("buckets").alias("bucket"))
+    totals = F.count("*").alias("n"), F.sum("places").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
+    shared = join_lookup(banded, measure(banded.groupBy("bucket").agg(*totals).where("n > 1")), "bucket", "node")
+    per_node = shared.groupBy("node").agg(F.expr("collect_set(struct(members AS bucket, size)) AS buckets"))
     return nodes.selectExpr("node", "document", "n_shingles", "n_shingles AS n_shared", "sketch").join(per_node, "node")
 
 
 def _components(nodes: Measured, texts: DataFrame, similarity: Similarity, block_nodes: int) -> Measured:
     """The ``component`` of each ``node``. Nearest partners are tried for as long as they give more links than nodes."""
 
-    def nearest_links(among: Measured, so_far: Measured) -> Measured:
-        return _confirm(_nearest_pairs(_open_members(among.rows, so_far), similarity, block_nodes), texts, similarity)
+    def nearest_links(members: DataFrame) -> Measured:
+        return _confirm(_nearest_pairs(members, similarity, block_nodes), texts, similarity)
 
-    components = nodes._replace(rows=nodes.rows.select("node", F.col("node").alias("component")))
-    components = merge_components(components, links := nearest_links(nodes, components))
+    alone = nodes.rows.withColumn("component", F.col("node"))
+    links = nearest_links(alone.select("*", F.inline("buckets")))
+    components = merge_components(nodes._replace(rows=alone.select("node", "component")), links)
     undecided = measure(_open_members(nodes.rows, components).select("node").distinct())
     hopeful = measure(_mostly_shared(nodes.rows, texts.join(undecided.for_join, "node"), similarity))
     if not hopeful.size:
         return components
     while links.size > hopeful.size > block_nodes:
-        components = merge_components(components, links := nearest_links(hopeful, components))
+        links = nearest_links(_open_members(hopeful.rows, components))
+        components = merge_components(components, links)
     members = _open_members(hopeful.rows, components)
     return merge_components(components, _remaining_links(members, similarity, block_nodes))
 
 
 def _open_members(nodes: DataFrame, components: Measured) -> DataFrame:
     """The members of the buckets that hold several components, with the bucket's ``size`` and its ``largest`` one."""
-    members = nodes.join(components.for_join, "node").withColumn("bucket", F.explode("buckets")).drop("buckets")
-    parts = members.groupBy("bucket", "component").agg(F.expr(f"sum(1 + n_shingles div {SHINGLES_PER_PLACE}) AS n"))
+    members = nodes.join(components.for_join, "node").withColumn("bucket", F.explode("buckets.bucket")).drop("buckets")
+    parts = members.groupBy("bucket", "component").agg(F.sum(_places()).alias("n"))
     largest = F.struct(F.max("n").alias("n"), F.max_by("component", "n").alias("component"))
     buckets = parts.groupBy("bucket").agg(F.sum("n").alias("size"), largest.alias("largest"))
     return join_lookup(members, measure(buckets.where("size > largest.n")), "bucket", "node")
@@ -155,7 +157,7 @@ def _open_members(nodes: DataFrame, components: Measured) -> DataFrame:
 def _nearest_pairs(members: DataFrame, similarity: Similarity, block_nodes: int) -> Measured:
     """Each node with its few nearest partners by sketch, from one random block of each of its buckets."""
     tiled = members.withColumn("tile", _block_among(F.ceil(F.col("size") / block_nodes)))
-    search = partial(nearest_in_tile, similarity=similarity, partners=NEAREST_PARTNERS)
+    search = partial(nearest_in_tile, similarity=similarity)
     pairs = _search_tiles(tiled, [], search, ["node", "partner", "distance", "shingles"])
     rank = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "partner"))
     nearest = measure(pairs.withColumn("rank", rank).where(F.col("rank") <= NEAREST_PARTNERS).distinct())
@@ -179,6 +181,10 @@ def _remaining_links(members: DataFrame, similarity: Similarity, block_nodes: in
     return links
 
 
+def _places() -> Column:
+    return F.expr(f"1 + n_shingles div {SHINGLES_PER_PLACE}")
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node", "bucket"), blocks)
 
