@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import frame
 from tidewick.functions.windows import lag, lead
-from tidewick.kernels.ewm import Ewm, append_means
+from tidewick.kernels.ewm import STATE, Ewm, append_means
 from tidewick.operators import mixed_series
 from tidewick.operators.long_series import LongSeries
 from tidewick.operators.mixed_series import MAX_SERIES_ROWS_SETTING, MixedSeries, series_for
@@ -137,6 +137,16 @@ def test_only_series_with_many_distinct_days_go_the_long_way(spark, configure, m
     assert type(series_for(rows, "key", "own_day")) is LongSeries
 
 
+def test_exponential_means_resume_from_a_state_taken_inside_a_long_gap(rows, series, per_series, table):
+    means, day = [Ewm("mean", "x", 200)], 300**2
+    asking = rows.withColumn(STATE, F.when(F.col("t") == day, F.array()).cast("array<double>"))
+    ((state,),) = series.smoothed(asking, means).where(F.isnotnull(STATE)).select(STATE).collect()
+    rest = rows.where(F.col("t") >= day).withColumn(STATE, F.when(F.col("t") == day, F.lit(state)))
+    expected = per_series(lambda x: x.ewm(span=200, adjust=False).mean())[table["t"] >= day]
+    assert state[1] == 101
+    assert_close(frame(series.smoothed(rest, means), "t")["mean"], expected)
+
+
 @settings(deadline=None, database=None)
 @given(
     points=st.lists(st.tuples(st.integers(0, 2), st.none() | st.floats(-1e6, 1e6)), min_size=1, max_size=60),

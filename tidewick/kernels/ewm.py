@@ -16,6 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 TELLING = "_telling"
+LINKS = ("incoming", "incoming_age", "shift")
+
+# An optional column of lists: every mean, then the rows since each one's last value. A series whose first row has such
+# a list goes on from it, and a row with an empty list gets its own filled in.
+STATE = "_state"
 
 
 @dataclass(frozen=True)
@@ -47,8 +52,13 @@ def append_means(
         if not batch.num_rows:
             continue
         values = np.array([batch[mean.column].to_numpy(zero_copy_only=False) for mean in means], dtype=float)
+        ages = np.zeros_like(values)
+        if STATE in batch.column_names:
+            resumed = pc.list_value_length(batch[STATE]).fill_null(0).to_numpy() > 0
+            states = batch[STATE].flatten().to_numpy(zero_copy_only=False).reshape(-1, 2, len(means))
+            values[:, resumed], ages[:, resumed] = states.transpose(1, 2, 0)
         starts = np.append(True, _series_starts(batch, by, last_key))
-        latest, age, keep = _steps(np.hstack([last_mean, values]), starts, alphas, last_age)
+        latest, age, keep = _steps(np.hstack([last_mean, values]), starts, alphas, np.hstack([last_age, ages]))
 
         # Scanning the distance from the latest value keeps the mean of equal values exact.
         smoothed = latest + _scan(keep, np.nan_to_num(keep * (np.roll(latest, 1, axis=1) - latest)))
@@ -60,6 +70,8 @@ def append_means(
             last_weight = results["_weight"][:, -1:]
         last_key, last_mean, last_age = [batch[name][-1] for name in by], smoothed[:, -1:], age[:, -1:]
 
+        if STATE in batch.column_names:
+            batch = _with_states(batch, np.vstack([smoothed, age])[:, 1:])
         for suffix, result in results.items():
             for mean, column in zip(means, result):
                 batch = batch.append_column(mean.name + suffix, pa.array(column[1:], from_pandas=True))
@@ -70,24 +82,31 @@ def link_segments(segments: pa.Table, keys: Sequence[str], means: Sequence[Ewm])
     """Work out what each cold-started segment of one series inherits from the segments before it.
 
     A row summarizes a segment, with one list entry per mean: ``lead`` nulls before its ``first`` value, and the
-    ``mean``, ``age`` and ``weight`` of its last row. The result gives the ``incoming`` mean, and the ``shift`` that
-    the true mean has against the cold one at the first value. The last of ``keys`` orders the segments.
+    ``mean``, ``age`` and ``weight`` of its last row. The result gives the ``incoming`` mean with its
+    ``incoming_age``, and the ``shift`` that the true mean has against the cold one at the first value. The last of
+    ``keys`` orders the segments.
     """
     segments = segments.sort_by(keys[-1])
     alphas = np.array([mean.alpha for mean in means])
     parts = (np.array(segments[name].to_pylist(), dtype=float) for name in ("lead", "first", "mean", "age", "weight"))
     mean, age = np.full(len(means), np.nan), np.zeros(len(means))
-    incoming, shifts = [], []
+    links = []
     for lead, first, cold_mean, cold_age, weight in zip(*parts):
         decay = (1 - alphas) ** (age + lead + 1)
         shift = np.nan_to_num(decay / (decay + alphas) * (mean - first))
-        incoming.append(mean.tolist())
-        shifts.append(shift.tolist())
+        links.append((mean.tolist(), age.tolist(), shift.tolist()))
         mean = np.where(np.isnan(first), mean, cold_mean + shift * weight)
         age = np.where(np.isnan(first), age + lead, cold_age)
-    doubles = pa.list_(pa.float64())
-    links = segments.select(list(keys)).append_column("incoming", pa.array(incoming, doubles, from_pandas=True))
-    return links.append_column("shift", pa.array(shifts, doubles))
+    columns = (pa.array(column, pa.list_(pa.float64()), from_pandas=True) for column in zip(*links))
+    return pa.table([*segments.select(list(keys)).columns, *columns], names=[*keys, *LINKS])
+
+
+def _with_states(batch: pa.RecordBatch, states: np.ndarray) -> pa.RecordBatch:
+    """Fill in ``STATE`` wherever it is not null."""
+    asked = batch[STATE].is_valid().to_numpy(zero_copy_only=False)
+    bounds, numbers = np.append(0, np.cumsum(asked)) * len(states), states[:, asked].T.ravel()
+    lists = pa.ListArray.from_arrays(bounds, pa.array(numbers, from_pandas=True), mask=batch[STATE].is_null())
+    return batch.set_column(batch.column_names.index(STATE), STATE, lists)
 
 
 def _series_starts(batch: pa.RecordBatch, by: Sequence[str], last_key: list | None) -> np.ndarray:
@@ -99,13 +118,16 @@ def _series_starts(batch: pa.RecordBatch, by: Sequence[str], last_key: list | No
     return starts
 
 
-def _steps(values: np.ndarray, starts: np.ndarray, alphas: np.ndarray, first_age: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per row: the latest value, the rows since it, and the share of the previous mean that the row keeps."""
+def _steps(values: np.ndarray, starts: np.ndarray, alphas: np.ndarray, ages: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per row: the latest value, the rows since it, and the share of the previous mean that the row keeps.
+
+    ``ages`` is not 0 where a value stands for a mean that is already some rows old.
+    """
     rows = np.arange(values.shape[1])
     present = np.isfinite(values)
     anchor = np.maximum.accumulate(np.where(present | starts, rows, 0), axis=1)
     latest = np.take_along_axis(np.where(present, values, np.nan), anchor, axis=1)
-    age = rows - anchor + np.where(anchor == 0, first_age, 0.0)
+    age = rows - anchor + np.take_along_axis(ages, anchor, axis=1)
     decay = (1 - alphas) ** (np.roll(age, 1, axis=1) + 1)
     keep = np.where(present, decay / (decay + alphas), 1.0)
     keep[np.isnan(np.roll(latest, 1, axis=1)) | starts] = 0.0

@@ -20,6 +20,8 @@ LAGS = (1, 5)
 ROLLING_SIZES = (5, 10, 20)
 EMA_SPANS = (10, 30, 60)
 
+IS_SCORING = "_is_scoring"
+
 HISTORY_SUFFIXES = (
     *(f"lag_{rows}" for rows in LAGS),
     *(f"roll_mean_{size}" for size in ROLLING_SIZES),
@@ -106,23 +108,23 @@ def with_factor_features(
 
 
 def with_scoring_features(
-    scoring: DataFrame,
-    history: DataFrame,
-    series: Series,
-    features: FeatureSet = MODEL_FEATURES,
-    keep: Sequence[str] = (),
-    only: str | None = None,
+    scoring: DataFrame, history: DataFrame, series: Series, features: FeatureSet = MODEL_FEATURES
 ) -> DataFrame:
-    """``with_factor_features`` for scoring days, warmed up by the history so that they mean the same as in training.
+    """``with_factor_features`` for scoring days, warmed up by the history so that they mean the same as in training."""
+    return with_factor_features(scoring_timeline(scoring, history, features), series, features, only=IS_SCORING)
+
+
+def scoring_timeline(scoring: DataFrame, history: DataFrame, features: FeatureSet = MODEL_FEATURES) -> DataFrame:
+    """The days of both tables, with ``IS_SCORING`` true for the scoring days and null for the others.
 
     Where both tables have a day, the scoring row stands. Of the history only the base factors are read, so none of
     its outcomes can leak in.
     """
     bases = features.available([name for name in history.columns if name in scoring.columns]).bases
     past = history.selectExpr(*DAY_KEY, *(f"{base} AS _past_{base}" for base in bases))
-    merged = scoring.withColumn("_wanted", F.expr(only or "true")).join(past, list(DAY_KEY), "full")
-    timeline = merged.withColumns({base: F.expr(f"if(_wanted IS NULL, _past_{base}, {base})") for base in bases})
-    return with_factor_features(timeline, series, features, keep, only="_wanted")
+    merged = scoring.withColumn(IS_SCORING, F.lit(True)).join(past, list(DAY_KEY), "full")
+    timeline = merged.withColumns({base: F.expr(f"if({IS_SCORING}, {base}, _past_{base})") for base in bases})
+    return timeline.drop(*(f"_past_{base}" for base in bases))
 
 
 def per_base(wide: DataFrame, features: FeatureSet) -> DataFrame:

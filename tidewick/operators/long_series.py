@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidewick.columns import quoted
-from tidewick.kernels.ewm import TELLING, Ewm, link_segments
+from tidewick.kernels.ewm import LINKS, STATE, TELLING, Ewm, link_segments
 from tidewick.operators.series import NEEDED, FrameStep, Series, mark_needed
 from tidewick.operators.skew import salted_join
 from tidewick.workspace import measure, pin
@@ -162,7 +162,7 @@ class LongSeries(Series):
             per_mean(at_end, "_age").alias("age"),
             per_mean(at_end, "_weight").alias("weight"),
         )
-        keys, links = self._segment, [StructField(name, ArrayType(DoubleType())) for name in ("incoming", "shift")]
+        keys, links = self._segment, [StructField(name, ArrayType(DoubleType())) for name in LINKS]
         carried = summaries.groupBy(*self.by).applyInArrow(
             lambda segments: link_segments(segments, keys, means),
             StructType([blocks.schema[name] for name in keys] + links),
@@ -173,6 +173,12 @@ class LongSeries(Series):
             )
             for i, mean in enumerate(means)
         }
+        if STATE in df.columns:
+            ages = (
+                F.expr(f"{quoted(mean.name + '_age')} + nvl2({quoted(mean.name)}, 0, nvl(incoming_age[{i}] + 1, 0))")
+                for i, mean in enumerate(means)
+            )
+            whole[STATE] = F.when(F.isnotnull(STATE), F.array(*whole.values(), *ages))
         traces = (mean.name + suffix for mean in means for suffix in ("_age", "_weight"))
         return self._inherit(blocks, carried, whole).drop(TELLING, *traces), blocks
 

@@ -1,7 +1,6 @@
 """Bar and feature tables that follow arriving candles. Run a job again with the same ``state_dir`` to resume it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewick.columns import BAR_KEY, BAR_VALUES
 from tidewick.operators.bars import bars_of_records
@@ -9,8 +8,9 @@ from tidewick.operators.candle_features import CANDLE_FEATURES, with_candle_feat
 from tidewick.operators.series import MARKET_DAYS
 from tidewick.sources.pages import PAGE_VERSION, page_bars, page_contents, page_rejects
 from tidewick.sources.stored import StoredTable
+from tidewick.streaming.replay import IS_BOOKMARK, Replay
 from tidewick.streaming.runner import CATCH_UP, Pace, consume
-from tidewick.workspace import cached, new_folder
+from tidewick.workspace import cached, new_folder, pin
 
 
 def stream_page_ingest(
@@ -35,17 +35,19 @@ def stream_candle_features(
 ) -> DataFrame:
     """Keep each market's newest feature vector current in the table ``latest``.
 
-    A late or corrected day can change any feature, so the markets in a batch are derived again from their bars.
+    A late or corrected day can change any feature, so a market is derived again from shortly before that day.
     """
     state_dir = state_dir or new_folder(spark, "candle-stream")
     bars = StoredTable(spark, f"{state_dir}/bars", BAR_KEY, ["arrival_id"])
     latest = StoredTable(spark, f"{state_dir}/latest", ["market"])
 
     def refresh(records: DataFrame) -> None:
-        arrived = bars.merge(bars_of_records(records))
-        touched = MARKET_DAYS.annotated(bars.read(touched_by=arrived), {"n_bars": F.count("*")})
-        newest = with_candle_features(touched, only="next_date IS NULL")
-        latest.merge(newest.selectExpr(*BAR_KEY, "arrival_id", "n_bars", *CANDLE_FEATURES))
+        replay = Replay.after(bars.merge(bars_of_records(records)), BAR_KEY, state_dir)
+        placed = replay.placed(replay.read(bars), MARKET_DAYS)
+        computed = pin(with_candle_features(placed, only=f"next_date IS NULL OR {IS_BOOKMARK}"))
+        replay.leave_bookmarks(computed)
+        newest = computed.where("next_date IS NULL")
+        latest.merge(newest.selectExpr(*BAR_KEY, "arrival_id", "position + 1 AS n_bars", *CANDLE_FEATURES))
 
     consume(spark, data_dir, "candles", state_dir, refresh, pace)
     return latest.read()
