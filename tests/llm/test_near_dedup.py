@@ -1,12 +1,14 @@
 import itertools
 import logging
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.building import ODD_ROWS, documents, ordered, prose, tuples, with_clashes
+from tidewick.llm import near_dedup
 from tidewick.llm.components import merge_components
 from tidewick.llm.kernels.minhash import Similarity, signature
 from tidewick.llm.near_dedup import near_duplicates
@@ -61,6 +63,15 @@ def test_large_groups_take_a_few_comparisons_per_member(spark, caplog):
     assert sum(record.args[0] for record in caplog.records) <= 4 * 2000
 
 
+def test_only_components_that_share_a_bucket_with_another_are_searched_again(spark, monkeypatch):
+    near_copies = [f"{window('near', 0, 60)} own{i}" for i in range(4)]
+    quoting = [f"{window('quote', 0, 60)} {window(f'own{i}-', 0, 12)}" for i in range(2)]
+    monkeypatch.setattr(near_dedup, "_open_members", Mock(wraps=near_dedup._open_members))
+    found = near_duplicates(documents(spark, enumerate(near_copies + quoting)))
+    assert tuples(found.where("kept"), "doc_id") == [(0,), (4,), (5,)]
+    assert {call.args[0].count() for call in near_dedup._open_members.call_args_list} == {len(quoting)}
+
+
 def test_bands_and_sketches_let_pairs_on_the_threshold_through_and_stop_distant_ones():
     similarity = Similarity()
 

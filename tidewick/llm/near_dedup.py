@@ -6,8 +6,9 @@
 4. Those are confirmed on their full sets, and the links are merged into components.
 
 Each node first tries only its nearest partners, which joins a large group of near copies with a few links per member.
-Then every pair that is still in different components is tried. That happens inside the tiles, which give back only
-the links that merge components, so the pairs of a large group never become rows.
+A checksum tells which components then hold all members of all their buckets, and so are finished (Ahn et al., 2012).
+Among the rest, every pair that is still in different components is tried. That happens inside the tiles, which give
+back only the links that merge components, so the pairs of a large group never become rows.
 """
 
 import itertools
@@ -117,11 +118,25 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with those ``buckets`` and their sizes. Buckets of the same members become one."""
+    """The nodes that share a bucket, with those ``buckets`` and their sizes. Buckets of the same members become one.
+
+    The XOR of ``checksum`` over some nodes is 0 if they share no bucket with any other, and else as good as never.
+    Each membership adds a random mark to it, and a bucket's first node adds the marks of all its members once more.
+    """
     banded = nodes.select("node", _places().alias("places"), F.explode("buckets").alias("bucket"))
-    totals = F.count("*").alias("n"), F.sum("places").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
-    shared = join_lookup(banded, measure(banded.groupBy("bucket").agg(*totals).where("n > 1")), "bucket", "node")
-    per_node = shared.groupBy("node").agg(F.expr("collect_set(struct(members AS bucket, size)) AS buckets"))
+    mark = F.xxhash64("node", "bucket")
+    buckets = banded.groupBy("bucket").agg(
+        F.count("*").alias("n"),
+        F.sum("places").alias("size"),
+        F.min("node").alias("first"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.bit_xor(mark).alias("marks"),
+    )
+    shared = join_lookup(banded, measure(buckets.where("n > 1")), "bucket", "node")
+    per_node = shared.groupBy("node").agg(
+        F.expr("collect_set(struct(members AS bucket, size)) AS buckets"),
+        F.bit_xor(mark.bitwiseXOR(F.expr("if(node = first, marks, 0)"))).alias("checksum"),
+    )
     return nodes.selectExpr("node", "document", "n_shingles", "n_shingles AS n_shared", "sketch").join(per_node, "node")
 
 
@@ -134,7 +149,10 @@ def _components(nodes: Measured, texts: DataFrame, similarity: Similarity, block
     alone = nodes.rows.withColumn("component", F.col("node"))
     links = nearest_links(alone.select("*", F.inline("buckets")))
     components = merge_components(nodes._replace(rows=alone.select("node", "component")), links)
-    undecided = measure(_open_members(nodes.rows, components).select("node").distinct())
+    unfinished = _in_open_components(nodes.rows, components)
+    if not unfinished.size:
+        return components
+    undecided = measure(_open_members(unfinished.rows, components).select("node").distinct())
     hopeful = measure(_mostly_shared(nodes.rows, texts.join(undecided.for_join, "node"), similarity))
     if not hopeful.size:
         return components
@@ -145,6 +163,14 @@ def _components(nodes: Measured, texts: DataFrame, similarity: Similarity, block
     return merge_components(components, _remaining_links(members, similarity, block_nodes))
 
 
+def _in_open_components(nodes: DataFrame, components: Measured) -> Measured:
+    """The nodes of the components that share a bucket with another one, found without going through any bucket."""
+    placed = nodes.join(components.for_join, "node")
+    sums = placed.groupBy("component").agg(F.bit_xor("checksum").alias("sum"))
+    members = join_lookup(placed, measure(sums.where("sum != 0")), "component", "node")
+    return measure(members.select("node", "n_shingles", "buckets"))
+
+
 def _open_members(nodes: DataFrame, components: Measured) -> DataFrame:
     """The members of the buckets that hold several components, with the bucket's ``size`` and its ``largest`` one."""
     members = nodes.join(components.for_join, "node").withColumn("bucket", F.explode("buckets.bucket")).drop("buckets")
