@@ -31,6 +31,10 @@ PAGES = {
         f"<div><span>My</span> <b>site</b>{MENU}</div><div>{BODY}</div><div><h3>More</h3>{MENU}</div><div>© us</div>",
         TEXT,
     ),
+    "all in one form": (
+        f"<form>{MENU}<article>{BODY}<form><p>{REMARK}</form></article><aside><article>{REMARK * 9}</article></form>",
+        TEXT,
+    ),
     "layout table": (f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>", TEXT),
     "title above the body": (f"{MENU}<div><h1>Title</h1><div>{BODY.removeprefix('<h1>Title</h1>')}</div></div>", TEXT),
     "split body": (

@@ -37,10 +37,10 @@ class _Region:
 
 
 class _Element(NamedTuple):
-    """An open element, with the regions of the blocks inside it and of its own text."""
+    """An open element, with what ``marks`` it as furniture, and the regions of its blocks and of its own text."""
 
     tag: str
-    is_furniture: bool
+    marks: set[str]
     is_unseen: bool
     inner: _Region
     outer: _Region
@@ -50,7 +50,7 @@ class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         page = _Region(0)
-        self.stack, self.open = [_Element("", False, False, page, page)], Counter()
+        self.stack, self.open = [_Element("", set(), False, page, page)], Counter()
         self.lines, self.parts, self.tags, self.link_chars = [], [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,13 +81,15 @@ class _LineReader(HTMLParser):
     def element(self, tag: str, attrs: dict[str, str]) -> _Element:
         parent = self.stack[-1]
         names = set() if tag in ("html", "body", "main") else _named_roles(attrs) | FURNITURE & {tag}
-        is_marked = bool(names - {"header"} if parent.inner.is_article else names)
+        marks = names - {"header"} if parent.inner.is_article else names
+        # Some sites wrap the whole page in one form.
+        inherited = set() if tag == "main" else parent.marks - {"form"} if tag == "article" else parent.marks
         is_hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
-        is_unseen = parent.is_unseen or tag in UNSEEN or is_hidden or is_marked and tag not in BLOCKS
+        is_unseen = parent.is_unseen or tag in UNSEEN or is_hidden or bool(marks) and tag not in BLOCKS
         opens_region = tag in CONTAINERS and not parent.inner.is_article
         inner = _Region(len(self.lines), tag == "article") if opens_region else parent.inner
         outer = inner if inner.is_article else parent.inner if tag in BLOCKS else parent.outer
-        return _Element(tag, is_marked or parent.is_furniture and tag != "main", is_unseen, inner, outer)
+        return _Element(tag, marks | inherited, is_unseen, inner, outer)
 
     def close_element(self, tag: str) -> None:
         """Close the innermost open ``tag``, if any, with everything that was left open inside it."""
@@ -100,9 +102,9 @@ class _LineReader(HTMLParser):
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             element = self.stack[-1]
-            plain = 0 if element.is_furniture else max(len(text) - self.link_chars, 0)
+            plain = 0 if element.marks else max(len(text) - self.link_chars, 0)
             element.outer.chars += plain
-            line = {"text": text, "plain_chars": plain, "tags": self.tags, "is_furniture": element.is_furniture}
+            line = {"text": text, "plain_chars": plain, "tags": self.tags, "is_furniture": bool(element.marks)}
             self.lines.append(line | {"is_title": self.open["h1"] > 0, "region": vars(element.outer)})
         self.parts, self.tags, self.link_chars = [], 0, 0
 
