@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidewick.columns import quoted
+from tidewick.functions.numeric import or_zero
 from tidewick.kernels.ewm import LINKS, STATE, TELLING, Ewm, link_segments
 from tidewick.operators.series import NEEDED, FrameStep, Series, mark_needed
 from tidewick.operators.skew import salted_join
@@ -174,11 +175,12 @@ class LongSeries(Series):
             for i, mean in enumerate(means)
         }
         if STATE in df.columns:
-            ages = (
-                F.expr(f"{quoted(mean.name + '_age')} + nvl2({quoted(mean.name)}, 0, nvl(incoming_age[{i}] + 1, 0))")
-                for i, mean in enumerate(means)
-            )
-            whole[STATE] = F.when(F.isnotnull(STATE), F.array(*whole.values(), *ages))
+            # Built from arrays, because repeating the expressions above doubles Spark's planning time with each mean.
+            cold, weights, ages = (per_mean("{0}", suffix) for suffix in ("", "_weight", "_age"))
+            incoming, incoming_age, shift = map(F.col, LINKS)
+            true_means = F.transform(cold, lambda y, i: F.coalesce(y + or_zero(shift[i]) * weights[i], incoming[i]))
+            true_ages = F.transform(ages, lambda age, i: age + or_zero(F.when(cold[i].isNull(), incoming_age[i] + 1)))
+            whole[STATE] = F.when(F.isnotnull(STATE), F.concat(true_means, true_ages))
         traces = (mean.name + suffix for mean in means for suffix in ("_age", "_weight"))
         return self._inherit(blocks, carried, whole).drop(TELLING, *traces), blocks
 
