@@ -1,6 +1,7 @@
 """What fitting the shared tree models keeps on disk, and how much of it runs at once."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from tidewick.columns import TARGET
+from tidewick.models import trees
 from tidewick.models.boosted import fit_boosted_regressor
 from tidewick.models.trees import TreeSettings
 from tidewick.workspace import pin, shared_folder, zipped
@@ -45,3 +47,10 @@ def test_zipped_tables_meet_row_by_row(spark):
     left = pin(spark.range(500).repartition(7, "id"))
     both = zipped(left, pin(left.selectExpr("-id AS negated")))
     assert sorted(both.where("id % 2 = 0").collect()) == [(number, -number) for number in range(0, 500, 2)]
+
+
+def test_a_large_fit_drops_its_shuffle_files_after_every_step(days, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_ROWS_TO_SWEEP", 600)
+    monkeypatch.setattr(trees, "sweep", Mock(wraps=trees.sweep))
+    fit_boosted_regressor(days, NAMES, TreeSettings(trees=2, rate=0.2, depth=1, sample_share=1.0, patience=None))
+    assert trees.sweep.call_count == 2
