@@ -11,11 +11,13 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from tidewick.columns import TARGET
 from tidewick.models import trees
-from tidewick.models.boosted import fit_boosted_regressor
+from tidewick.models.boosted import fit_boosted_regressor, walk_forward_boosted
 from tidewick.models.trees import TreeSettings
+from tidewick.operators.series import FACTOR_DAYS
 from tidewick.workspace import pin, shared_folder, zipped
 
 NAMES = [f"m{number}" for number in range(1, 41)]
+STUMP = TreeSettings(trees=1, rate=0.2, depth=1, sample_share=1.0, patience=None)
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,23 @@ def days(spark):
     return spark.createDataFrame(rows.assign(series_id=1, date_id=rows.index, **{TARGET: rows["m1"]}))
 
 
+@pytest.fixture
+def under_way(monkeypatch) -> list[int]:
+    """Treats every fit as large, and lists how many were under way as each began."""
+    running, counts, grow = [], [], trees._grow
+
+    def counted(*arguments):
+        running.append(None)
+        counts.append(len(running))
+        model = grow(*arguments)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(trees, "MAX_CELLS_SIDE_BY_SIDE", 1)
+    monkeypatch.setattr(trees, "_grow", counted)
+    return counts
+
+
 def pinned_files(spark) -> set[Path]:
     shared_folder(spark)
     return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*/part-*"))
@@ -54,3 +73,8 @@ def test_a_large_fit_drops_its_shuffle_files_after_every_step(days, monkeypatch)
     monkeypatch.setattr(trees, "sweep", Mock(wraps=trees.sweep))
     fit_boosted_regressor(days, NAMES, TreeSettings(trees=2, rate=0.2, depth=1, sample_share=1.0, patience=None))
     assert trees.sweep.call_count == 2
+
+
+def test_large_folds_are_fitted_in_turn(days, under_way):
+    results, _ = walk_forward_boosted(days, FACTOR_DAYS, folds=3, settings=STUMP)
+    assert under_way == [1, 1, 1] and [result.n_train for result in results] == [150, 300, 450]
