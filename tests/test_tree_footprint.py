@@ -14,6 +14,7 @@ from tidewick.models import trees
 from tidewick.models.boosted import fit_boosted_regressor, walk_forward_boosted
 from tidewick.models.trees import TreeSettings
 from tidewick.operators.series import FACTOR_DAYS
+from tidewick.plans.tree_search import tree_settings_search_job
 from tidewick.workspace import pin, shared_folder, zipped
 
 NAMES = [f"m{number}" for number in range(1, 41)]
@@ -78,3 +79,8 @@ def test_a_large_fit_drops_its_shuffle_files_after_every_step(days, monkeypatch)
 def test_large_folds_are_fitted_in_turn(days, under_way):
     results, _ = walk_forward_boosted(days, FACTOR_DAYS, folds=3, settings=STUMP)
     assert under_way == [1, 1, 1] and [result.n_train for result in results] == [150, 300, 450]
+
+
+def test_large_candidates_are_fitted_in_turn(spark, awkward_dir, under_way):
+    report = tree_settings_search_job(spark, awkward_dir, candidates={"first": STUMP, "second": STUMP})
+    assert under_way == [1, 1] and report.count() == 2
