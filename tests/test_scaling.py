@@ -146,3 +146,14 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     joined = salted_join(rows, lookup, ["key"], hash_salt(rows, "id"), "left")
     assert largest_task_share(joined) < 0.5 < largest_task_share(rows.join(lookup, "key", "left"))
     assert sorted(joined.collect()) == sorted(rows.join(lookup, "key", "left").collect())
+
+
+def test_a_wave_of_requests_shuffles_only_the_bars_of_its_own_markets(spark, awkward_dir, monkeypatch, plan_of):
+    def inspect(asked, bars, *_):
+        assert {row.market for row in bars.collect()} == {row.market for row in asked.collect()}
+        assert "Exchange hashpartitioning" not in plan_of(bars)
+        raise InterruptedError
+
+    monkeypatch.setattr(requests, "_fit_and_save", inspect)
+    with pytest.raises(InterruptedError):
+        requests.requested_model_backtests_job(spark, awkward_dir, requests_per_wave=6)
