@@ -14,6 +14,7 @@ from tidewick.operators.bars import Selection
 from tidewick.operators.long_series import LongSeries
 from tidewick.operators.mixed_series import MixedSeries
 from tidewick.operators.requests import check_requests, rows_in_spans
+from tidewick.operators.series import ArrangedSeries, Series
 from tidewick.operators.skew import hash_salt, salted_join
 from tidewick.plans import (
     candle_backtests,
@@ -57,6 +58,7 @@ def largest_task_share(df: DataFrame) -> float:
         (candle_backtests.momentum_backtest, 2, 0),
         (candle_forecasts.vol_constraint, 3, 0),
         (candle_matrices.candle_features, 2, 1),
+        (candle_matrices.candle_training_matrix, 2, 3),
         (factor_matrices.factor_features, 2, 1),
         (factor_files.factor_csv_validation, 1, 0),
         (forecast_allocations.blend_settings_sweep, 3, 0),
@@ -157,3 +159,14 @@ def test_a_wave_of_requests_shuffles_only_the_bars_of_its_own_markets(spark, awk
     monkeypatch.setattr(requests, "_fit_and_save", inspect)
     with pytest.raises(InterruptedError):
         requests.requested_model_backtests_job(spark, awkward_dir, requests_per_wave=6)
+
+
+def test_positions_and_medians_taken_in_place_equal_those_of_windows(spark):
+    odd = "WHEN key = 5 OR t % 7 = 0 THEN NULL WHEN key = 6 OR t % 11 = 0 THEN double('nan') WHEN key = 8 THEN 1.7e308"
+    keyed = spark.range(1500).selectExpr("least(int(sqrt(id)), 30) AS key", "id AS t")
+    rows = keyed.selectExpr("*", f"CASE {odd} ELSE sin(t) END AS x").repartition("key").sortWithinPartitions("key", "t")
+    by_windows, in_place = (
+        sorted(map(str, series.with_medians(series.numbered(rows), {"middle": "x", "middle_t": "t"}).collect()))
+        for series in (Series(("key",), ("t",)), ArrangedSeries(("key",), ("t",)))
+    )
+    assert in_place == by_windows
