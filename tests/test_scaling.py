@@ -21,6 +21,7 @@ from tidewick.plans import (
     candle_forecasts,
     candle_ingest,
     candle_matrices,
+    candle_store,
     factor_files,
     factor_matrices,
     forecast_allocations,
@@ -28,6 +29,7 @@ from tidewick.plans import (
     polls,
     requests,
 )
+from tidewick.sources import stored
 from tidewick.sources.tables import factor_series, load_bars, load_delivered_days
 
 
@@ -170,3 +172,12 @@ def test_positions_and_medians_taken_in_place_equal_those_of_windows(spark):
         for series in (Series(("key",), ("t",)), ArrangedSeries(("key",), ("t",)))
     )
     assert in_place == by_windows
+
+
+def test_a_refresh_neither_sorts_all_features_nor_shuffles_all_bars_twice(spark, awkward_dir, plan_of, monkeypatch):
+    plans, write = [], stored.write_parquet
+    monkeypatch.setattr(stored, "write_parquet", lambda df, *where: plans.append(plan_of(df)) or write(df, *where))
+    candle_store.candle_features_refresh(spark, awkward_dir)
+    _, first_features, _, refreshed = plans
+    assert "Sort" not in first_features.split("MapInArrow")[0]
+    assert refreshed.split("MapInArrow")[1].count("Exchange") == 1
