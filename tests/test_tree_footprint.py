@@ -1,5 +1,6 @@
 """What fitting the shared tree models keeps on disk, and how much of it runs at once."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
+from tests.comparing import assert_same_rows
 from tidewick.columns import TARGET
 from tidewick.models import trees
 from tidewick.models.boosted import fit_boosted_regressor, walk_forward_boosted
@@ -44,6 +46,23 @@ def under_way(monkeypatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def forests(monkeypatch) -> list[RandomForestRegressor]:
+    """Lists the estimator of every forest that is fitted."""
+    fitted, fit = [], RandomForestRegressor.fit
+
+    def listed_fit(forest, rows):
+        fitted.append(forest)
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", listed_fit)
+    return fitted
+
+
+def forecasts(model, days):
+    return model.predict(days, "forecast").select("date_id", "forecast")
+
+
 def pinned_files(spark) -> set[Path]:
     shared_folder(spark)
     return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*/part-*"))
@@ -63,6 +82,16 @@ def test_the_disk_of_a_fit_does_not_grow_with_its_steps(spark, days, monkeypatch
     assert pinned_files(spark) <= earlier
 
 
+@pytest.mark.parametrize(("patience", "losses", "kept"), [(1, [9.0, 8.0, 8.0], 2), (2, [9.0, 9.0, 8.0], 3)])
+def test_only_the_steps_that_are_kept_are_fitted_on_all_rows(days, forests, monkeypatch, patience, losses, kept):
+    monkeypatch.setattr(trees._Boosting, "loss", Mock(side_effect=losses))
+    settings = TreeSettings(trees=3, rate=0.2, depth=1, sample_share=0.7, patience=patience)
+    model = fit_boosted_regressor(days, NAMES, settings)
+    assert model.growth["n_trees"] == kept and len(forests) == len(losses) + kept
+    without_trial = fit_boosted_regressor(days, NAMES, replace(settings, trees=kept, patience=None))
+    assert_same_rows(forecasts(model, days), forecasts(without_trial, days))
+
+
 def test_zipped_tables_meet_row_by_row(spark):
     left = pin(spark.range(500).repartition(7, "id"))
     both = zipped(left, pin(left.selectExpr("-id AS negated")))
