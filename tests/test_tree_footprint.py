@@ -13,7 +13,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from tests.comparing import assert_same_rows
 from tidewick.columns import TARGET
 from tidewick.models import trees
-from tidewick.models.boosted import fit_boosted_regressor, walk_forward_boosted
+from tidewick.models.boosted import fit_balanced_classifier, fit_boosted_regressor, walk_forward_boosted
 from tidewick.models.trees import TreeSettings
 from tidewick.operators.series import FACTOR_DAYS
 from tidewick.plans.tree_search import tree_settings_search_job
@@ -105,6 +105,31 @@ def test_a_large_fit_drops_its_shuffle_files_after_every_step(days, monkeypatch)
     assert trees.sweep.call_count == 2
 
 
+def test_a_large_classifier_visits_every_row_and_similar_ones_together(days, monkeypatch):
+    visits, fit = [], RandomForestRegressor.fit
+
+    def watched_fit(forest, rows):
+        visits.append((forest.getMaxMemoryInMB(), rows.select("date_id", "_label").toPandas()))
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    monkeypatch.setattr(trees, "MIN_ROWS_TO_ORDER", 600)
+    fit_balanced_classifier(days, NAMES, replace(STUMP, trees=2))
+    for histogram_mb, rows in visits[-2:]:
+        assert sorted(rows["date_id"]) == list(range(600))
+        assert np.count_nonzero(np.diff(rows["_label"])) < 30
+        assert histogram_mb < trees.HISTOGRAM_MB_PER_TASK
+
+
+def test_a_large_classifier_is_repeatable_and_leaves_no_copy_of_its_rows(spark, days, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_ROWS_TO_ORDER", 600)
+    monkeypatch.setattr(trees, "MAX_ROWS_PER_TASK", 200)
+    earlier, settings = pinned_files(spark), TreeSettings(trees=4, rate=0.1, depth=3, sample_share=0.5)
+    first, second = (fit_balanced_classifier(rows, NAMES, settings) for rows in (days, days.repartition(5)))
+    assert_same_rows(forecasts(first, days), forecasts(second, days))
+    assert pinned_files(spark) <= earlier
+
+
 def test_large_folds_are_fitted_in_turn(days, under_way):
     results, _ = walk_forward_boosted(days, FACTOR_DAYS, folds=3, settings=STUMP)
     assert under_way == [1, 1, 1] and [result.n_train for result in results] == [150, 300, 450]
