@@ -130,6 +130,16 @@ def test_a_large_classifier_is_repeatable_and_leaves_no_copy_of_its_rows(spark,
     assert pinned_files(spark) <= earlier
 
 
+def test_deep_trees_remember_the_node_of_each_row_and_forecast_the_same(days, forests, monkeypatch):
+    settings = replace(trees.DEEP_REGRESSOR, trees=5, patience=None)
+    remembering = fit_boosted_regressor(days, NAMES, settings)
+    assert [forest.getCacheNodeIds() for forest in forests] == [True]
+    monkeypatch.setattr(trees, "MAX_DEPTH_TO_WALK", settings.depth)
+    walking = fit_boosted_regressor(days, NAMES, settings)
+    assert not forests[-1].getCacheNodeIds()
+    assert_same_rows(forecasts(remembering, days), forecasts(walking, days))
+
+
 def test_large_folds_are_fitted_in_turn(days, under_way):
     results, _ = walk_forward_boosted(days, FACTOR_DAYS, folds=3, settings=STUMP)
     assert under_way == [1, 1, 1] and [result.n_train for result in results] == [150, 300, 450]
